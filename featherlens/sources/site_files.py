@@ -74,7 +74,7 @@ def _read_contents(root: str):
         for batch in batches:
             contents = []
             for rel in batch["path"]:
-                with filesystem.open_input_stream(posixpath.join(base, rel)) as f:
+                with filesystem.open_input_stream(posixpath.join(base, rel), compression=None) as f:
                     contents.append(f.read())
             yield pd.DataFrame(
                 {
