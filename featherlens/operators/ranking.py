@@ -8,7 +8,9 @@ entry are ordered by ``icon_id``.
 Every entry or feed yields at least one row after icon fan-out, so the first ``n`` rows come
 from the first ``n`` entries (or feeds). Each report therefore ranks the narrow key columns first
 (a per-partition top-k, no full sort), fans out only the survivors, re-ranks, and only then joins
-the descriptive columns and the icon content for the rows it keeps.
+the descriptive columns and the icon content for the rows it keeps. The kept rows (at most ``n``)
+are materialized once in the checkpoint folder, so the key sets that filter each dimension table
+come from one small stable result instead of re-running the ranking.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from featherlens.operators.catalog import (
     starred_entry_facts,
 )
 from featherlens.sources.tables import ReaderTables
+from featherlens.workdir import materialize
 
 # Key sets up to this many rows are broadcast to filter the large tables; their size is bounded
 # by the report's ``n``. Larger key sets are joined with a regular shuffle join.
@@ -111,8 +114,10 @@ def recent_feeds(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     """
     n = check_limit(n)
     order = [F.col("feed_id").desc(), F.col("icon_id").asc_nulls_first()]
-    newest = t.feeds.select(F.col("id").alias("feed_id")).orderBy(F.col("feed_id").desc()).limit(n)
-    ranked = _links_for(t, newest, n).orderBy(*order).limit(n)
+    newest = materialize(
+        t.feeds.select(F.col("id").alias("feed_id")).orderBy(F.col("feed_id").desc()).limit(n)
+    )
+    ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=True)
     rows = _icons_for(t, rows, n, default_icon)
     return rows.select(*FEED_ROW_COLUMNS, _position(order).alias("position"))
@@ -127,8 +132,8 @@ def recent_stars(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     n = check_limit(n)
     entry_order = [F.col("entry_changed_at").desc_nulls_first(), F.col("entry_id").desc()]
     order = entry_order + [F.col("icon_id").asc_nulls_first()]
-    newest = starred_entry_facts(t.entries).orderBy(*entry_order).limit(n)
-    ranked = _links_for(t, newest, n).orderBy(*order).limit(n)
+    newest = materialize(starred_entry_facts(t.entries).orderBy(*entry_order).limit(n))
+    ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=False)
     rows = _icons_for(t, rows, n, default_icon)
     return rows.select(*STAR_ROW_COLUMNS, _position(order).alias("position"))

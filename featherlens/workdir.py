@@ -34,3 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run's output below the shared folder."""
     return os.path.join(shared_dir(spark), "featherlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it read back, cutting its lineage.
+
+    Used for small intermediate results that several later steps read: they are computed once,
+    survive executor loss, and every reader sees the same rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
