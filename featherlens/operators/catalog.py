@@ -9,9 +9,9 @@ Icons are the wide column (favicons of up to tens of KB). Each stored icon is en
 is never carried through an earlier shuffle. Top-k reports rank on ``icon_id`` and join the icon
 only for the rows they keep (see :mod:`featherlens.operators.ranking`).
 
-Skew: one feed can hold a large share of all entries, and one site's icon is shared by many feeds.
-Those hot keys sit on the fact side of one-to-one lookups; adaptive query execution splits the
-oversized partitions of such joins at run time.
+Skew: one feed can hold a large share of all entries, one reader many feeds, and one site's icon
+is shared by many feeds. Those hot keys sit on the fact side of lookups, so each lookup is a
+:func:`featherlens.operators.skew.skew_join`, which spreads a hot key's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featherlens.functions.icons import DEFAULT_ICON, icon_data_uri
+from featherlens.operators.skew import key_counts, skew_join
 from featherlens.sources.tables import ReaderTables
 
 FEED_ROW_COLUMNS = [
@@ -85,12 +86,23 @@ def icon_lookup(icons: DataFrame, default_icon: str = DEFAULT_ICON) -> DataFrame
     )
 
 
-def attach_icons(rows: DataFrame, icons: DataFrame, default_icon: str = DEFAULT_ICON) -> DataFrame:
+def attach_icons(
+    rows: DataFrame,
+    icons: DataFrame,
+    default_icon: str = DEFAULT_ICON,
+    icon_counts: DataFrame | None = None,
+) -> DataFrame:
     """Add ``feed_icon`` and ``feed_icon_mime`` to rows carrying ``icon_id``.
 
     Rows without a link, or whose link points to no icon, get ``default_icon`` and a NULL type.
+    With ``icon_counts`` (rows per ``icon_id`` among ``rows``) the join spreads hot icons over
+    several tasks; without it, it is a plain join, meant for small row sets such as top-k results.
     """
-    joined = rows.join(icon_lookup(icons, default_icon), "icon_id", "left")
+    lookup = icon_lookup(icons, default_icon)
+    if icon_counts is None:
+        joined = rows.join(lookup, "icon_id", "left")
+    else:
+        joined = skew_join(rows, lookup, "icon_id", "left", counts=icon_counts)
     return joined.withColumn("feed_icon", F.coalesce("feed_icon", F.lit(default_icon)))
 
 
@@ -110,17 +122,23 @@ def feed_dimensions(t: ReaderTables) -> DataFrame:
         "feed_url",
         "site_url",
     )
-    users = t.users.select(F.col("id").alias("user_id"), F.col("username").alias("user_name"))
+    users = t.users.select(
+        F.col("id").alias("owner_id"),
+        F.col("id").alias("user_id"),
+        F.col("username").alias("user_name"),
+    )
     categories = t.categories.select(
-        F.col("id").alias("feed_category_id"), F.col("title").alias("feed_category")
+        F.col("id").alias("category_id"),
+        F.col("id").alias("feed_category_id"),
+        F.col("title").alias("feed_category"),
     )
     links = t.feed_icons.select("feed_id", "icon_id")
-    return (
-        feeds.join(users, feeds.owner_id == users.user_id, "left")
-        .join(categories, feeds.category_id == categories.feed_category_id, "left")
-        .drop("category_id")
-        .join(links, "feed_id", "left")
-    )
+    with_owner = skew_join(feeds, users, "owner_id", "left")
+    category_counts = key_counts(t.feeds.select("category_id"), "category_id")
+    with_category = skew_join(
+        with_owner, categories, "category_id", "left", counts=category_counts
+    ).drop("category_id")
+    return with_category.join(links, "feed_id", "left")
 
 
 def feed_catalog(
@@ -132,7 +150,9 @@ def feed_catalog(
     category id and title from the categories row the feed points to, whoever owns it. With
     ``keep_icon_id`` the link's ``icon_id`` is kept as a last column, for ordering fan-out rows.
     """
-    rows = attach_icons(feed_dimensions(t), t.icons, default_icon)
+    # Catalog rows per icon = links per icon.
+    icon_counts = key_counts(t.feed_icons.select("icon_id"), "icon_id")
+    rows = attach_icons(feed_dimensions(t), t.icons, default_icon, icon_counts)
     cols = FEED_ROW_COLUMNS + (["icon_id"] if keep_icon_id else [])
     return rows.select(*cols)
 
@@ -157,7 +177,16 @@ def starred_with_feeds(t: ReaderTables) -> DataFrame:
     entry whose feed is missing keeps one row with every feed column NULL.
     """
     dims = feed_dimensions(t).drop("user_id").withColumnRenamed("owner_id", "user_id")
-    return starred_entry_facts(t.entries).join(dims, "feed_id", "left")
+    facts = starred_entry_facts(t.entries)
+    counts = key_counts(facts.select("feed_id"), "feed_id")
+    return skew_join(facts, dims, "feed_id", "left", counts=counts)
+
+
+def starred_rows_per_icon(t: ReaderTables) -> DataFrame:
+    """``(icon_id, _n)``: starred rows per icon, from stars per feed and the feeds' icon links."""
+    per_feed = key_counts(starred_entry_facts(t.entries).select("feed_id"), "feed_id")
+    links = t.feed_icons.select("feed_id", "icon_id")
+    return key_counts(per_feed.join(links, "feed_id"), "icon_id", "_n")
 
 
 def starred_entries(
@@ -168,7 +197,7 @@ def starred_entries(
     One row per starred entry and icon link of its feed. With ``keep_keys`` the ``entry_id`` and
     ``icon_id`` are kept as last columns, for ordering ties.
     """
-    rows = attach_icons(starred_with_feeds(t), t.icons, default_icon)
+    rows = attach_icons(starred_with_feeds(t), t.icons, default_icon, starred_rows_per_icon(t))
     cols = STAR_ROW_COLUMNS + (["entry_id", "icon_id"] if keep_keys else [])
     return rows.select(*cols)
 
