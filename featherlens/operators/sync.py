@@ -83,8 +83,11 @@ def sync_plan(manifest: DataFrame, listing: DataFrame, delete_orphans: bool = Tr
 
 
 def require_files(manifest: DataFrame) -> None:
-    """Fail before any upload or delete when the manifest is empty."""
-    if manifest.isEmpty():
+    """Fail before any upload or delete when the manifest is empty.
+
+    Only keys are needed to tell, so the check reads no file content and computes no digest.
+    """
+    if manifest.select("key").isEmpty():
         raise EmptySiteError("nothing to publish: the site has no publishable file")
 
 
