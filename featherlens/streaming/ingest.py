@@ -19,11 +19,11 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens import schemas
+from featherlens.streaming.versions import committed_versions, version_path
 
 
 
@@ -61,26 +61,20 @@ class ChangeTable:
         self.accepted_path = os.path.join(root, "accepted")
         self.quarantine_path = os.path.join(root, "quarantine")
 
-    def _batches(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(schemas.ENTRY_CHANGES).parquet(path)
-        except AnalysisException:
-            return None
+    def _committed(self, spark: SparkSession, path: str, before: int | None) -> DataFrame:
+        ids = [v for v in committed_versions(path) if before is None or v < before]
+        if not ids:
+            return spark.createDataFrame([], schemas.ENTRY_CHANGES)
+        folders = [version_path(path, v) for v in ids]
+        return spark.read.schema(schemas.ENTRY_CHANGES).parquet(*folders).select(*CHANGE_COLUMNS)
 
     def accepted(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """All accepted change rows (optionally only those of batches before ``before_batch``)."""
-        rows = self._batches(spark, self.accepted_path)
-        if rows is None or "batch_id" not in rows.columns:
-            return spark.createDataFrame([], schemas.ENTRY_CHANGES)
-        if before_batch is not None:
-            rows = rows.filter(F.col("batch_id") < before_batch)
-        return rows.select(*CHANGE_COLUMNS)
+        """Accepted change rows of all committed batches (or only those before ``before_batch``)."""
+        return self._committed(spark, self.accepted_path, before_batch)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        rows = self._batches(spark, self.quarantine_path)
-        if rows is None or "batch_id" not in rows.columns:
-            return spark.createDataFrame([], schemas.ENTRY_CHANGES)
-        return rows.select(*CHANGE_COLUMNS)
+        """Rejected change rows of all committed batches."""
+        return self._committed(spark, self.quarantine_path, None)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of change rows; safe to repeat for the same ``batch_id``."""
@@ -103,12 +97,10 @@ class ChangeTable:
                 .select("lsn")
             )
             fresh = fresh.join(earlier, "lsn", "left_anti").select(*CHANGE_COLUMNS)
-        fresh.write.mode("overwrite").parquet(
-            os.path.join(self.accepted_path, f"batch_id={batch_id}")
-        )
         rows.filter(~is_valid()).write.mode("overwrite").parquet(
-            os.path.join(self.quarantine_path, f"batch_id={batch_id}")
+            version_path(self.quarantine_path, batch_id)
         )
+        fresh.write.mode("overwrite").parquet(version_path(self.accepted_path, batch_id))
 
 
 def ingest_entry_changes(

@@ -2,13 +2,15 @@
 
 Each trigger of a refresh stream
 
-1. stores the micro-batch's change rows in the change table (:mod:`featherlens.streaming.ingest`);
-2. re-reads the reader tables and derives the current entries: the entries table merged with
-   every accepted change (:func:`featherlens.operators.changes.apply_entry_changes`);
+1. folds the micro-batch's valid change rows into the change state, the newest change per entry
+   (:mod:`featherlens.streaming.state`), and quarantines invalid rows;
+2. re-reads the reader tables and derives the current entries: the entries table merged with the
+   change state (:func:`featherlens.operators.changes.apply_entry_changes`);
 3. recomputes each report from the current entries and writes it to a folder named after the
    batch id.
 
-State is the stream checkpoint plus the change table. Merging is an order-free ``max_by`` per
+State is the stream checkpoint plus the versioned change state, which holds one row per changed
+entry however long the change log grows. Merging is an order-free ``max_by`` per
 entry, so late rows, redeliveries and un-stars need no special path: an un-starred current
 version simply drops out of every star count and list. A replayed batch rewrites its own folders,
 so a stop and restart at any point gives the same final output. There is no watermark, since any
@@ -22,7 +24,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.operators import catalog, changes, ranking, summary
 from featherlens.plans import build, publish
 from featherlens.sources.tables import ReaderTables, read_table, read_tables
+from featherlens.streaming import state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
 from featherlens.workdir import new_run_dir
 
@@ -40,10 +42,9 @@ CHANGE_LOG_GLOB = "entry_changes.parquet"
 Report = Callable[[ReaderTables], DataFrame]
 
 
-def current_tables(t: ReaderTables, table: ChangeTable) -> ReaderTables:
-    """The reader tables with entries at their current version."""
-    spark = t.entries.sparkSession
-    return t.with_entries(changes.apply_entry_changes(t.entries, table.accepted(spark)))
+def current_tables(t: ReaderTables, changes_now: DataFrame) -> ReaderTables:
+    """The reader tables with entries at their current version, given the change state."""
+    return t.with_entries(changes.apply_entry_changes(t.entries, changes_now))
 
 
 def _output_path(work_dir: str, name: str) -> str:
@@ -51,10 +52,8 @@ def _output_path(work_dir: str, name: str) -> str:
 
 
 def latest_output(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
-    """The output of report ``name`` written by the latest finished batch."""
-    rows = spark.read.parquet(_output_path(work_dir, name))
-    latest = rows.agg(F.max("batch_id")).first()[0]
-    return rows.filter(F.col("batch_id") == latest).drop("batch_id")
+    """The output of report ``name`` written by the latest committed batch."""
+    return state.latest_output(spark, _output_path(work_dir, name))
 
 
 def start_refresh(
@@ -71,14 +70,13 @@ def start_refresh(
     ``load_tables`` is called on every trigger, so changes to the other reader tables are picked
     up too. ``after_batch`` runs once the reports of a batch are written (e.g. to publish).
     """
-    table = ChangeTable(os.path.join(work_dir, "changes"))
+    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        current = current_tables(load_tables(), table)
+        current = current_tables(load_tables(), change_state.update(batch, batch_id))
         for name, report in reports.items():
             report(current).write.mode("overwrite").parquet(
-                os.path.join(_output_path(work_dir, name), f"batch_id={batch_id}")
+                state.version_path(_output_path(work_dir, name), batch_id)
             )
         if after_batch is not None:
             after_batch(current, batch_id)
@@ -202,33 +200,23 @@ def start_site_refresh(
     ``work_dir/outputs/bucket/batch_id=<n>``.
     """
     spark = source.sparkSession
-    table = ChangeTable(os.path.join(work_dir, "changes"))
+    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
     site_path = _output_path(work_dir, "site")
     bucket_path = _output_path(work_dir, "bucket")
 
     def previous_bucket(batch_id: int) -> DataFrame:
-        try:
-            rows = spark.read.parquet(bucket_path)
-        except AnalysisException:
-            return initial_bucket
-        earlier = rows.filter(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return initial_bucket
-        return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+        earlier = state.latest_version(spark, bucket_path, before=batch_id)
+        return initial_bucket if earlier is None else earlier
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        current = current_tables(load_tables(), table)
-        out = os.path.join(site_path, f"batch_id={batch_id}")
+        current = current_tables(load_tables(), change_state.update(batch, batch_id))
+        out = state.version_path(site_path, batch_id)
         snapshot = build.snapshot_sections(current, default_icon, n_feeds, n_stars, n_user_stars)
         snapshot.write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
         files = load_static_files().select("path", "content").unionByName(site_objects(written))
         result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix)
-        result.bucket.write.mode("overwrite").parquet(
-            os.path.join(bucket_path, f"batch_id={batch_id}")
-        )
+        result.bucket.write.mode("overwrite").parquet(state.version_path(bucket_path, batch_id))
 
     for name, n in (("n_feeds", n_feeds), ("n_stars", n_stars), ("n_user_stars", n_user_stars)):
         ranking.check_limit(n, name)

@@ -16,7 +16,7 @@ import pytest
 
 from featherlens.operators import catalog, ranking, summary
 from featherlens.sources.tables import read_tables
-from featherlens.streaming import jobs
+from featherlens.streaming import jobs, state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
 from tests.helpers import duck, duck_columns, rows_of_duck, rows_of_spark, same_rows
 
@@ -99,6 +99,11 @@ def test_refresh_reports_equal_batch_after_restart(spark, change_files, scratch)
         "recent_stars": jobs.STREAM_RECENT_STARS_SQL,
         "user_recent_stars": jobs.STREAM_USER_RECENT_STARS_SQL,
     }
+    kept = state.ChangeState(os.path.join(work, "changes")).current(spark)
+    distinct_ids = con.execute(
+        "SELECT count(DISTINCT id) FROM entry_changes WHERE changed_at IS NOT NULL AND lsn IS NOT NULL"
+    ).fetchone()[0]
+    assert kept.count() == kept.select("id").distinct().count() == distinct_ids
     for name, sql in expected.items():
         result = jobs.latest_output(spark, work, name)
         assert result.columns == duck_columns(con, sql), name
