@@ -2,8 +2,8 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Here the rows are
 range-partitioned and sorted by Spark's distributed sort, numbered within each partition, and
-shifted by the number of rows in the partitions before them. The numbered rows are checkpointed
-(to the session's checkpoint folder) so that the per-partition counts and the numbering come from
+shifted by the number of rows in the partitions before them. The numbered rows are written once
+to the session's shared folder (:func:`featherlens.workdir.materialize`) so that the per-partition counts and the numbering come from
 one stable materialization even if a task is retried.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featherlens.workdir import materialize
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` plus ``name``: the 1-based position of each row in ``order``.
@@ -25,8 +27,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
         )
-        .checkpoint()
     )
+    numbered = materialize(numbered, "positions")
     # monotonically_increasing_id is (partition << 33) + index within the partition.
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

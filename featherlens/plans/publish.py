@@ -2,8 +2,8 @@
 
 1. The manifest of publishable files is built, and an empty site is rejected before anything
    else happens (deleting against an empty site would wipe the bucket).
-2. The sync plan is computed from the manifest and the bucket inventory, then checkpointed, so
-   every later step, and every retried task, acts on the same plan.
+2. The sync plan is computed from the manifest and the bucket inventory and written once to the
+   shared folder, so every later step, and every retried task, acts on the same plan.
 3. If a store is given, executors upload the new and changed files (content type, cache policy,
    and an ACL only when one is configured). Uploads are idempotent puts, so a retried task
    repeats them harmlessly.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from featherlens.functions import paths as P
 from featherlens.operators import sync as S
-from featherlens.workdir import shared_dir
+from featherlens.workdir import materialize, shared_dir
 
 
 class ObjectStore(Protocol):
@@ -99,7 +99,7 @@ def publish_site(
     manifest = S.file_manifest(files, prefix, html_cache_control, asset_cache_control)
     S.require_files(manifest)
     listing = S.object_listing(inventory, prefix)
-    plan = S.sync_plan(manifest, listing, delete_orphans).checkpoint()
+    plan = materialize(S.sync_plan(manifest, listing, delete_orphans), "sync-plan")
     if store is not None:
         changed = plan.filter(F.col("action") == "upload").select(
             "key", "content_type", "cache_control"

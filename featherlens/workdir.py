@@ -36,11 +36,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "featherlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return it read back, cutting its lineage.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
-    Used for small intermediate results that several later steps read: they are computed once,
-    survive executor loss, and every reader sees the same rows.
+    Used for intermediate results that several later steps read: they are computed by one job,
+    survive executor loss, cut the lineage, and every reader sees the same rows.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
