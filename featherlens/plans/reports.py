@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featherlens.operators import catalog, changes, display, profiles, quality, ranking, summary, sync
+from featherlens.operators import (
+    activity,
+    catalog,
+    changes,
+    display,
+    profiles,
+    quality,
+    ranking,
+    summary,
+    sync,
+)
 from featherlens.plans import build, importer, publish
 from featherlens.sources.tables import read_table, read_tables
 from featherlens.workdir import new_run_dir
@@ -126,7 +136,6 @@ def run_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new_run_dir(spark, "delete-batches")  # makes sure a checkpoint folder is configured
     return sync.delete_batches(_plan(spark, tables_dir))
 
 
@@ -171,3 +180,15 @@ def run_build_site_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_import_reader_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in importer.schemas.READER_TABLES}
     return importer.import_reader_tables(spark, tables, new_run_dir(spark, "import"))
+
+
+def run_feed_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.feed_activity_by_month(read_tables(spark, tables_dir))
+
+
+def run_category_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.category_stars(read_tables(spark, tables_dir))
+
+
+def run_stale_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.stale_feeds(read_tables(spark, tables_dir))

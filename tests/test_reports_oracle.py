@@ -10,7 +10,17 @@ import os
 
 import pytest
 
-from featherlens.operators import catalog, changes, display, profiles, quality, ranking, summary, sync
+from featherlens.operators import (
+    activity,
+    catalog,
+    changes,
+    display,
+    profiles,
+    quality,
+    ranking,
+    summary,
+    sync,
+)
 from featherlens.plans import reports
 from tests.helpers import duck, duck_columns, rows_of_duck, rows_of_spark, same_rows
 
@@ -19,6 +29,12 @@ USER_CATEGORIES_SQL = profiles.USER_CATEGORIES_SQL_TEMPLATE.format(
 )
 
 CASES = {
+    "feed_activity_by_month": (
+        reports.run_feed_activity_by_month,
+        activity.FEED_ACTIVITY_BY_MONTH_SQL,
+    ),
+    "category_stars": (reports.run_category_stars, activity.CATEGORY_STARS_SQL),
+    "stale_feeds": (reports.run_stale_feeds, activity.STALE_FEEDS_SQL),
     "icon_data_uris": (reports.run_icon_data_uris, catalog.ICON_DATA_URIS_SQL),
     "user_summary": (reports.run_user_summary, summary.USER_SUMMARY_SQL),
     "feed_catalog": (reports.run_feed_catalog, catalog.FEED_CATALOG_SQL),
