@@ -2,15 +2,15 @@
 
 Each trigger of a refresh stream
 
-1. folds the micro-batch's valid change rows into the change state, the newest change per entry
-   (:mod:`featherlens.streaming.state`), and quarantines invalid rows;
+1. updates the change state, the newest valid change per entry, a stateful aggregation in Spark's
+   state store (:mod:`featherlens.streaming.state`), and receives all of it (complete mode);
 2. re-reads the reader tables and derives the current entries: the entries table merged with the
    change state (:func:`featherlens.operators.changes.apply_entry_changes`);
 3. recomputes each report from the current entries and writes it to a folder named after the
    batch id.
 
-State is the stream checkpoint plus the versioned change state, which holds one row per changed
-entry however long the change log grows. Merging is an order-free ``max_by`` per
+State is the stream checkpoint with its state store, which holds one row per changed entry
+however long the change log grows. Merging is an order-free ``max_by`` per
 entry, so late rows, redeliveries and un-stars need no special path: an un-starred current
 version simply drops out of every star count and list. A replayed batch rewrites its own folders,
 so a stop and restart at any point gives the same final output. There is no watermark, since any
@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from featherlens.plans import build, publish
 from featherlens.sources.tables import ReaderTables, read_table, read_tables
 from featherlens.streaming import state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
+from featherlens.streaming.versions import latest_version, version_path
 from featherlens.workdir import new_run_dir
 
 DEFAULT_REFRESH_SECONDS = 3600
@@ -70,19 +72,30 @@ def start_refresh(
     ``load_tables`` is called on every trigger, so changes to the other reader tables are picked
     up too. ``after_batch`` runs once the reports of a batch are written (e.g. to publish).
     """
-    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        current = current_tables(load_tables(), change_state.update(batch, batch_id))
-        for name, report in reports.items():
-            report(current).write.mode("overwrite").parquet(
-                state.version_path(_output_path(work_dir, name), batch_id)
-            )
-        if after_batch is not None:
-            after_batch(current, batch_id)
-
-    writer = source.writeStream.foreachBatch(run_batch).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
+
+    def run_batch(latest: DataFrame, batch_id: int) -> None:
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = current_tables(load_tables(), latest)
+            for name, report in reports.items():
+                report(current).write.mode("overwrite").parquet(
+                    version_path(_output_path(work_dir, name), batch_id)
+                )
+            if after_batch is not None:
+                after_batch(current, batch_id)
+        finally:
+            latest.unpersist()
+
+    return _start(source, run_batch, work_dir, available_now, interval_seconds)
+
+
+def _start(source: DataFrame, run_batch, work_dir: str, available_now: bool, interval_seconds: int):
+    """Run ``run_batch`` on the whole change state after every trigger."""
+    writer = (
+        state.newest_changes(source)
+        .writeStream.outputMode("complete")
+        .foreachBatch(run_batch)
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -200,34 +213,33 @@ def start_site_refresh(
     ``work_dir/outputs/bucket/batch_id=<n>``.
     """
     spark = source.sparkSession
-    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
     site_path = _output_path(work_dir, "site")
     bucket_path = _output_path(work_dir, "bucket")
 
     def previous_bucket(batch_id: int) -> DataFrame:
-        earlier = state.latest_version(spark, bucket_path, before=batch_id)
+        earlier = latest_version(spark, bucket_path, before=batch_id)
         return initial_bucket if earlier is None else earlier
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        current = current_tables(load_tables(), change_state.update(batch, batch_id))
-        out = state.version_path(site_path, batch_id)
+    def run_batch(latest: DataFrame, batch_id: int) -> None:
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish_batch(latest, batch_id)
+        finally:
+            latest.unpersist()
+
+    def publish_batch(latest: DataFrame, batch_id: int) -> None:
+        current = current_tables(load_tables(), latest)
+        out = version_path(site_path, batch_id)
         snapshot = build.snapshot_sections(current, default_icon, n_feeds, n_stars, n_user_stars)
         snapshot.write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
         files = load_static_files().select("path", "content").unionByName(site_objects(written))
         result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix)
-        result.bucket.write.mode("overwrite").parquet(state.version_path(bucket_path, batch_id))
+        result.bucket.write.mode("overwrite").parquet(version_path(bucket_path, batch_id))
 
     for name, n in (("n_feeds", n_feeds), ("n_stars", n_stars), ("n_user_stars", n_user_stars)):
         ranking.check_limit(n, name)
-    writer = source.writeStream.foreachBatch(run_batch).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-    return writer.start()
+    return _start(source, run_batch, work_dir, available_now, interval_seconds)
 
 
 def run_refresh_site_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,53 +1,26 @@
-"""Versioned stream state: one folder per micro-batch, committed when Spark's ``_SUCCESS`` is there.
-
-Refresh streams keep the newest change per entry as their state. After batch ``n`` the folder
-``batch_id=n`` holds the state over every batch up to ``n``: the previous version merged with the
-batch's valid change rows, reduced per entry with the same order-free rule as
-:func:`featherlens.operators.changes.latest_change_per_entry`. So the state holds one row per
-changed entry, however long the change log grows, and a replayed batch rebuilds its own version
-from the version before it.
+"""Stream state of the refresh jobs: the newest valid change per entry.
+
+The state is a streaming aggregation, ``max_by`` of the change row per entry id ordered by
+``(changed_at, lsn)``, kept in Spark's state store and checkpointed with the stream. In complete
+output mode every trigger hands the whole state, one row per changed entry, to the refresh step;
+its size follows the number of changed entries, not the length of the change log. Because the
+order is total and ``max_by`` is associative, redeliveries, late rows and micro-batch boundaries do
+not change the state. For large states, configure the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) on the session.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from featherlens import schemas
 from featherlens.operators.changes import latest_change_per_entry
-from featherlens.streaming.ingest import CHANGE_COLUMNS, is_valid
-from featherlens.streaming.versions import latest_version, version_path
-
-
-class ChangeState:
-    """The newest change per entry over all batches, kept below ``root``."""
-
-    def __init__(self, root: str):
-        self.state_path = os.path.join(root, "state")
-        self.quarantine_path = os.path.join(root, "quarantine")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest committed state (empty before the first batch)."""
-        state = latest_version(spark, self.state_path)
-        if state is None:
-            return spark.createDataFrame([], schemas.ENTRY_CHANGES)
-        return state.select(*CHANGE_COLUMNS)
-
-    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one micro-batch into the state; returns the new state. Safe to repeat."""
-        spark = batch.sparkSession
-        rows = batch.select(*CHANGE_COLUMNS)
-        rows.filter(~is_valid()).write.mode("overwrite").parquet(
-            version_path(self.quarantine_path, batch_id)
-        )
-        previous = latest_version(spark, self.state_path, before=batch_id)
-        merged = rows.filter(is_valid())
-        if previous is not None:
-            merged = previous.select(*CHANGE_COLUMNS).unionByName(merged)
-        out = version_path(self.state_path, batch_id)
-        latest_change_per_entry(merged).write.mode("overwrite").parquet(out)
-        return spark.read.schema(schemas.ENTRY_CHANGES).parquet(out)
+from featherlens.streaming.ingest import is_valid
+from featherlens.streaming.versions import latest_version
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest valid change per entry of a change stream (a stateful aggregation)."""
+    return latest_change_per_entry(changes.filter(is_valid()))
 
 
 def latest_output(spark: SparkSession, path: str) -> DataFrame:
