@@ -99,7 +99,7 @@ def test_icon_uri_round_trip(spark):
 
     t = edge_tables(spark)
     for size in (57, 58, 1000):
-        content = bytes(range(256))[:size] * 1 if size <= 256 else bytes(range(256)) * 4
+        content = (bytes(range(256)) * 4)[:size]
         df = spark.createDataFrame([(1, content, "image/png")], "id bigint, content binary, mime_type string")
         uri = catalog.icon_data_uris(df).first().icon_uri
         assert uri.startswith("data:image/png;base64,") and "\n" not in uri and "\r" not in uri
