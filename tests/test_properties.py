@@ -96,3 +96,26 @@ def test_unstar_late_version_and_restart(spark, scratch):
     run()
     assert summary_of("bo") == 1
     assert stars_of(2) == ["t5", "t5"]
+
+
+def test_apply_is_idempotent_and_order_free(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    entries = read_table(spark, tables_dir, "entries")
+    log = read_table(spark, tables_dir, "entry_changes")
+    once = changes.apply_entry_changes(entries, log)
+    twice = changes.apply_entry_changes(once, log)
+    ok, report = same_rows(rows_of_spark(once), rows_of_spark(twice))
+    assert ok, report
+    shuffled = log.unionByName(log.limit(50)).orderBy((log.lsn * 7919) % 1009)
+    ok, report = same_rows(
+        rows_of_spark(once), rows_of_spark(changes.apply_entry_changes(entries, shuffled))
+    )
+    assert ok, report
+
+
+def test_latest_change_ignores_repeats_and_order(spark, data_root):
+    log = read_table(spark, os.path.join(data_root, "odd"), "entry_changes")
+    base = rows_of_spark(changes.latest_change_per_entry(log))
+    again = rows_of_spark(changes.latest_change_per_entry(log.unionByName(log).repartition(5)))
+    ok, report = same_rows(base, again)
+    assert ok, report
