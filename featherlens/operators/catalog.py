@@ -10,8 +10,11 @@ is never carried through an earlier shuffle. Top-k reports rank on ``icon_id`` a
 only for the rows they keep (see :mod:`featherlens.operators.ranking`).
 
 Skew: one feed can hold a large share of all entries, one reader many feeds, and one site's icon
-is shared by many feeds. Those hot keys sit on the fact side of lookups, so each lookup is a
-:func:`featherlens.operators.skew.skew_join`, which spreads a hot key's rows over several tasks.
+is shared by many feeds. Lookups whose two inputs are fresh shuffles (owner, category, icon) are
+left to adaptive execution, which splits an oversized partition at run time. The entries-to-feed
+join is different: the feed side is already partitioned by ``feed_id`` from its own joins, so
+adaptive execution cannot split it, and it is salted explicitly
+(:func:`featherlens.operators.skew.skew_join`).
 """
 
 from __future__ import annotations
@@ -95,8 +98,9 @@ def attach_icons(
     """Add ``feed_icon`` and ``feed_icon_mime`` to rows carrying ``icon_id``.
 
     Rows without a link, or whose link points to no icon, get ``default_icon`` and a NULL type.
-    With ``icon_counts`` (rows per ``icon_id`` among ``rows``) the join spreads hot icons over
-    several tasks; without it, it is a plain join, meant for small row sets such as top-k results.
+    Without ``icon_counts`` it is a plain join: both inputs are fresh shuffles on ``icon_id``, so
+    adaptive execution splits a hot icon's partition. With ``icon_counts`` (rows per ``icon_id``
+    among ``rows``) hot icons are salted explicitly (:func:`featherlens.operators.skew.skew_join`).
     """
     lookup = icon_lookup(icons, default_icon)
     if icon_counts is None:
@@ -133,11 +137,10 @@ def feed_dimensions(t: ReaderTables) -> DataFrame:
         F.col("title").alias("feed_category"),
     )
     links = t.feed_icons.select("feed_id", "icon_id")
-    with_owner = skew_join(feeds, users, "owner_id", "left")
-    category_counts = key_counts(t.feeds.select("category_id"), "category_id")
-    with_category = skew_join(
-        with_owner, categories, "category_id", "left", counts=category_counts
-    ).drop("category_id")
+    # Each lookup is a join of two fresh shuffles, so adaptive execution can split a hot owner's
+    # or category's partition at run time.
+    with_owner = feeds.join(users, "owner_id", "left")
+    with_category = with_owner.join(categories, "category_id", "left").drop("category_id")
     return with_category.join(links, "feed_id", "left")
 
 
@@ -150,9 +153,7 @@ def feed_catalog(
     category id and title from the categories row the feed points to, whoever owns it. With
     ``keep_icon_id`` the link's ``icon_id`` is kept as a last column, for ordering fan-out rows.
     """
-    # Catalog rows per icon = links per icon.
-    icon_counts = key_counts(t.feed_icons.select("icon_id"), "icon_id")
-    rows = attach_icons(feed_dimensions(t), t.icons, default_icon, icon_counts)
+    rows = attach_icons(feed_dimensions(t), t.icons, default_icon)
     cols = FEED_ROW_COLUMNS + (["icon_id"] if keep_icon_id else [])
     return rows.select(*cols)
 
@@ -182,13 +183,6 @@ def starred_with_feeds(t: ReaderTables) -> DataFrame:
     return skew_join(facts, dims, "feed_id", "left", counts=counts)
 
 
-def starred_rows_per_icon(t: ReaderTables) -> DataFrame:
-    """``(icon_id, _n)``: starred rows per icon, from stars per feed and the feeds' icon links."""
-    per_feed = key_counts(starred_entry_facts(t.entries).select("feed_id"), "feed_id")
-    links = t.feed_icons.select("feed_id", "icon_id")
-    return key_counts(per_feed.join(links, "feed_id"), "icon_id", "_n")
-
-
 def starred_entries(
     t: ReaderTables, default_icon: str = DEFAULT_ICON, keep_keys: bool = False
 ) -> DataFrame:
@@ -197,7 +191,7 @@ def starred_entries(
     One row per starred entry and icon link of its feed. With ``keep_keys`` the ``entry_id`` and
     ``icon_id`` are kept as last columns, for ordering ties.
     """
-    rows = attach_icons(starred_with_feeds(t), t.icons, default_icon, starred_rows_per_icon(t))
+    rows = attach_icons(starred_with_feeds(t), t.icons, default_icon)
     cols = STAR_ROW_COLUMNS + (["entry_id", "icon_id"] if keep_keys else [])
     return rows.select(*cols)
 
