@@ -81,11 +81,15 @@ def extension(path: Column) -> Column:
     return F.lower(raw_suffix(path))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _map_literal(mapping: dict[str, str]) -> Column:
-    items = []
-    for k in sorted(mapping):
-        items += [F.lit(k), F.lit(mapping[k])]
-    return F.create_map(*items)
+    """A map literal written as one SQL expression, so building it is a single call however
+    large the registry is."""
+    pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(mapping[k])}" for k in sorted(mapping))
+    return F.expr(f"map({pairs})")
 
 
 def _registry() -> tuple[dict[str, str], dict[str, str], dict[str, str]]:
