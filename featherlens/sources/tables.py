@@ -7,8 +7,8 @@ operators downstream see the same types whatever the source.
 
 from __future__ import annotations
 
-import dataclasses
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +16,54 @@ from pyspark.sql import functions as F
 from featherlens import schemas
 
 
-@dataclasses.dataclass(frozen=True)
 class ReaderTables:
     """The six tables of the reader database as lazy DataFrames.
 
-    Nothing is scanned until an operator's result is evaluated, and Catalyst prunes every
-    column and table an operator does not use.
+    Tables can be given directly, or come from a ``loader`` called with the table name the first
+    time an operator touches that table, so a report that needs two tables resolves only two.
+    Nothing is scanned until a result is evaluated, and Catalyst prunes every column an operator
+    does not use.
     """
 
-    users: DataFrame
-    categories: DataFrame
-    feeds: DataFrame
-    entries: DataFrame
-    feed_icons: DataFrame
-    icons: DataFrame
+    NAMES = tuple(schemas.READER_TABLES)
+
+    def __init__(
+        self,
+        users: DataFrame | None = None,
+        categories: DataFrame | None = None,
+        feeds: DataFrame | None = None,
+        entries: DataFrame | None = None,
+        feed_icons: DataFrame | None = None,
+        icons: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = dict(
+            users=users,
+            categories=categories,
+            feeds=feeds,
+            entries=entries,
+            feed_icons=feed_icons,
+            icons=icons,
+        )
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        missing = [n for n in self.NAMES if n not in self._frames]
+        if missing and loader is None:
+            raise ValueError(f"tables missing and no loader given: {missing}")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def with_entries(self, entries: DataFrame) -> "ReaderTables":
         """The same tables with ``entries`` replaced, e.g. by the current entry versions."""
-        return dataclasses.replace(self, entries=entries)
+        return ReaderTables(loader=self._loader, **{**self._frames, "entries": entries})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in dataclasses.fields(self)}
+        return {name: getattr(self, name) for name in self.NAMES}
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,8 +77,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str) -> ReaderTables:
-    """Read the six reader tables exported as Parquet below ``root``."""
-    return ReaderTables(**{name: read_table(spark, root, name) for name in schemas.READER_TABLES})
+    """The six reader tables exported as Parquet below ``root``, each read on first use."""
+    return ReaderTables(loader=lambda name: read_table(spark, root, name))
 
 
 def _select_declared(df: DataFrame, schema) -> DataFrame:
@@ -104,10 +131,7 @@ def read_jdbc_tables(
     properties: dict[str, str] | None = None,
     num_partitions: int = 1,
 ) -> ReaderTables:
-    """Read the six reader tables from a live database over JDBC."""
+    """The six reader tables of a live database over JDBC, each read on first use."""
     return ReaderTables(
-        **{
-            name: read_jdbc_table(spark, url, name, properties, num_partitions)
-            for name in schemas.READER_TABLES
-        }
+        loader=lambda name: read_jdbc_table(spark, url, name, properties, num_partitions)
     )
