@@ -71,7 +71,8 @@ def orphan_references(t: ReaderTables) -> DataFrame:
         _link_counts("feed_icons.icon_id->icons", t.feed_icons, "icon_id", t.icons),
         _link_counts("entries.feed_id->feeds", t.entries, "feed_id", t.feeds),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    # Every part has the same columns in the same order.
+    return reduce(DataFrame.union, parts)
 
 
 def merged_category_titles(categories: DataFrame) -> DataFrame:
