@@ -214,7 +214,12 @@ def start_site_refresh(
         snapshot = build.snapshot_sections(current, default_icon, n_feeds, n_stars, n_user_stars)
         snapshot.write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
-        files = load_static_files().select("path", "content").unionByName(site_objects(written))
+        generated = site_objects(written)
+        # A generated data file replaces a static file at the same path.
+        static = load_static_files().select("path", "content").join(
+            generated.select("path"), "path", "left_anti"
+        )
+        files = static.unionByName(generated)
         result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix)
         result.bucket.write.mode("overwrite").parquet(state.version_path(bucket_path, batch_id))
 
