@@ -109,3 +109,45 @@ def test_refresh_reports_equal_batch_after_restart(spark, change_files, scratch)
         assert result.columns == duck_columns(con, sql), name
         ok, report = same_rows(rows_of_spark(result), rows_of_duck(con, sql))
         assert ok, f"{name}: {report}"
+
+
+def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scratch):
+    import json
+
+    from featherlens.operators import changes
+    from featherlens.plans import build
+    from featherlens.sources.tables import read_table
+
+    tables_dir, files, incoming = change_files
+    work = os.path.join(scratch, "site-refresh")
+
+    def run():
+        jobs.start_site_refresh(
+            change_stream(spark, incoming, max_files_per_trigger=2),
+            lambda: read_tables(spark, tables_dir),
+            lambda: read_table(spark, tables_dir, "site_files"),
+            read_table(spark, tables_dir, "bucket_objects"),
+            work,
+            available_now=True,
+        ).awaitTermination()
+
+    _arrive(files[:2], incoming)
+    run()
+    _arrive(files[2:], incoming)
+    run()
+
+    t = read_tables(spark, tables_dir)
+    log = read_table(spark, tables_dir, "entry_changes")
+    fresh = build.snapshot_sections(t.with_entries(changes.apply_entry_changes(t.entries, log)))
+
+    def parsed(df):
+        return sorted(
+            (r.section, r.position, r.user_key, json.dumps(json.loads(r.record), sort_keys=True))
+            for r in df.collect()
+        )
+
+    assert parsed(jobs.latest_output(spark, work, "site")) == parsed(fresh)
+    bucket = {r.key: r for r in jobs.latest_output(spark, work, "bucket").collect()}
+    assert "site/data/new_stars.json" in bucket and "site/index.html" in bucket
+    assert all('"' not in r.etag for r in bucket.values())
+    assert not any(k.startswith("site/") and k.endswith("/") for k in bucket)
