@@ -34,6 +34,18 @@ def _sorted_values(sort_keys: list[Column], value: Column) -> Column:
     return F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["v"])
 
 
+def with_reader_key(df: DataFrame) -> DataFrame:
+    """Add the null-safe reader key ``(_k, _knull)``: equal exactly when ``user_id`` is equal
+    or both are NULL, so plain equality joins and grouping treat the NULL reader as one key."""
+    return df.withColumns(
+        {"_k": F.coalesce(F.col("user_id"), F.lit(0)), "_knull": F.col("user_id").isNull()}
+    )
+
+
+def _reader_key_columns(df: DataFrame) -> list[str]:
+    return ["_k", "_knull"] if "_k" in df.columns else []
+
+
 def user_categories(catalog: DataFrame) -> DataFrame:
     """Each reader's catalog rows grouped by category title.
 
@@ -45,11 +57,13 @@ def user_categories(catalog: DataFrame) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in FEED_ROW_COLUMNS])
     order = _nulls_last("feed_title") + [F.col("feed_id"), F.col("icon_id").isNull(), F.col("icon_id")]
-    grouped = catalog.groupBy("user_id", "feed_category").agg(
+    keys = _reader_key_columns(catalog)
+    grouped = catalog.groupBy(*keys, "user_id", "feed_category").agg(
         _sorted_values(order, row).alias("feeds")
     )
     last = F.element_at(F.col("feeds"), -1)
     return grouped.select(
+        *keys,
         "user_id",
         last["user_name"].alias("user_name"),
         F.col("feed_category").alias("title"),
@@ -81,21 +95,22 @@ def user_profiles(
     rendered as UTC text, ready for JSON.
     """
     cat_value = F.struct(F.col("title"), F.col("id"), F.col("feeds"))
-    by_reader = categories.groupBy("user_id").agg(
+    if not _reader_key_columns(categories):
+        categories = with_reader_key(categories)
+    by_reader = categories.groupBy("_k", "_knull").agg(
         _sorted_values(_nulls_last("title"), cat_value).alias("feed_categories"),
         F.max_by("user_name", F.struct(F.col("title").isNull(), F.col("title"))).alias("name"),
     )
-    star_lists = stars.groupBy("user_id").agg(
+    star_lists = with_reader_key(stars).groupBy("_k", "_knull").agg(
         _sorted_values([F.col("starred_order")], _star_struct(text_times)).alias("stars")
     )
-    joined = by_reader.alias("c").join(
-        star_lists.alias("s"), F.col("c.user_id").eqNullSafe(F.col("s.user_id")), "full"
-    )
+    # Both sides are grouped by the null-safe key, so the full join reuses their partitioning.
+    joined = by_reader.join(star_lists, ["_k", "_knull"], "full")
     return joined.select(
-        F.coalesce(F.col("c.user_id"), F.col("s.user_id")).alias("user_id"),
-        F.col("c.name").alias("name"),
-        F.coalesce(F.col("c.feed_categories"), F.array()).alias("feed_categories"),
-        F.coalesce(F.col("s.stars"), F.array()).alias("stars"),
+        F.when(~F.col("_knull"), F.col("_k")).alias("user_id"),
+        F.col("name"),
+        F.coalesce(F.col("feed_categories"), F.array()).alias("feed_categories"),
+        F.coalesce(F.col("stars"), F.array()).alias("stars"),
     )
 
 
@@ -139,8 +154,13 @@ def profile_json(profiles: DataFrame) -> DataFrame:
 def build_profiles(
     t: ReaderTables, n_user_stars: int = 10, default_icon: str = DEFAULT_ICON, text_times: bool = True
 ) -> DataFrame:
-    """:func:`user_profiles` computed from the reader tables."""
-    categories = user_categories(feed_catalog(t, default_icon, keep_icon_id=True))
+    """:func:`user_profiles` computed from the reader tables.
+
+    The catalog is shuffled once, by reader: a reader's categories and then its profile are both
+    grouped within that partitioning, and the join with the star lists reuses it.
+    """
+    catalog = with_reader_key(feed_catalog(t, default_icon, keep_icon_id=True))
+    categories = user_categories(catalog.repartition("_k", "_knull"))
     stars = user_recent_stars(t, n_user_stars, default_icon)
     return user_profiles(categories, stars, text_times)
 
