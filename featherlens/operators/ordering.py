@@ -28,7 +28,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    numbered = materialize(numbered, "positions")
+    numbered = materialize(numbered)
     # monotonically_increasing_id is (partition << 33) + index within the partition.
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -99,7 +99,7 @@ def publish_site(
     manifest = S.file_manifest(files, prefix, html_cache_control, asset_cache_control)
     S.require_files(manifest)
     listing = S.object_listing(inventory, prefix)
-    plan = materialize(S.sync_plan(manifest, listing, delete_orphans), "sync-plan")
+    plan = materialize(S.sync_plan(manifest, listing, delete_orphans))
     if store is not None:
         changed = plan.filter(F.col("action") == "upload").select(
             "key", "content_type", "cache_control"

@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -36,13 +37,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "featherlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df, name: str = "stage"):
-    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it with its lineage cut.
 
-    Used for intermediate results that several later steps read: they are computed by one job,
-    survive executor loss, cut the lineage, and every reader sees the same rows.
+    Used for small intermediate results that several later steps read: they are computed by one
+    job (the rows are kept while the checkpoint is written, so the plan is not run twice),
+    survive executor loss, and every reader sees the same rows.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
