@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.operators import catalog, profiles, ranking, summary

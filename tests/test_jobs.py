@@ -7,7 +7,6 @@ import os
 
 import pytest
 
-from featherlens.functions.timefmt import utc_text
 from featherlens.operators import catalog, profiles, ranking, summary
 from featherlens.plans import build, importer
 from featherlens.sources.tables import read_table, read_tables
