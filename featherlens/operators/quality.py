@@ -89,6 +89,25 @@ def merged_category_titles(categories: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_entry_urls(entries: DataFrame) -> DataFrame:
+    """Articles one feed holds more than once: entries of a feed that share a non-NULL url.
+
+    One row per ``(feed_id, url)`` held by two or more entries, with their count and the lowest
+    and highest entry id (ids are summarized, not listed, so a url repeated a million times is
+    still one small row). Columns: ``feed_id, url, entries, first_id, last_id``.
+    """
+    return (
+        entries.filter(F.col("url").isNotNull())
+        .groupBy("feed_id", "url")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .filter(F.col("entries") >= 2)
+    )
+
+
 def rejection_reason(table_name: str, df: DataFrame) -> Column:
     """Why an imported row is rejected, or NULL when it is kept.
 
@@ -146,3 +165,8 @@ MERGED_CATEGORY_TITLES_SQL = """
 SELECT user_id, title, list_sort(list(id)) AS category_ids
 FROM categories GROUP BY user_id, title HAVING count(*) >= 2
 """
+
+DUPLICATE_ENTRY_URLS_SQL = """
+SELECT feed_id, url, count(*) AS entries, min(id) AS first_id, max(id) AS last_id
+FROM entries WHERE url IS NOT NULL GROUP BY feed_id, url HAVING count(*) >= 2
+"""

@@ -192,3 +192,7 @@ def run_category_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stale_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.stale_feeds(read_tables(spark, tables_dir))
+
+
+def run_duplicate_entry_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_entry_urls(read_table(spark, tables_dir, "entries"))

@@ -35,6 +35,7 @@ CASES = {
     ),
     "category_stars": (reports.run_category_stars, activity.CATEGORY_STARS_SQL),
     "stale_feeds": (reports.run_stale_feeds, activity.STALE_FEEDS_SQL),
+    "duplicate_entry_urls": (reports.run_duplicate_entry_urls, quality.DUPLICATE_ENTRY_URLS_SQL),
     "icon_data_uris": (reports.run_icon_data_uris, catalog.ICON_DATA_URIS_SQL),
     "user_summary": (reports.run_user_summary, summary.USER_SUMMARY_SQL),
     "feed_catalog": (reports.run_feed_catalog, catalog.FEED_CATALOG_SQL),
