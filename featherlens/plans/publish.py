@@ -82,6 +82,35 @@ def bucket_after(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def apply_sync(
+    plan: DataFrame,
+    files: DataFrame,
+    store: ObjectStore,
+    prefix: str | None = S.DEFAULT_PREFIX,
+    acl: str | None = None,
+    delete_orphans: bool = True,
+    delete_batch_size: int = S.DELETE_BATCH_SIZE,
+) -> None:
+    """Carry out a sync plan against ``store`` from the executors.
+
+    Upload rows are joined with the file contents by key and put with their content type, cache
+    policy and, only when one is given, ``acl``. Deletes start after every upload finished, as
+    sorted batches of at most ``delete_batch_size`` keys. Both steps are idempotent, so a retried
+    task repeats its puts or deletes harmlessly. ``plan`` should be materialized, so that every
+    task acts on the same plan.
+    """
+    changed = plan.filter(F.col("action") == "upload").select(
+        "key", "content_type", "cache_control"
+    )
+    bodies = files.filter(P.exclusion_reason(F.col("path")).isNull()).select(
+        P.object_key(F.col("path"), prefix).alias("key"), "content"
+    )
+    changed.join(bodies, "key").foreachPartition(_upload_partition(store, acl))
+    if delete_orphans:
+        batches = S.delete_batches(plan, delete_batch_size)
+        batches.foreachPartition(_delete_partition(store))
+
+
 def publish_site(
     files: DataFrame,
     inventory: DataFrame,
@@ -101,14 +130,5 @@ def publish_site(
     listing = S.object_listing(inventory, prefix)
     plan = materialize(S.sync_plan(manifest, listing, delete_orphans))
     if store is not None:
-        changed = plan.filter(F.col("action") == "upload").select(
-            "key", "content_type", "cache_control"
-        )
-        bodies = files.filter(P.exclusion_reason(F.col("path")).isNull()).select(
-            P.object_key(F.col("path"), prefix).alias("key"), "content"
-        )
-        changed.join(bodies, "key").foreachPartition(_upload_partition(store, acl))
-        if delete_orphans:
-            batches = S.delete_batches(plan, delete_batch_size)
-            batches.foreachPartition(_delete_partition(store))
+        apply_sync(plan, files, store, prefix, acl, delete_orphans, delete_batch_size)
     return PublishResult(plan, S.sync_summary(plan), bucket_after(inventory, plan))
