@@ -190,6 +190,7 @@ def start_site_refresh(
     available_now: bool = False,
     interval_seconds: int = DEFAULT_REFRESH_SECONDS,
     prefix: str = "site",
+    store: publish.ObjectStore | None = None,
 ):
     """Start the site refresh stream.
 
@@ -197,7 +198,8 @@ def start_site_refresh(
     ``work_dir/outputs/site/batch_id=<n>``) and the site, the static files plus the generated data
     files, is published against the bucket inventory left by the previous batch (or
     ``initial_bucket``). Each batch's bucket inventory is written to
-    ``work_dir/outputs/bucket/batch_id=<n>``.
+    ``work_dir/outputs/bucket/batch_id=<n>``. With ``store``, each batch's plan is also applied to
+    that object store client (uploads, then sorted delete batches).
     """
     spark = source.sparkSession
     change_state = state.ChangeState(os.path.join(work_dir, "changes"))
@@ -220,7 +222,7 @@ def start_site_refresh(
             generated.select("path"), "path", "left_anti"
         )
         files = static.unionByName(generated)
-        result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix)
+        result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix, store=store)
         result.bucket.write.mode("overwrite").parquet(state.version_path(bucket_path, batch_id))
 
     for name, n in (("n_feeds", n_feeds), ("n_stars", n_stars), ("n_user_stars", n_user_stars)):
