@@ -25,6 +25,7 @@ from featherlens.operators.catalog import (
     attach_icons,
     starred_entry_facts,
 )
+from featherlens.operators.ordering import with_global_position
 from featherlens.sources.tables import ReaderTables
 from featherlens.workdir import materialize
 
@@ -102,8 +103,13 @@ def _links_for(t: ReaderTables, rows: DataFrame, bound: int) -> DataFrame:
     return rows.join(links, "feed_id", "left")
 
 
-def _position(order: list[Column]) -> Column:
-    return F.row_number().over(Window.orderBy(*order)).cast("bigint")
+def _with_position(rows: DataFrame, order: list[Column], columns: list[str], n: int) -> DataFrame:
+    """``columns`` plus ``position`` in ``order``. Up to the broadcast bound the rows are few and a
+    single window numbers them; above it, positions come from a distributed sort."""
+    if n <= BROADCAST_KEYS_LIMIT:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.select(*columns, position.alias("position"))
+    return with_global_position(rows, order).select(*columns, "position")
 
 
 def recent_feeds(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON) -> DataFrame:
@@ -120,7 +126,7 @@ def recent_feeds(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=True)
     rows = _icons_for(t, rows, n, default_icon)
-    return rows.select(*FEED_ROW_COLUMNS, _position(order).alias("position"))
+    return _with_position(rows, order, FEED_ROW_COLUMNS, n)
 
 
 def recent_stars(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON) -> DataFrame:
@@ -136,7 +142,7 @@ def recent_stars(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=False)
     rows = _icons_for(t, rows, n, default_icon)
-    return rows.select(*STAR_ROW_COLUMNS, _position(order).alias("position"))
+    return _with_position(rows, order, STAR_ROW_COLUMNS, n)
 
 
 def user_recent_stars(

@@ -107,3 +107,14 @@ def test_icon_uri_round_trip(spark):
     uris = {r.icon_id: r.icon_uri for r in catalog.icon_data_uris(df, "DEFAULT").collect()}
     assert uris == {1: "DEFAULT", 2: "data:None;base64,YQ=="}
     assert t.icons.count() == 2
+
+
+def test_large_limits_number_rows_without_one_window(spark):
+    t = edge_tables(spark)
+    big = ranking.BROADCAST_KEYS_LIMIT + 1
+    small = ranking.recent_stars(t, 50).orderBy("position").collect()
+    large = ranking.recent_stars(t, big).orderBy("position").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in large]
+    feeds = ranking.recent_feeds(t, big).orderBy("position").collect()
+    assert [r.position for r in feeds] == list(range(1, 7))
+    assert [r.feed_id for r in feeds] == [900, 200, 200, 102, 101, 100]
