@@ -17,9 +17,7 @@ most files. Any filesystem that ``pyarrow.fs`` resolves from the root URI works
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,11 +41,19 @@ def _filesystem(root: str):
     return filesystem, base.rstrip("/")
 
 
+# The task functions below are closures over plain values that import what they need inside, so
+# they are shipped to executors by value and do not require this package to be installed there.
+
+
 def _list_subtrees(root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
+        import posixpath
+
+        import pandas as pd
         from pyarrow import fs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        base = base.rstrip("/")
         for batch in batches:
             paths, sizes = [], []
             for top in batch["entry"]:
@@ -69,11 +75,18 @@ def _list_subtrees(root: str):
 
 
 def _read_contents(root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+    def run(batches):
+        import posixpath
+
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        base = base.rstrip("/")
         for batch in batches:
             contents = []
             for rel in batch["path"]:
+                # compression=None: read the stored bytes, even of files named *.gz
                 with filesystem.open_input_stream(posixpath.join(base, rel), compression=None) as f:
                     contents.append(f.read())
             yield pd.DataFrame(
