@@ -108,6 +108,15 @@ def duplicate_entry_urls(entries: DataFrame) -> DataFrame:
     )
 
 
+def _null_id_spread(df: DataFrame) -> Column:
+    return F.when(F.col("id").isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def rejection_partitioning(table_name: str, df: DataFrame) -> list[Column]:
+    """The partitioning :func:`rejection_reason` needs (empty when it needs none)."""
+    return [F.col("id"), _null_id_spread(df)] if table_name in KEYED_TABLES else []
+
+
 def rejection_reason(table_name: str, df: DataFrame) -> Column:
     """Why an imported row is rejected, or NULL when it is kept.
 
@@ -117,8 +126,7 @@ def rejection_reason(table_name: str, df: DataFrame) -> Column:
     gather in one task.
     """
     if table_name in KEYED_TABLES:
-        spread = F.when(F.col("id").isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
-        copies = F.count(F.lit(1)).over(Window.partitionBy(F.col("id"), spread))
+        copies = F.count(F.lit(1)).over(Window.partitionBy(*rejection_partitioning(table_name, df)))
         return F.when(F.col("id").isNull(), F.lit("null_key")).when(
             copies > 1, F.lit("duplicate_key")
         )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens import schemas
-from featherlens.operators.quality import rejection_reason
+from featherlens.operators.quality import rejection_partitioning, rejection_reason
 
 QUARANTINE = "_quarantine"
 
@@ -34,6 +34,11 @@ def import_reader_tables(
     """
     for name in schemas.READER_TABLES:
         df = tables[name]
+        keys = rejection_partitioning(name, df)
+        if keys:
+            # As many partitions as the table's own scan, so that the kept rows and the written
+            # files follow the table's size rather than a session default.
+            df = df.repartition(max(1, df.rdd.getNumPartitions()), *keys)
         flagged = df.select("*", rejection_reason(name, df).alias("_reason")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
