@@ -11,7 +11,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -38,15 +37,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
-    Used for small intermediate results that several later steps read: they are computed by one
-    job (the rows are kept while the checkpoint is written, so the plan is not run twice),
-    survive executor loss, and every reader sees the same rows.
+    Used for intermediate results that several later steps read: they are computed by one job
+    (planned adaptively, so small results are written as few files), survive executor loss, cut
+    the lineage, and every reader sees the same rows.
     """
-    shared_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
