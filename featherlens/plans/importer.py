@@ -13,6 +13,7 @@ import os
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def import_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .groupBy(F.col("table_name").cast("string").alias("table_name"))
             .agg(F.count(F.lit(1)).alias("rows_rejected"))
         )
-    except Exception:  # no table had a rejected row, so no quarantine was written
+    except AnalysisException:  # no table had a rejected row, so the quarantine holds no file
         rejected = spark.createDataFrame([], "table_name string, rows_rejected bigint")
     return written.join(rejected, "table_name", "left").select(
         "table_name",
