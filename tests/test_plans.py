@@ -66,3 +66,24 @@ def test_summary_reads_only_needed_columns(tables):
     text = plan_text(summary.user_summary(tables))
     assert "ReadSchema: struct<feed_id:bigint,starred:boolean>" in text
     assert "ReadSchema: struct<user_id:bigint>" in text
+
+
+def test_entries_join_is_salted(tables):
+    assert "_salt" in plan_text(catalog.starred_entries(tables))
+
+
+def test_profiles_shuffle_once_per_reader(tables):
+    text = plan_text(profiles.profile_json(profiles.build_profiles(tables)))
+    assert text.count("hashpartitioning(_k") == 2  # the catalog once, the star lists once
+    assert "FullOuter" in text
+
+
+def test_lookups_have_fresh_exchanges_when_not_broadcast(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(catalog.feed_catalog(tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = text.count("SortMergeJoin")
+    assert joins == 4 and text.count("Exchange hashpartitioning") == 2 * joins
