@@ -17,8 +17,9 @@ BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 10
 SHINGLE = 5
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: By byte: what ends a word. ``NO_LETTER`` counts all bytes beyond ASCII as letters.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
@@ -75,7 +76,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
+def blocks(texts: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[Block]:
     """Split a string column into blocks of about ``BLOCK_BYTES`` and at most ``BLOCK_TEXTS`` texts, at least one."""
     if not len(texts):
         return
@@ -84,29 +85,39 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
     while first < len(texts):
         fits = int(np.searchsorted(at, at[first] + BLOCK_BYTES, "right")) - 1
         last = max(first + 1, min(fits, first + BLOCK_TEXTS))
-        yield _words(first, last, data[at[first] : at[last]], at[first : last + 1] - at[first])
+        yield _words(first, last, data[at[first] : at[last]], at[first : last + 1] - at[first], breaks)
         first = last
 
 
-def _words(first: int, last: int, data: np.ndarray, text_at: np.ndarray) -> Block:
+def _words(first: int, last: int, data: np.ndarray, text_at: np.ndarray, breaks: np.ndarray) -> Block:
     n = len(data)
     edge = np.ones(n + 1, bool)
-    space = _SPACE[data]
+    space = breaks[data]
     edge[1:n] = space[:-1]
     edge[text_at] = True
     starts = np.flatnonzero(edge[:n] & ~space)
     edge[:n] = space
     edge[text_at] = True
     ends = np.flatnonzero(edge[1:] & ~space) + 1
-    if len(starts):
-        value = _BYTE[data] * powers(_BASE, n)
-        value[space] = 0
-        hashes = mix(np.add.reduceat(value, starts) * powers(_INVERSE, n)[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
+    hashes = _hash_runs(data, starts, ends)
     return Block(first, last, data, text_at, starts, ends, np.searchsorted(starts, text_at), hashes)
 
 
+def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs, which are in order and don't overlap."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    value = np.append(_BYTE[data] * powers(_BASE, len(data)), np.uint64(0))
+    bounds = np.stack([starts, ends], 1).ravel()
+    return mix(np.add.reduceat(value, bounds)[::2] * powers(_INVERSE, len(data))[starts])
+
+
+def beginnings(block: Block, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of every word, unlike those of whole words."""
+    ends = np.minimum(block.ends, block.starts + size)
+    return mix(_hash_runs(block.data, block.starts, ends) + np.uint64(size))
+
+
 def shingle_sets(block: Block, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes (54 bits) of every text, ascending, and where each text's set begins.
 
