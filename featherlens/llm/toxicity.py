@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return None
     present = materialize(texts.mapInArrow(_presence(terms), "label double, present array<double>"))
     machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=150, seed=7)
-    fitted = machine.fit(present.select("label", array_to_vector("present").alias("features")))
+    dense = present.select("label", array_to_vector("present").alias("present"))
+    # Assembling stores the mostly empty rows as sparse vectors, which training reads much faster.
+    fitted = machine.fit(VectorAssembler(inputCols=["present"], outputCol="features").transform(dense))
     return Machine(terms, fitted.linear.toArray(), fitted.factors.toArray(), fitted.intercept)
 
 
