@@ -98,8 +98,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     the range below, so texts are shuffled once.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = min(MOST_RANGES, docs.select("doc_id").count() // RANGE_ROWS + 1)
-    cuts = docs.select("doc_id").approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    ranges = min(MOST_RANGES, docs.agg(F.count("doc_id")).first()[0] // RANGE_ROWS + 1)
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = docs.select("doc_id").approxQuantile("doc_id", shares, 0.2 / ranges) if shares else []
     splits = [-float("inf"), *sorted({*cuts, 0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="_range", handleInvalid="keep")
     docs = ranged.transform(docs.withColumn("_id", F.col("doc_id").cast("double")))

@@ -128,8 +128,8 @@ def _predict(model: dict[str, list]):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
-            known = batch.column(2).is_valid().to_numpy(zero_copy_only=False) & bool(model[""][0])
-            for first, slots, begins in _trigrams(batch.column(2)):
+            known = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
+            for first, slots, begins in _trigrams(batch.column(2)) if model[""][0] else ():
                 rows = slice(first, first + len(begins) - 1)
                 families, sure = _vote(*model[""], slots, begins)
                 for name in set(families):

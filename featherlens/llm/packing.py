@@ -118,13 +118,12 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     made = 0
     for i, length in enumerate(lengths.tolist()):
-        # Taking a bin of gap g changes the sum by 2 * (counts[g - length] - counts[g] + 1); a bin
-        # that becomes full, or is new, changes it on one side only.
-        after = counts[: capacity + 1 - length].copy()
-        after[0] = -1
-        before = counts[length:]
+        # Taking a bin of gap g changes the sum by 2 * (counts[g - length] - counts[g] + 1); a bin that
+        # becomes full leaves the sum, and a new one only enters it.
+        after, before = counts[: capacity + 1 - length], counts[length:]
         change = np.where(before > 0, 2 * (after - before + 1), np.iinfo(np.int64).max)
-        change[0] -= before[0] > 0
+        if before[0] > 0:
+            change[0] = 1 - 2 * before[0]
         if length < capacity:
             change[-1] = 2 * after[-1] + 1
         gap = length + int(change.argmin()) if change.min() < np.iinfo(np.int64).max else capacity

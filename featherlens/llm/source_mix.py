@@ -72,16 +72,19 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A text taken in part is cut after its last word taken, and ``n_chars``, if there, follows the cut.
     Documents of which nothing is taken are left out, but rows without words stay as they are.
     """
-    plan = mix_plan(docs).select("doc_id", "copy", "size", "taken")
-    plan = plan.where("taken > 0 OR size = 0").withColumnRenamed("doc_id", "_id")
+    plan = mix_plan(docs).where("taken > 0 OR size = 0")
+    plan = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "copy", "size", "taken")])
     keyed = _numbered(docs, keep=True)
-    same = keyed["doc_id"].eqNullSafe(plan["_id"]) & (keyed["_copy"] == plan["copy"])
-    whole = F.expr("array_repeat(size, cast(taken div greatest(size, 1) as int))")
-    part = F.expr("filter(array(taken % greatest(size, 1)), w -> w > 0)")
-    words = F.when(F.col("size") == 0, F.array(F.lit(0).cast("bigint"))).otherwise(F.concat(whole, part))
-    front = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _words, '}+'), 0)")
-    mixed = keyed.join(plan, same).withColumn("_words", F.explode(words))
-    cut = F.col("_words") < F.col("size")
+    same = keyed["doc_id"].eqNullSafe(plan["_mix_doc_id"]) & (keyed["_copy"] == plan["_mix_copy"])
+    whole = F.expr("array_repeat(_mix_size, cast(_mix_taken div greatest(_mix_size, 1) as int))")
+    part = F.expr("filter(array(_mix_taken % greatest(_mix_size, 1)), w -> w > 0)")
+    once = F.array(F.lit(0).cast("bigint"))
+    words = F.when(F.col("_mix_size") == 0, once).otherwise(F.concat(whole, part))
+    front = F.expr(
+        r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _mix_words, '}+'), 0)"
+    )
+    mixed = keyed.join(plan, same).withColumn("_mix_words", F.explode(words))
+    cut = F.col("_mix_words") < F.col("_mix_size")
     mixed = mixed.withColumn("text", F.when(cut, front).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.when(cut, F.length("text")).otherwise(F.col("n_chars"))

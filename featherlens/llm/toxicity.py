@@ -2,7 +2,8 @@
 
 The model adds a weight per term and a learned interaction per pair of terms, so it can tell an insult
 beside a mention of its target from either alone. Terms are hashes of words and of their first four and
-five bytes, as insults are inflected. The terms that go with the label most clearly are kept.
+five bytes, as insults are inflected. The terms that go with the label most clearly are kept, if they
+do so beyond chance.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from featherlens.workdir import materialize
 
 TRAINING_ROWS = 20_000
 KEPT_TERMS = 256
+LEAST_TEXTS = 5
+LEAST_SURPRISE = 4
 REJECT = 0.7
 
 
@@ -60,6 +63,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     expected = F.col("texts") * F.lit(toxic / total)
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic / total))
     best = seen.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    best = best.where((F.col("texts") >= LEAST_TEXTS) & (surprise >= LEAST_SURPRISE))
     best = best.orderBy(surprise.desc(), "term").limit(KEPT_TERMS).select("term").collect()
     terms = np.sort(np.array([r[0] for r in best], np.int64).view(np.uint64))
     if not len(terms):
