@@ -207,42 +207,3 @@ ICON_DATA_URIS_SQL = f"""
 SELECT i.id AS icon_id, {_ICON_URI_SQL.format(t='i', default_icon=DEFAULT_ICON)} AS icon_uri
 FROM icons i
 """
-
-FEED_CATALOG_WITH_ICON_ID_SQL = f"""
-SELECT u.id AS user_id, u.username AS user_name, f.id AS feed_id, f.title AS feed_title,
-       f.feed_url, f.site_url, c.id AS feed_category_id, c.title AS feed_category,
-       {_ICON_URI_SQL.format(t='i', default_icon=DEFAULT_ICON)} AS feed_icon,
-       i.mime_type AS feed_icon_mime, fi.icon_id
-FROM feeds f
-LEFT JOIN categories c ON f.category_id = c.id
-LEFT JOIN users u ON f.user_id = u.id
-LEFT JOIN feed_icons fi ON f.id = fi.feed_id
-LEFT JOIN icons i ON fi.icon_id = i.id
-"""
-
-FEED_CATALOG_SQL = f"""
-SELECT u.id AS user_id, u.username AS user_name, f.id AS feed_id, f.title AS feed_title,
-       f.feed_url, f.site_url, c.id AS feed_category_id, c.title AS feed_category,
-       {_ICON_URI_SQL.format(t='i', default_icon=DEFAULT_ICON)} AS feed_icon,
-       i.mime_type AS feed_icon_mime
-FROM feeds f
-LEFT JOIN categories c ON f.category_id = c.id
-LEFT JOIN users u ON f.user_id = u.id
-LEFT JOIN feed_icons fi ON f.id = fi.feed_id
-LEFT JOIN icons i ON fi.icon_id = i.id
-"""
-
-STARRED_ENTRIES_SQL = f"""
-SELECT f.user_id AS user_id, u.username AS user_name, f.feed_url, f.title AS feed_title,
-       {_ICON_URI_SQL.format(t='i', default_icon=DEFAULT_ICON)} AS feed_icon,
-       i.mime_type AS feed_icon_mime, c.id AS feed_category_id, c.title AS feed_category,
-       f.site_url, e.author AS entry_author, e.title AS entry_title, e.url AS entry_url,
-       e.published_at AS entry_published_at, e.changed_at AS entry_changed_at
-FROM entries e
-LEFT JOIN feeds f ON e.feed_id = f.id
-LEFT JOIN users u ON f.user_id = u.id
-LEFT JOIN categories c ON f.category_id = c.id
-LEFT JOIN feed_icons fi ON f.id = fi.feed_id
-LEFT JOIN icons i ON fi.icon_id = i.id
-WHERE e.starred = true
-"""

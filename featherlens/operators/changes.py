@@ -76,16 +76,18 @@ def stale_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     entries row wins; ``superseded_by_change`` when another change wins. One row per distinct
     ``lsn``. Columns: ``lsn, id, changed_at, reason``.
     """
-    outcome = _merged(entries, changes).filter(F.col("c.id").isNotNull()).select(
-        F.col("c.id").alias("oid"),
-        F.when(F.col("change_wins"), F.col("c.lsn")).alias("winning_lsn"),
-    )
     rows = changes.select("lsn", "id", "changed_at")
-    joined = rows.join(outcome, rows.id == outcome.oid, "left")
+    newest = (
+        rows.filter(F.col("changed_at").isNotNull())
+        .groupBy("id")
+        .agg(F.max(F.struct("changed_at", "lsn")).alias("newest"))
+    )
+    table = entries.select("id", F.col("changed_at").alias("table_changed_at"))
+    joined = rows.join(newest.join(table, "id", "left"), "id", "left")
     reason = (
         F.when(F.col("changed_at").isNull(), F.lit("null_changed_at"))
-        .when(F.col("winning_lsn").isNull(), F.lit("superseded_by_table"))
-        .when(F.col("lsn") != F.col("winning_lsn"), F.lit("superseded_by_change"))
+        .when(F.col("newest.changed_at") < F.col("table_changed_at"), F.lit("superseded_by_table"))
+        .when(F.col("lsn") != F.col("newest.lsn"), F.lit("superseded_by_change"))
     )
     return (
         joined.select("lsn", "id", "changed_at", reason.alias("reason"))

@@ -52,37 +52,3 @@ def category_headings(categories: DataFrame) -> DataFrame:
         text_or_none(F.col("title")).alias("heading"),
         D.category_anchor(F.col("id")).alias("anchor"),
     )
-
-
-# Reference SQL (DuckDB dialect) over the user summary rows, used by the tests as an independent
-# check. ``{summary}`` is the summary query.
-USER_NAV_LABELS_SQL_TEMPLATE = """
-SELECT user_id,
-       coalesce(user_name, 'None') || ' (' || feeds_count || ' \U0001f4f0 • ' || category_count
-         || ' \U0001f640 • ' || starred_count || ' ⭐)' AS label,
-       'user-' || coalesce(user_name, 'None') AS anchor
-FROM ({summary})
-"""
-
-FEED_DISPLAY_COLUMNS_SQL_TEMPLATE = """
-SELECT *,
-       CASE WHEN length(feed_title) > 50 THEN substring(feed_title, 1, 50) || '...'
-            ELSE feed_title END AS short_title,
-       '{app_url}' || '/bookmarklet?uri=' || coalesce(feed_url, 'None') AS subscribe_url,
-       'user-' || coalesce(user_name, 'None') AS user_anchor
-FROM ({catalog})
-"""
-
-STAR_DISPLAY_COLUMNS_SQL_TEMPLATE = """
-SELECT *,
-       coalesce(entry_title, 'None') || ' – ' || coalesce(entry_author, 'None') AS entry_label,
-       'user-' || coalesce(user_name, 'None') AS user_anchor,
-       'user-stars-' || coalesce(user_name, 'None') AS stars_anchor
-FROM ({stars})
-"""
-
-CATEGORY_HEADINGS_SQL_TEMPLATE = """
-SELECT user_id, title, coalesce(title, 'None') AS heading,
-       'user-category-' || coalesce(CAST(id AS VARCHAR), 'None') AS anchor
-FROM ({categories})
-"""

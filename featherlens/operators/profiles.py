@@ -72,6 +72,17 @@ def user_categories(catalog: DataFrame) -> DataFrame:
     )
 
 
+def category_ids(t: ReaderTables) -> DataFrame:
+    """``(user_id, title, id)`` of each group of :func:`user_categories`, without its feeds and icons."""
+    owners = t.users.select(F.col("id").alias("owner"))
+    categories = t.categories.select(F.col("id").alias("category_id"), F.col("title").alias("category"), F.col("id").alias("known"))
+    feeds = t.feeds.join(owners, F.col("user_id") == F.col("owner"), "left")
+    place = F.struct(F.col("title").isNull(), F.col("title"), F.col("id"))
+    named = feeds.select("owner", "category_id", place.alias("place")).join(categories, "category_id", "left")
+    groups = named.groupBy(F.col("owner").alias("user_id"), F.col("category").alias("title"))
+    return groups.agg(F.max_by("known", "place").alias("id"))
+
+
 def _star_struct(with_text_times: bool) -> Column:
     cols = []
     for c in STAR_ROW_COLUMNS + ["starred_order"]:
@@ -163,20 +174,3 @@ def build_profiles(
     categories = user_categories(catalog.repartition("_k", "_knull"))
     stars = user_recent_stars(t, n_user_stars, default_icon)
     return user_profiles(categories, stars, text_times)
-
-
-# Reference SQL (DuckDB dialect) over the catalog rows with ``icon_id``, used by the tests as an
-# independent check. ``{catalog}`` is the catalog query.
-USER_CATEGORIES_SQL_TEMPLATE = """
-SELECT user_id,
-       list(user_name ORDER BY feed_title ASC NULLS LAST, feed_id, icon_id NULLS FIRST)[-1]
-         AS user_name,
-       feed_category AS title,
-       list(feed_category_id ORDER BY feed_title ASC NULLS LAST, feed_id, icon_id NULLS FIRST)[-1]
-         AS id,
-       list(struct_pack(user_id, user_name, feed_id, feed_title, feed_url, site_url,
-                        feed_category_id, feed_category, feed_icon, feed_icon_mime)
-            ORDER BY feed_title ASC NULLS LAST, feed_id, icon_id NULLS FIRST) AS feeds
-FROM ({catalog})
-GROUP BY user_id, feed_category
-"""

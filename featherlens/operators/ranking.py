@@ -98,8 +98,10 @@ def _icons_for(t: ReaderTables, rows: DataFrame, bound: int, default_icon: str)
 
 
 def _links_for(t: ReaderTables, rows: DataFrame, bound: int) -> DataFrame:
-    """Icon links of the feeds in ``rows``: one row per link, a NULL ``icon_id`` without one."""
+    """Icon links of the existing feeds in ``rows``: a row per link, a NULL ``icon_id`` without one."""
     links = _restrict(t.feed_icons, "feed_id", rows, "feed_id", bound).select("feed_id", "icon_id")
+    feeds = _restrict(t.feeds, "id", rows, "feed_id", bound).select(F.col("id").alias("feed_id"))
+    links = links.join(feeds, "feed_id", "left_semi")
     return rows.join(links, "feed_id", "left")
 
 
@@ -175,7 +177,8 @@ def user_recent_stars(
         .filter(F.col("_rank") <= n)
         .drop("_rank")
     )
-    links = t.feed_icons.select("feed_id", "icon_id")
+    feed_ids = t.feeds.select(F.col("id").alias("feed_id"))
+    links = t.feed_icons.select("feed_id", "icon_id").join(feed_ids, "feed_id", "left_semi")
     ranked = (
         per_user.join(links, "feed_id", "left")
         .withColumn(
@@ -190,56 +193,3 @@ def user_recent_stars(
     rows = attach_icons(rows, t.icons, default_icon)
     cols = STAR_ROW_COLUMNS + ["starred_order"] + (["entry_id", "icon_id"] if keep_keys else [])
     return rows.select(*cols)
-
-
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent check.
-_ICON_URI = (
-    "CASE WHEN octet_length(i.content) > 0 THEN 'data:' || coalesce(i.mime_type, 'None')"
-    f" || ';base64,' || base64(i.content) ELSE '{DEFAULT_ICON}' END"
-)
-
-RECENT_FEEDS_SQL = f"""
-SELECT * EXCLUDE (icon_id) FROM (
-  SELECT u.id AS user_id, u.username AS user_name, f.id AS feed_id, f.title AS feed_title,
-         f.feed_url, f.site_url, c.id AS feed_category_id, c.title AS feed_category,
-         {_ICON_URI} AS feed_icon, i.mime_type AS feed_icon_mime, fi.icon_id,
-         row_number() OVER (ORDER BY f.id DESC, fi.icon_id ASC NULLS FIRST) AS position
-  FROM feeds f
-  LEFT JOIN categories c ON f.category_id = c.id
-  LEFT JOIN users u ON f.user_id = u.id
-  LEFT JOIN feed_icons fi ON f.id = fi.feed_id
-  LEFT JOIN icons i ON fi.icon_id = i.id
-) WHERE position <= 20
-"""
-
-_STAR_ROWS = f"""
-  SELECT f.user_id AS user_id, u.username AS user_name, f.feed_url, f.title AS feed_title,
-         {_ICON_URI} AS feed_icon, i.mime_type AS feed_icon_mime, c.id AS feed_category_id,
-         c.title AS feed_category, f.site_url, e.author AS entry_author, e.title AS entry_title,
-         e.url AS entry_url, e.published_at AS entry_published_at,
-         e.changed_at AS entry_changed_at, e.id AS entry_id, fi.icon_id
-  FROM entries e
-  LEFT JOIN feeds f ON e.feed_id = f.id
-  LEFT JOIN users u ON f.user_id = u.id
-  LEFT JOIN categories c ON f.category_id = c.id
-  LEFT JOIN feed_icons fi ON f.id = fi.feed_id
-  LEFT JOIN icons i ON fi.icon_id = i.id
-  WHERE e.starred = true
-"""
-
-RECENT_STARS_SQL = f"""
-SELECT * EXCLUDE (entry_id, icon_id) FROM (
-  SELECT *, row_number() OVER (ORDER BY entry_changed_at DESC NULLS FIRST, entry_id DESC,
-                                        icon_id ASC NULLS FIRST) AS position
-  FROM ({_STAR_ROWS})
-) WHERE position <= 20
-"""
-
-USER_RECENT_STARS_SQL = f"""
-SELECT * EXCLUDE (entry_id, icon_id) FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id
-                               ORDER BY entry_published_at DESC NULLS FIRST, entry_id DESC,
-                                        icon_id ASC NULLS FIRST) AS starred_order
-  FROM ({_STAR_ROWS})
-) WHERE starred_order <= 10
-"""

@@ -137,19 +137,6 @@ def approx_user_summary(t: ReaderTables) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent check.
-USER_SUMMARY_SQL = """
-SELECT u.id AS user_id, u.username AS user_name,
-       count(DISTINCT f.id) AS feeds_count,
-       count(DISTINCT e.id) AS starred_count,
-       count(DISTINCT c.id) AS category_count
-FROM users u
-LEFT JOIN feeds f ON u.id = f.user_id
-LEFT JOIN entries e ON f.id = e.feed_id AND e.starred = true
-LEFT JOIN categories c ON u.id = c.user_id
-GROUP BY u.id, u.username
-HAVING count(DISTINCT f.id) > 0
-"""
-
 STARS_PER_FEED_SQL = """
 SELECT s.feed_id, f.user_id, s.stars, s.latest_published_at
 FROM (SELECT feed_id, count(*) AS stars, max(published_at) AS latest_published_at

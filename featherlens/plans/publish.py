@@ -33,7 +33,7 @@ class ObjectStore(Protocol):
     executors call it."""
 
     def put_object(
-        self, key: str, body: bytes, content_type: str, cache_control: str, acl: str | None
+        self, key: str, body: bytes, content_type: str, cache_control: str, acl: str = ...
     ) -> None: ...
 
     def delete_objects(self, keys: list[str]) -> None: ...
@@ -47,9 +47,13 @@ class PublishResult:
 
 
 def _upload_partition(store: ObjectStore, acl: str | None):
+    options = {} if acl is None else {"acl": acl}
+
     def run(rows):
         for row in rows:
-            store.put_object(row.key, bytes(row.content), row.content_type, row.cache_control, acl)
+            store.put_object(
+                row.key, bytes(row.content), row.content_type, row.cache_control, **options
+            )
 
     return run
 

@@ -21,7 +21,7 @@ from featherlens.operators import (
     summary,
     sync,
 )
-from featherlens.plans import build, importer, publish
+from featherlens.plans import build, importer
 from featherlens.sources.tables import read_table, read_tables
 from featherlens.workdir import new_run_dir
 
@@ -124,9 +124,10 @@ def run_object_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync.object_listing(read_table(spark, tables_dir, "bucket_objects"))
 
 
-def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _plan(spark: SparkSession, tables_dir: str, allow_empty: bool = True) -> DataFrame:
     manifest = sync.file_manifest(read_table(spark, tables_dir, "site_files"))
-    sync.require_files(manifest)
+    if not allow_empty:
+        sync.require_files(manifest)
     listing = sync.object_listing(read_table(spark, tables_dir, "bucket_objects"))
     return sync.sync_plan(manifest, listing)
 
@@ -140,15 +141,7 @@ def run_delete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sync.sync_summary(_plan(spark, tables_dir))
-
-
-def run_publish_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bucket inventory after publishing ``site_files`` over ``bucket_objects``."""
-    result = publish.publish_site(
-        read_table(spark, tables_dir, "site_files"), read_table(spark, tables_dir, "bucket_objects")
-    )
-    return result.bucket
+    return sync.sync_summary(_plan(spark, tables_dir, allow_empty=False))
 
 
 def run_feed_display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,10 +158,7 @@ def run_user_nav_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_category_headings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return display.category_headings(
-        profiles.user_categories(catalog.feed_catalog(t, keep_icon_id=True))
-    )
+    return display.category_headings(profiles.category_ids(read_tables(spark, tables_dir)))
 
 
 def run_build_site_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

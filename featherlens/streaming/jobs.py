@@ -36,8 +36,9 @@ from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entr
 from featherlens.workdir import new_run_dir
 
 DEFAULT_REFRESH_SECONDS = 3600
-# File name of the change log in an export folder.
-CHANGE_LOG_GLOB = "entry_changes.parquet"
+# The change log in an export folder. As a pattern it matches a single file and a folder of part files;
+# a plain path would only do for the folder.
+CHANGE_LOG = "entry_changes.parque[t]"
 
 Report = Callable[[ReaderTables], DataFrame]
 
@@ -94,7 +95,7 @@ def start_refresh(
 def _run_to_end(spark: SparkSession, tables_dir: str, name: str, report: Report) -> DataFrame:
     work = new_run_dir(spark, f"stream-{name}")
     query = start_refresh(
-        change_stream(spark, tables_dir, CHANGE_LOG_GLOB),
+        change_stream(spark, os.path.join(tables_dir, CHANGE_LOG)),
         lambda: read_tables(spark, tables_dir),
         work,
         {name: report},
@@ -124,7 +125,7 @@ def run_ingest_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_dir(spark, "ingest")
     table = ChangeTable(os.path.join(work, "changes"))
     query = ingest_entry_changes(
-        change_stream(spark, tables_dir, CHANGE_LOG_GLOB),
+        change_stream(spark, os.path.join(tables_dir, CHANGE_LOG)),
         table,
         os.path.join(work, "checkpoint"),
         available_now=True,
@@ -240,7 +241,7 @@ def start_site_refresh(
 def run_refresh_site_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_dir(spark, "site-refresh")
     query = start_site_refresh(
-        change_stream(spark, tables_dir, CHANGE_LOG_GLOB),
+        change_stream(spark, os.path.join(tables_dir, CHANGE_LOG)),
         lambda: read_tables(spark, tables_dir),
         lambda: read_table(spark, tables_dir, "site_files"),
         read_table(spark, tables_dir, "bucket_objects"),
@@ -251,19 +252,7 @@ def run_refresh_site_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_output(spark, work, "site")
 
 
-# Reference SQL (DuckDB dialect): the batch reports over the current entries, used by the tests as
-# an independent check of the streams' final output.
-_CURRENT = f"WITH current_entries AS ({changes.APPLY_ENTRY_CHANGES_SQL})\n"
-
-
-def _over_current(sql: str) -> str:
-    return _CURRENT + sql.replace(" entries e", " current_entries e")
-
-
-STREAM_USER_SUMMARY_SQL = _over_current(summary.USER_SUMMARY_SQL)
-STREAM_STARRED_ENTRIES_SQL = _over_current(catalog.STARRED_ENTRIES_SQL)
-STREAM_RECENT_STARS_SQL = _over_current(ranking.RECENT_STARS_SQL)
-STREAM_USER_RECENT_STARS_SQL = _over_current(ranking.USER_RECENT_STARS_SQL)
+# Reference SQL (DuckDB dialect) over the change log, used by the tests.
 INGEST_ENTRY_CHANGES_SQL = """
 SELECT DISTINCT * FROM entry_changes
 WHERE id IS NOT NULL AND changed_at IS NOT NULL AND lsn IS NOT NULL

@@ -23,7 +23,7 @@ def committed_versions(path: str) -> list[int]:
     filesystem, base = fs.FileSystem.from_uri(uri)
     try:
         entries = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    except (FileNotFoundError, OSError):
+    except FileNotFoundError:
         return []
     found = []
     for info in entries:

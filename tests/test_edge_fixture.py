@@ -7,6 +7,7 @@ import json
 
 from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.operators import catalog, profiles, ranking, summary
+from featherlens.sources.tables import ReaderTables
 from tests.fixtures import edge_tables
 
 
@@ -118,3 +119,17 @@ def test_large_limits_number_rows_without_one_window(spark):
     feeds = ranking.recent_feeds(t, big).orderBy("position").collect()
     assert [r.position for r in feeds] == list(range(1, 7))
     assert [r.feed_id for r in feeds] == [900, 200, 200, 102, 101, 100]
+
+
+def test_links_of_a_missing_feed_give_its_stars_no_icon(spark):
+    t = edge_tables(spark)
+    links = t.feed_icons.union(spark.createDataFrame([(777, 1), (777, 2)], t.feed_icons.schema))
+    t = ReaderTables(t.users, t.categories, t.feeds, t.entries, links, t.icons)
+    for report in (catalog.starred_entries, ranking.recent_stars, ranking.user_recent_stars):
+        (row,) = report(t).where("entry_title = 't8'").collect()
+        assert (row.feed_icon, row.feed_icon_mime) == (DEFAULT_ICON, None)
+
+
+def test_category_ids_follow_the_last_feed_of_each_title(spark):
+    got = {(r.user_id, r.title): r.id for r in profiles.category_ids(edge_tables(spark)).collect()}
+    assert got == {(1, "News"): 11, (1, None): None, (2, "Tech"): 20, (None, None): None}

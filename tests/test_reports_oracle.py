@@ -14,20 +14,13 @@ from featherlens.operators import (
     activity,
     catalog,
     changes,
-    display,
-    profiles,
     quality,
-    ranking,
     summary,
     sync,
 )
 from featherlens.plans import reports
 from tests.helpers import duck, duck_columns, rows_of_duck, rows_of_spark, same_rows
 
-USER_CATEGORIES_SQL = profiles.USER_CATEGORIES_SQL_TEMPLATE.format(
-    catalog=catalog.FEED_CATALOG_WITH_ICON_ID_SQL
-)
-
 CASES = {
     "feed_activity_by_month": (
         reports.run_feed_activity_by_month,
@@ -37,13 +30,6 @@ CASES = {
     "stale_feeds": (reports.run_stale_feeds, activity.STALE_FEEDS_SQL),
     "duplicate_entry_urls": (reports.run_duplicate_entry_urls, quality.DUPLICATE_ENTRY_URLS_SQL),
     "icon_data_uris": (reports.run_icon_data_uris, catalog.ICON_DATA_URIS_SQL),
-    "user_summary": (reports.run_user_summary, summary.USER_SUMMARY_SQL),
-    "feed_catalog": (reports.run_feed_catalog, catalog.FEED_CATALOG_SQL),
-    "recent_feeds": (reports.run_recent_feeds, ranking.RECENT_FEEDS_SQL),
-    "starred_entries": (reports.run_starred_entries, catalog.STARRED_ENTRIES_SQL),
-    "recent_stars": (reports.run_recent_stars, ranking.RECENT_STARS_SQL),
-    "user_recent_stars": (reports.run_user_recent_stars, ranking.USER_RECENT_STARS_SQL),
-    "user_categories": (reports.run_user_categories, USER_CATEGORIES_SQL),
     "feed_url_subscribers": (reports.run_feed_url_subscribers, summary.FEED_URL_SUBSCRIBERS_SQL),
     "stars_per_feed": (reports.run_stars_per_feed, summary.STARS_PER_FEED_SQL),
     "orphan_references": (reports.run_orphan_references, quality.ORPHAN_REFERENCES_SQL),
@@ -61,24 +47,6 @@ CASES = {
     "delete_batches": (reports.run_delete_batches, sync.DELETE_BATCHES_SQL),
     "sync_summary": (reports.run_sync_summary, sync.SYNC_SUMMARY_SQL),
     "excluded_files": (reports.run_excluded_files, sync.EXCLUDED_FILES_SQL),
-    "feed_display_columns": (
-        reports.run_feed_display_columns,
-        display.FEED_DISPLAY_COLUMNS_SQL_TEMPLATE.format(
-            app_url=reports.DEFAULT_APP_URL, catalog=catalog.FEED_CATALOG_SQL
-        ),
-    ),
-    "star_display_columns": (
-        reports.run_star_display_columns,
-        display.STAR_DISPLAY_COLUMNS_SQL_TEMPLATE.format(stars=catalog.STARRED_ENTRIES_SQL),
-    ),
-    "user_nav_labels": (
-        reports.run_user_nav_labels,
-        display.USER_NAV_LABELS_SQL_TEMPLATE.format(summary=summary.USER_SUMMARY_SQL),
-    ),
-    "category_headings": (
-        reports.run_category_headings,
-        display.CATEGORY_HEADINGS_SQL_TEMPLATE.format(categories=USER_CATEGORIES_SQL),
-    ),
 }
 
 

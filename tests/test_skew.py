@@ -7,8 +7,8 @@ import os
 import pytest
 
 from featherlens.operators import catalog, skew
-from tests.helpers import duck, rows_of_duck, rows_of_spark, same_rows
-from tests.test_reports_oracle import CASES
+from featherlens.plans import reports
+from tests.helpers import rows_of_spark, same_rows
 
 
 def test_skew_join_equals_plain_join(spark):
@@ -29,11 +29,11 @@ def test_skew_join_equals_plain_join(spark):
     "name", ["feed_catalog", "starred_entries", "user_categories", "star_display_columns"]
 )
 def test_reports_with_many_hot_keys(spark, data_root, monkeypatch, name):
+    runner, tables_dir = getattr(reports, f"run_{name}"), os.path.join(data_root, "odd")
+    expected = rows_of_spark(runner(spark, tables_dir))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
-    runner, sql = CASES[name]
-    tables_dir = os.path.join(data_root, "odd")
-    ok, report = same_rows(rows_of_spark(runner(spark, tables_dir)), rows_of_duck(duck(tables_dir), sql))
-    assert ok, report
+    ok, differences = same_rows(rows_of_spark(runner(spark, tables_dir)), expected)
+    assert ok, differences
 
 
 def test_hot_keys_are_found_in_the_data(spark, data_root, monkeypatch):

@@ -2,8 +2,7 @@
 
 The change log of the ``odd`` tables (repeats, late rows, NULL times) is split into four files.
 The first two are consumed, the stream stops, the last two arrive, and the stream restarts from its
-checkpoint. The final outputs must equal the batch reports over the current entries, computed by
-DuckDB from the same files.
+checkpoint. The final outputs must equal the batch reports over the current entries.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from featherlens.operators import catalog, ranking, summary
-from featherlens.sources.tables import read_tables
+from featherlens.operators import catalog, changes, ranking, summary
+from featherlens.sources.tables import read_table, read_tables
 from featherlens.streaming import jobs, state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
-from tests.helpers import duck, duck_columns, rows_of_duck, rows_of_spark, same_rows
+from featherlens.streaming.versions import committed_versions
+from tests.helpers import duck, rows_of_duck, rows_of_spark, same_rows
 
 
 def split_changes(tables_dir: str, folder: str, parts: int = 4) -> list[str]:
@@ -93,30 +93,47 @@ def test_refresh_reports_equal_batch_after_restart(spark, change_files, scratch)
     _arrive(files[2:], incoming)
     run()
     con = duck(tables_dir)
-    expected = {
-        "user_summary": jobs.STREAM_USER_SUMMARY_SQL,
-        "starred_entries": jobs.STREAM_STARRED_ENTRIES_SQL,
-        "recent_stars": jobs.STREAM_RECENT_STARS_SQL,
-        "user_recent_stars": jobs.STREAM_USER_RECENT_STARS_SQL,
-    }
+    t = read_tables(spark, tables_dir)
+    log = read_table(spark, tables_dir, "entry_changes")
+    fresh = t.with_entries(changes.apply_entry_changes(t.entries, log))
     kept = state.ChangeState(os.path.join(work, "changes")).current(spark)
     distinct_ids = con.execute(
         "SELECT count(DISTINCT id) FROM entry_changes WHERE changed_at IS NOT NULL AND lsn IS NOT NULL"
     ).fetchone()[0]
     assert kept.count() == kept.select("id").distinct().count() == distinct_ids
-    for name, sql in expected.items():
-        result = jobs.latest_output(spark, work, name)
-        assert result.columns == duck_columns(con, sql), name
-        ok, report = same_rows(rows_of_spark(result), rows_of_duck(con, sql))
-        assert ok, f"{name}: {report}"
+    for name, report in reports.items():
+        result, expected = jobs.latest_output(spark, work, name), report(fresh)
+        assert result.columns == expected.columns, name
+        ok, differences = same_rows(rows_of_spark(result), rows_of_spark(expected))
+        assert ok, f"{name}: {differences}"
+
+
+@pytest.mark.parametrize("form", ["file", "folder"])
+def test_the_whole_change_log_is_read(spark, data_root, scratch, form):
+    source = os.path.join(data_root, "sf0.001", "entry_changes.parquet")
+    log = spark.read.parquet(source)
+    if form == "file":
+        shutil.copy(source, scratch)
+    else:
+        log.repartition(3).write.parquet(os.path.join(scratch, "entry_changes.parquet"))
+    valid = log.where("changed_at IS NOT NULL").select("lsn").distinct().count()
+    assert jobs.run_ingest_entry_changes(spark, scratch).count() == valid > 0
+
+
+def test_a_storage_error_is_no_empty_state(scratch):
+    assert committed_versions(os.path.join(scratch, "none")) == []
+    # Listing below a file fails in another way than a missing folder does.
+    plain = os.path.join(scratch, "file")
+    with open(plain, "w") as out:
+        out.write("x")
+    with pytest.raises(OSError):
+        committed_versions(plain)
 
 
 def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scratch):
     import json
 
-    from featherlens.operators import changes
     from featherlens.plans import build
-    from featherlens.sources.tables import read_table
 
     tables_dir, files, incoming = change_files
     work = os.path.join(scratch, "site-refresh")

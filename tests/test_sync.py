@@ -103,7 +103,7 @@ class RecordingStore:
         with open(os.path.join(self.folder, uuid.uuid4().hex + ".json"), "w") as f:
             json.dump(record, f)
 
-    def put_object(self, key, body, content_type, cache_control, acl):
+    def put_object(self, key, body, content_type, cache_control, acl=None):
         self._log({"op": "put", "key": key, "md5": hashlib.md5(body).hexdigest(),
                    "type": content_type, "cache": cache_control, "acl": acl})
 
