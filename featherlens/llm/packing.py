@@ -23,7 +23,8 @@ from featherlens.workdir import materialize
 LENGTH = 2048
 END_ID = 0
 SHARD_PIECES = 1 << 14
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
+TEXTS_AT_ONCE = 32
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -58,16 +59,17 @@ def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[by
     The tokenizer never joins characters across white space, so a text's ids are those of its words in a
     row. ``known`` keeps the ids of words seen before.
     """
-    for text in texts:
-        words = (text.as_py() or "").replace("\n", " ").split(" ")
-        fresh = [w for w in set(words) if w not in known]
-        if fresh:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                fresh = list(set(words))
-            for word, found in zip(fresh, encode(fresh)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        some = texts.slice(first, TEXTS_AT_ONCE).to_pylist()
+        words = [(text or "").replace("\n", " ").split(" ") for text in some]
+        wanted = set().union(*words)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        fresh = [word for word in wanted if word not in known]
+        for word, found in zip(fresh, encode(fresh)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for own in words:
+            yield b"".join(map(known.__getitem__, own))
 
 
 def _tokenized(tokenizer_file: str):
