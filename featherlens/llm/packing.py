@@ -9,6 +9,7 @@ A shard leaves a few sequences open at its end, out of thousands.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ SHARD_PIECES = 1 << 14
 KNOWN_WORDS = 500_000
 TEXTS_AT_ONCE = 32
 
+_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n]|\Z)")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -53,6 +55,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+def _split(text: str) -> list[str]:
+    """Parts of the text that the tokenizer treats one by one, written alike where it makes no difference.
+
+    It ignores case and separates a single comma or full stop from the word before it. Texts that may
+    hold its special tokens, which are read as written, are only cut at spaces and line feeds.
+    """
+    if "<|" not in text:
+        text = _STOP.sub(rb" \1", text.encode().lower()).decode()
+    return text.replace("\n", " ").split(" ")
+
+
 def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[bytes]:
     """The little-endian 32-bit token ids of each text.
 
@@ -61,11 +74,11 @@ def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[by
     """
     for first in range(0, len(texts), TEXTS_AT_ONCE):
         some = texts.slice(first, TEXTS_AT_ONCE).to_pylist()
-        words = [(text or "").replace("\n", " ").split(" ") for text in some]
+        words = [_split(text or "") for text in some]
         wanted = set().union(*words)
         if len(known) > KNOWN_WORDS:
             known.clear()
-        fresh = [word for word in wanted if word not in known]
+        fresh = list(wanted.difference(known))
         for word, found in zip(fresh, encode(fresh)):
             known[word] = np.array(found.ids, "<u4").tobytes()
         for own in words:
