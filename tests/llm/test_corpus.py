@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from collections import defaultdict
@@ -129,7 +128,7 @@ def test_next_document_and_fingerprints(spark):
     assert with_next(documents(spark, [])).count() == 0
     again = with_fingerprint(documents(spark, {1: texts[400].upper()}), "text", "sketch").first()
     assert again.sketch == rows[400].sketch == sorted(set(again.sketch))
-    assert hashlib.sha256(b"").hexdigest() and rows[1_000_000].sketch == []
+    assert rows[1_000_000].sketch == []
 
 
 def test_licenses_tolerate_few_changed_words(spark):

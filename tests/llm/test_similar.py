@@ -52,14 +52,10 @@ def test_components_equal_brute_force(spark):
 
 
 def test_odd_documents(spark):
-    rows = sorted(
-        (tuple(r) for r in similar_documents(documents(spark, odd_rows())).collect()), key=repr
-    )
-    assert rows == sorted(
-        [(None, 0, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 29996, 4), (5, 1, 5), (6, 1, 6)]
-        + [(7, 56, 7), (7, 56, 7), (None, 56, 9), (9, 56, 9)],
-        key=repr,
-    ) or rows[4][1] > 29_000
+    got = [tuple(r) for r in similar_documents(documents(spark, odd_rows())).collect()]
+    same = {None: None} | {i: i for i in range(1, 10)}
+    want = [(i, len(shingles(t)), 9 if i is None and t else same[i]) for i, t in odd_rows()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
     assert similar_documents(documents(spark, [])).count() == 0
 
 
