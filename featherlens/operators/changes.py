@@ -37,36 +37,24 @@ def latest_change_per_entry(changes: DataFrame) -> DataFrame:
     )
 
 
-def _merged(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per id: the table row, the newest change, and whether the change wins.
-
-    A change wins when there is no table row, when the table row has no ``changed_at``, or when
-    the change is at least as new as the table row.
-    """
-    latest = latest_change_per_entry(changes)
-    table = entries.select(*[F.col(c) for c in ENTRY_COLUMNS])
-    joined = table.alias("t").join(latest.alias("c"), F.col("t.id") == F.col("c.id"), "full")
-    change_wins = F.col("c.id").isNotNull() & (
-        F.col("t.id").isNull()
-        | F.col("t.changed_at").isNull()
-        | (F.col("c.changed_at") >= F.col("t.changed_at"))
-    )
-    return joined.withColumn("change_wins", change_wins)
-
-
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries table with every entry at its current version; ``lsn`` is dropped.
 
     Entries without changes come out unchanged, a change older than the table row changes
     nothing, and ids that only occur in the change log (with a non-NULL ``changed_at``) appear.
+    Every join has the changed ids on one side, so few changes are broadcast and entries stay in place.
     """
-    merged = _merged(entries, changes)
-    return merged.select(
-        *[
-            F.when(F.col("change_wins"), F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-            for c in ENTRY_COLUMNS
-        ]
+    latest = latest_change_per_entry(changes)
+    table = entries.select(*ENTRY_COLUMNS)
+    joined = table.alias("t").join(latest.alias("c"), F.col("t.id") == F.col("c.id"), "left")
+    change_wins = F.col("c.id").isNotNull() & (
+        F.col("t.changed_at").isNull() | (F.col("c.changed_at") >= F.col("t.changed_at"))
+    )
+    merged = joined.select(
+        *[F.when(change_wins, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in ENTRY_COLUMNS]
     )
+    known = table.select("id").join(latest.select("id"), "id", "left_semi")
+    return merged.unionByName(latest.join(known, "id", "left_anti").select(*ENTRY_COLUMNS))
 
 
 def stale_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featherlens.sources.tables import ReaderTables
@@ -108,32 +108,27 @@ def duplicate_entry_urls(entries: DataFrame) -> DataFrame:
     )
 
 
-def _null_id_spread(df: DataFrame) -> Column:
-    return F.when(F.col("id").isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
-
-
-def rejection_partitioning(table_name: str, df: DataFrame) -> list[Column]:
-    """The partitioning :func:`rejection_reason` needs (empty when it needs none)."""
-    return [F.col("id"), _null_id_spread(df)] if table_name in KEYED_TABLES else []
-
-
-def rejection_reason(table_name: str, df: DataFrame) -> Column:
-    """Why an imported row is rejected, or NULL when it is kept.
+def with_rejection_reason(table_name: str, df: DataFrame) -> DataFrame:
+    """The rows plus ``_reason``: why an imported row is rejected, or NULL when it is kept.
 
     In keyed tables a row is rejected when its ``id`` is NULL or occurs in more than one row
-    (every such row); in the bridge table when either reference is NULL. The duplicate count is a
-    window over ``id``; rows with a NULL id are spread by a hash of the row so that they never
-    gather in one task.
+    (every such row); in the bridge table when either reference is NULL. Repeated ids are counted
+    from the id column alone and joined back, so whole rows need no shuffle while such ids are few.
     """
     if table_name in KEYED_TABLES:
-        copies = F.count(F.lit(1)).over(Window.partitionBy(*rejection_partitioning(table_name, df)))
-        return F.when(F.col("id").isNull(), F.lit("null_key")).when(
-            copies > 1, F.lit("duplicate_key")
+        repeated = (
+            df.filter(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .filter(F.col("_copies") > 1)
         )
-    if table_name == "feed_icons":
-        return F.when(
-            F.col("feed_id").isNull() | F.col("icon_id").isNull(), F.lit("null_reference")
+        reason = F.when(F.col("id").isNull(), F.lit("null_key")).when(
+            F.col("_copies").isNotNull(), F.lit("duplicate_key")
         )
+        return df.join(repeated, "id", "left").select(*df.columns, reason.alias("_reason"))
+    if table_name == "feed_icons":
+        missing = F.col("feed_id").isNull() | F.col("icon_id").isNull()
+        return df.withColumn("_reason", F.when(missing, F.lit("null_reference")))
     raise ValueError(f"unknown reader table {table_name!r}")
 
 

@@ -14,7 +14,6 @@ Sections: ``users`` (the reader summary, ordered by name), ``new_feeds`` (newest
 from __future__ import annotations
 
 import os
-import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -157,8 +156,3 @@ def build_site_snapshot(
         for df in kept:
             df.unpersist()
     return read_snapshot(spark, out_dir)
-
-
-def new_output_dir(base: str, name: str) -> str:
-    """A fresh, not yet existing folder below ``base`` for one run's output."""
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")

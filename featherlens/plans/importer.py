@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens import schemas
-from featherlens.operators.quality import rejection_partitioning, rejection_reason
+from featherlens.operators.quality import with_rejection_reason
 
 QUARANTINE = "_quarantine"
 
@@ -31,19 +31,15 @@ def import_reader_tables(
     ``tables`` maps table name to the source DataFrame, read with its declared schema (see
     :mod:`featherlens.sources.tables`). Writes ``out_dir/<table>/`` and
     ``out_dir/_quarantine/table_name=<table>/``. Returns one row per table:
-    ``table_name, rows_read, rows_rejected, rows_written``, counted from what was written.
+    ``table_name, rows_read, rows_rejected, rows_written``. Rows read are counted in the source, the
+    others in what was written, so a lost row would show.
     """
+    rows_read = {}
     for name in schemas.READER_TABLES:
-        df = tables[name]
-        keys = rejection_partitioning(name, df)
-        if keys:
-            # As many partitions as the table's own scan, so that the kept rows and the written
-            # files follow the table's size rather than a session default.
-            df = df.repartition(max(1, df.rdd.getNumPartitions()), *keys)
-        flagged = df.select("*", rejection_reason(name, df).alias("_reason")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows_read[name] = df.count()
+            flagged = with_rejection_reason(name, df)
             flagged.filter(F.col("_reason").isNull()).drop("_reason").write.mode(
                 "errorifexists"
             ).parquet(os.path.join(out_dir, name))
@@ -56,19 +52,21 @@ def import_reader_tables(
                 os.path.join(out_dir, QUARANTINE)
             )
         finally:
-            flagged.unpersist()
-    return import_counts(spark, out_dir)
+            df.unpersist()
+    return import_counts(spark, out_dir, rows_read)
 
 
-def import_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-table counts of a finished import, read from its written tables."""
+def import_counts(spark: SparkSession, out_dir: str, rows_read: dict[str, int]) -> DataFrame:
+    """Per-table counts of a finished import: ``rows_read`` beside the rows in its written tables."""
     quarantine_path = os.path.join(out_dir, QUARANTINE)
     parts = []
     for name, schema in schemas.READER_TABLES.items():
         written = spark.read.schema(schema).parquet(os.path.join(out_dir, name))
         parts.append(
             written.agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table_name"), F.col("n").alias("rows_written")
+                F.lit(name).alias("table_name"),
+                F.lit(rows_read[name]).cast("bigint").alias("rows_read"),
+                F.col("n").alias("rows_written"),
             )
         )
     written = reduce(DataFrame.unionByName, parts)
@@ -82,7 +80,7 @@ def import_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         rejected = spark.createDataFrame([], "table_name string, rows_rejected bigint")
     return written.join(rejected, "table_name", "left").select(
         "table_name",
-        (F.col("rows_written") + F.coalesce("rows_rejected", F.lit(0))).alias("rows_read"),
+        "rows_read",
         F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
         "rows_written",
     )

@@ -131,6 +131,8 @@ def publish_site(
     shared_dir(files.sparkSession)
     manifest = S.file_manifest(files, prefix, html_cache_control, asset_cache_control)
     S.require_files(manifest)
+    # Kept, since an inventory listed from the store itself changes while the plan is applied.
+    inventory = materialize(inventory.select("key", "etag"))
     listing = S.object_listing(inventory, prefix)
     plan = materialize(S.sync_plan(manifest, listing, delete_orphans))
     if store is not None:

@@ -16,11 +16,13 @@ version simply drops out of every star count and list. A replayed batch rewrites
 so a stop and restart at any point gives the same final output. There is no watermark, since any
 old entry can change at any time.
 
-A report's current value is the output of the latest batch (:func:`latest_output`).
+A report's current value is the output of the latest batch (:func:`latest_output`). A run keeps its
+newest two versions of state and outputs and removes its older ones.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
@@ -30,10 +32,11 @@ from pyspark.sql import functions as F
 from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.operators import catalog, changes, ranking, summary
 from featherlens.plans import build, publish
-from featherlens.sources.tables import ReaderTables, read_table, read_tables
+from featherlens.sources.tables import ReaderTables, read_tables
 from featherlens.streaming import state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
-from featherlens.workdir import new_run_dir
+from featherlens.streaming.versions import RunVersions
+from featherlens.workdir import materialize, new_run_dir, temporary_stages
 
 DEFAULT_REFRESH_SECONDS = 3600
 # The change log in an export folder. As a pattern it matches a single file and a folder of part files;
@@ -72,15 +75,18 @@ def start_refresh(
     up too. ``after_batch`` runs once the reports of a batch are written (e.g. to publish).
     """
     change_state = state.ChangeState(os.path.join(work_dir, "changes"))
+    versions = RunVersions()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        current = current_tables(load_tables(), change_state.update(batch, batch_id))
-        for name, report in reports.items():
-            report(current).write.mode("overwrite").parquet(
-                state.version_path(_output_path(work_dir, name), batch_id)
-            )
-        if after_batch is not None:
-            after_batch(current, batch_id)
+        with temporary_stages():
+            current = current_tables(load_tables(), change_state.update(batch, batch_id))
+            for name, report in reports.items():
+                report(current).write.mode("overwrite").parquet(
+                    state.version_path(_output_path(work_dir, name), batch_id)
+                )
+            if after_batch is not None:
+                after_batch(current, batch_id)
+        versions.finish(batch_id, [change_state.state_path, *(_output_path(work_dir, n) for n in reports)])
 
     writer = source.writeStream.foreachBatch(run_batch).option(
         "checkpointLocation", os.path.join(work_dir, "checkpoint")
@@ -138,14 +144,25 @@ def run_ingest_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The site refresh: rebuild the four data sections and publish the site after every trigger.
 
 
+#: Content of ``data.json``: the file of each list, and the folder with one file per reader.
+DATA_INDEX = {
+    "new_feeds": "data/new_feeds.json",
+    "new_stars": "data/new_stars.json",
+    "users": "data/users/",
+    "user_data": "data/profiles/",
+}
+
+
 def site_objects(snapshot: DataFrame) -> DataFrame:
     """The generated data files of a snapshot as ``(path, content)`` site files.
 
     ``data/new_feeds.json`` and ``data/new_stars.json`` hold their (at most ``n``) records as a JSON
     array in position order; each reader's summary and profile are objects of their own
     (``data/users/<user_id>.json``, ``data/profiles/<user_key>.json``), so a reader whose data did
-    not change keeps an unchanged object and is skipped by the sync.
+    not change keeps an unchanged object and is skipped by the sync. ``data.json`` says where each
+    section is.
     """
+    spark = snapshot.sparkSession
     lists = (
         snapshot.filter(F.col("section").isin("new_feeds", "new_stars"))
         .groupBy("section")
@@ -162,8 +179,17 @@ def site_objects(snapshot: DataFrame) -> DataFrame:
                 F.lit("]"),
             ).alias("text")
         )
-        .select(F.concat(F.lit("data/"), F.col("section"), F.lit(".json")).alias("path"), "text")
     )
+    # A list without records is an empty array, not a missing file.
+    lists = (
+        spark.createDataFrame([("new_feeds",), ("new_stars",)], "section string")
+        .join(lists, "section", "left")
+        .select(
+            F.format_string("data/%s.json", "section").alias("path"),
+            F.coalesce("text", F.lit("[]")).alias("text"),
+        )
+    )
+    index = spark.createDataFrame([("data.json", json.dumps(DATA_INDEX))], "path string, text string")
     users = snapshot.filter(F.col("section") == "users").select(
         F.concat(
             F.lit("data/users/"), F.get_json_object("record", "$.user_id"), F.lit(".json")
@@ -174,7 +200,7 @@ def site_objects(snapshot: DataFrame) -> DataFrame:
         F.concat(F.lit("data/profiles/"), F.col("user_key"), F.lit(".json")).alias("path"),
         F.col("record").alias("text"),
     )
-    generated = lists.unionByName(users).unionByName(profiles)
+    generated = index.unionByName(lists).unionByName(users).unionByName(profiles)
     return generated.select("path", F.encode("text", "UTF-8").alias("content"))
 
 
@@ -206,13 +232,21 @@ def start_site_refresh(
     change_state = state.ChangeState(os.path.join(work_dir, "changes"))
     site_path = _output_path(work_dir, "site")
     bucket_path = _output_path(work_dir, "bucket")
+    versions = RunVersions()
 
     def previous_bucket(batch_id: int) -> DataFrame:
         earlier = state.latest_version(spark, bucket_path, before=batch_id)
         return initial_bucket if earlier is None else earlier
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages():
+            refresh(batch, batch_id)
+        versions.finish(batch_id, [change_state.state_path, site_path, bucket_path])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         current = current_tables(load_tables(), change_state.update(batch, batch_id))
+        # Every section looks at stars only; merged once, they are the same for all sections.
+        current = current.with_entries(materialize(current.entries.filter("starred")))
         out = state.version_path(site_path, batch_id)
         snapshot = build.snapshot_sections(current, default_icon, n_feeds, n_stars, n_user_stars)
         snapshot.write.mode("overwrite").parquet(out)
@@ -238,20 +272,6 @@ def start_site_refresh(
     return writer.start()
 
 
-def run_refresh_site_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "site-refresh")
-    query = start_site_refresh(
-        change_stream(spark, os.path.join(tables_dir, CHANGE_LOG)),
-        lambda: read_tables(spark, tables_dir),
-        lambda: read_table(spark, tables_dir, "site_files"),
-        read_table(spark, tables_dir, "bucket_objects"),
-        work,
-        available_now=True,
-    )
-    query.awaitTermination()
-    return latest_output(spark, work, "site")
-
-
 # Reference SQL (DuckDB dialect) over the change log, used by the tests.
 INGEST_ENTRY_CHANGES_SQL = """
 SELECT DISTINCT * FROM entry_changes

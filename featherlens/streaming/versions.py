@@ -12,6 +12,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featherlens.workdir import filesystem_of, remove_folder
+
 _PREFIX = "batch_id="
 
 
@@ -19,8 +21,7 @@ def committed_versions(path: str) -> list[int]:
     """Batch ids of the committed version folders below ``path``, ascending."""
     from pyarrow import fs
 
-    uri = path if "://" in path else "file://" + os.path.abspath(path)
-    filesystem, base = fs.FileSystem.from_uri(uri)
+    filesystem, base = filesystem_of(path)
     try:
         entries = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
     except FileNotFoundError:
@@ -48,3 +49,19 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(version_path(path, versions[-1]))
 
 
+class RunVersions:
+    """The version folders that one run of a stream wrote, of which it keeps the newest two.
+
+    A batch that is replayed starts from the version before it, so older ones are never read again.
+    Folders of earlier runs stay.
+    """
+
+    def __init__(self) -> None:
+        self._written: dict[int, list[str]] = {}
+
+    def finish(self, batch_id: int, paths: list[str]) -> None:
+        """Note that ``batch_id`` is written below each of ``paths``, and remove what is outdated."""
+        self._written[batch_id] = [version_path(path, batch_id) for path in paths]
+        for old in [b for b in self._written if b < batch_id - 1]:
+            for folder in self._written.pop(old):
+                remove_folder(folder)

@@ -10,10 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a temporary one is set only for a local session."""
     sc = spark.sparkContext
@@ -45,5 +51,42 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "stage")
+    if (stages := _stages.get()) is not None:
+        stages.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block when it ends.
+
+    For jobs that run for ever: whatever reads those tables must be finished within the block.
+    """
+    made: list[str] = []
+    token = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for path in made:
+            remove_folder(path)
+
+
+def filesystem_of(path: str):
+    """The ``pyarrow`` filesystem that holds ``path``, and the path within it."""
+    from pyarrow import fs
+
+    if path.startswith("file:/"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
+def remove_folder(path: str) -> None:
+    """Remove a folder that this run wrote; one that a failed write never made is no error."""
+    filesystem, base = filesystem_of(path)
+    filesystem.delete_dir_contents(base, missing_dir_ok=True)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(base)

@@ -7,6 +7,8 @@ checkpoint. The final outputs must equal the batch reports over the current entr
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import shutil
 
@@ -17,7 +19,8 @@ from featherlens.operators import catalog, changes, ranking, summary
 from featherlens.sources.tables import read_table, read_tables
 from featherlens.streaming import jobs, state
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
-from featherlens.streaming.versions import committed_versions
+from featherlens.streaming.versions import RunVersions, committed_versions, version_path
+from featherlens.workdir import shared_dir
 from tests.helpers import duck, rows_of_duck, rows_of_spark, same_rows
 
 
@@ -130,13 +133,27 @@ def test_a_storage_error_is_no_empty_state(scratch):
         committed_versions(plain)
 
 
-def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scratch):
-    import json
+def _stage_folders(spark) -> set[str]:
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "featherlens")
+    return {n for n in os.listdir(folder) if n.startswith("stage-")} if os.path.isdir(folder) else set()
+
+
+def test_a_run_keeps_its_newest_two_versions(spark, scratch):
+    earlier, own = os.path.join(scratch, "out"), RunVersions()
+    spark.range(1).write.parquet(version_path(earlier, 0))
+    for batch_id in range(1, 6):
+        spark.range(batch_id).write.parquet(version_path(earlier, batch_id))
+        own.finish(batch_id, [earlier])
+    assert committed_versions(earlier) == [0, 4, 5]
+    assert sorted(os.listdir(earlier)) == ["batch_id=0", "batch_id=4", "batch_id=5"]
 
+
+def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scratch):
     from featherlens.plans import build
 
     tables_dir, files, incoming = change_files
     work = os.path.join(scratch, "site-refresh")
+    stages_before = _stage_folders(spark)
 
     def run():
         jobs.start_site_refresh(
@@ -152,6 +169,7 @@ def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scra
     run()
     _arrive(files[2:], incoming)
     run()
+    assert _stage_folders(spark) == stages_before
 
     t = read_tables(spark, tables_dir)
     log = read_table(spark, tables_dir, "entry_changes")
@@ -166,5 +184,7 @@ def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scra
     assert parsed(jobs.latest_output(spark, work, "site")) == parsed(fresh)
     bucket = {r.key: r for r in jobs.latest_output(spark, work, "bucket").collect()}
     assert "site/data/new_stars.json" in bucket and "site/index.html" in bucket
+    index = json.dumps(jobs.DATA_INDEX).encode()
+    assert bucket["site/data.json"].etag == hashlib.md5(index).hexdigest()
     assert all('"' not in r.etag for r in bucket.values())
     assert not any(k.startswith("site/") and k.endswith("/") for k in bucket)

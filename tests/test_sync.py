@@ -7,13 +7,14 @@ import json
 import mimetypes
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from featherlens.functions import paths as P
 from featherlens.operators import sync
 from featherlens.plans import publish
-from featherlens.sources.site_files import scan_site_files
+from featherlens.sources.site_files import _read_contents, scan_site_files
 from featherlens.sources.tables import read_table
 
 
@@ -190,3 +191,13 @@ def test_scan_keeps_hidden_empty_and_underscore_files(spark, scratch):
             f.write(body)
     got = {r.path: (bytes(r.content), r.length) for r in scan_site_files(spark, root).collect()}
     assert got == {k: (v, len(v)) for k, v in files.items()}
+
+
+def test_scan_hands_on_files_in_bounded_batches(scratch):
+    for i in range(10):
+        with open(os.path.join(scratch, f"{i}.bin"), "wb") as f:
+            f.write(b"x" * 40)
+    paths = pd.DataFrame({"path": [f"{i}.bin" for i in range(10)]})
+    batches = list(_read_contents(scratch, batch_bytes=100)(iter([paths[:7], paths[7:]])))
+    assert [len(b) for b in batches] == [2] * 5
+    assert sorted(p for b in batches for p in b["path"]) == list(paths["path"])
