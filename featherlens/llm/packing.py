@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -66,6 +67,25 @@ def _split(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def _word_ids(words: set[str], encode) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.
+
+    Encoding one line with a bar between words is quicker than encoding them one by one. A bar alone is
+    one token, which no word without a bar yields; words that hold one are encoded by themselves.
+    """
+    barred = [word for word in words if "|" in word]
+    plain = list(words.difference(barred))
+    line, bar, *others = encode([" | ".join(plain), "|", *barred])
+    ids = np.array(line.ids, "<u4")
+    ends = 4 * np.append(np.flatnonzero(ids == bar.ids[0]), len(ids))
+    raw, at = ids.tobytes(), 0
+    for word, end in zip(plain, ends.tolist()):
+        yield word, raw[at:end]
+        at = end + 4
+    for word, found in zip(barred, others):
+        yield word, np.array(found.ids, "<u4").tobytes()
+
+
 def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[bytes]:
     """The little-endian 32-bit token ids of each text.
 
@@ -78,24 +98,24 @@ def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[by
         wanted = set().union(*words)
         if len(known) > KNOWN_WORDS:
             known.clear()
-        fresh = list(wanted.difference(known))
-        for word, found in zip(fresh, encode(fresh)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update(_word_ids(wanted.difference(known), encode))
         for own in words:
             yield b"".join(map(known.__getitem__, own))
 
 
-def _tokenized(tokenizer_file: str):
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str):
+    """The tokenizer and the ids of words it has seen, kept for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {}
+    known: dict[str, bytes] = {}
+    return partial(Tokenizer.from_file(tokenizer_file).encode_batch_fast, add_special_tokens=False), known
 
-        def encode(words):
-            return tokenizer.encode_batch_fast(words, add_special_tokens=False)
 
+def _tokenized(tokenizer_file: str):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, known = _encoder(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -7,11 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featherlens.llm.fingerprints import with_fingerprint, with_next
 from featherlens.llm.licenses import find_licenses
-from featherlens.llm.packing import pack_documents, sum_of_squares
+from featherlens.llm.packing import _encoder, pack_documents, sum_of_squares, token_bytes
 from featherlens.llm.repeated_passages import remove_repeated_passages
 from featherlens.llm.source_mix import mix_documents, mix_plan
 from tests.llm.rows import documents, odd_rows, prose
@@ -149,3 +150,11 @@ def test_licenses_tolerate_few_changed_words(spark):
     ]
     assert all(text[r.start : r.start + r.n_chars] == r.statement for r in rows)
     assert find_licenses(documents(spark, odd_rows())).count() == 0
+
+
+def test_words_with_bars_get_the_tokens_of_the_whole_text(tokenizer_file):
+    # Made-up texts for the test.
+    texts = ["a | b || c <|endoftext|> x", "|", "", None, "|a|b| ||| <| |>", "don't stop. |", "x."]
+    encode, _ = _encoder(tokenizer_file)
+    whole = [np.array(e.ids, "<u4").tobytes() for e in encode([t or "" for t in texts])]
+    assert list(token_bytes(pa.array(texts), encode, {})) == whole
