@@ -13,7 +13,7 @@ and only one row per changed id meets the entries table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featherlens.schemas import ENTRY_COLUMNS
@@ -37,24 +37,64 @@ def latest_change_per_entry(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entries table with every entry at its current version; ``lsn`` is dropped.
+def merge_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entries table with every entry at its current version, and the ``lsn`` of that version.
 
+    ``lsn`` is NULL for rows that come from the original table. A table merged earlier can be given as
+    ``entries``: its ``lsn`` then counts in ties, so changes may be applied again, or in any order or split.
     Entries without changes come out unchanged, a change older than the table row changes
     nothing, and ids that only occur in the change log (with a non-NULL ``changed_at``) appear.
     Every join has the changed ids on one side, so few changes are broadcast and entries stay in place.
     """
     latest = latest_change_per_entry(changes)
-    table = entries.select(*ENTRY_COLUMNS)
+    lsn = F.col("lsn") if "lsn" in entries.columns else F.lit(None).cast("bigint").alias("lsn")
+    table = entries.select(*ENTRY_COLUMNS, lsn)
     joined = table.alias("t").join(latest.alias("c"), F.col("t.id") == F.col("c.id"), "left")
-    change_wins = F.col("c.id").isNotNull() & (
-        F.col("t.changed_at").isNull() | (F.col("c.changed_at") >= F.col("t.changed_at"))
-    )
+    later = F.col("c.changed_at") > F.col("t.changed_at")
+    tie = F.col("c.changed_at") == F.col("t.changed_at")
+    not_before = F.col("t.lsn").isNull() | (F.col("c.lsn") >= F.col("t.lsn"))
+    change_wins = F.col("c.id").isNotNull() & (F.col("t.changed_at").isNull() | later | (tie & not_before))
     merged = joined.select(
-        *[F.when(change_wins, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in ENTRY_COLUMNS]
+        *[F.when(change_wins, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in CHANGE_COLUMNS]
     )
     known = table.select("id").join(latest.select("id"), "id", "left_semi")
-    return merged.unionByName(latest.join(known, "id", "left_anti").select(*ENTRY_COLUMNS))
+    return merged.unionByName(latest.join(known, "id", "left_anti"))
+
+
+def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`merge_entry_changes` with the columns of the entries table only."""
+    return merge_entry_changes(entries, changes).select(*ENTRY_COLUMNS)
+
+
+def entry_history(entries: DataFrame, changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Every version of every entry, numbered from 1, with the time it was valid.
+
+    Versions follow ``changed_at`` (NULL first), then the table row before changes, then ``lsn``; copies of
+    a change count once and changes without ``changed_at`` are no versions. A version is valid until the
+    next one, the last until the entry's deletion. ``is_current`` marks last versions of entries not deleted.
+    All versions are shuffled and sorted once, by entry.
+    """
+    table = entries.select(*ENTRY_COLUMNS, F.lit(None).cast("bigint").alias("lsn"))
+    versions = table.unionByName(changes.filter(F.col("changed_at").isNotNull()).select(*CHANGE_COLUMNS))
+    line = Window.partitionBy("id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("lsn").asc_nulls_first())
+    gone = deletions.groupBy("id").agg(F.max("deleted_at").alias("deleted_at"), F.lit(True).alias("deleted"))
+    return (
+        # Copies of a change are neighbours and share a rank.
+        versions.withColumn("copy", F.lag("lsn").over(line) == F.col("lsn"))
+        .withColumn("version", F.dense_rank().over(line).cast("bigint"))
+        .filter(~F.coalesce("copy", F.lit(False)))
+        .withColumn("next", F.lead("changed_at").over(line))
+        .join(gone, "id", "left")
+        .select(
+            "id",
+            "version",
+            *[c for c in ENTRY_COLUMNS if c not in ("id", "changed_at")],
+            "lsn",
+            F.col("changed_at").alias("valid_from"),
+            F.coalesce("next", "deleted_at").alias("valid_to"),
+            (F.col("next").isNull() & F.col("deleted").isNull()).alias("is_current"),
+        )
+    )
 
 
 def stale_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -117,3 +157,16 @@ FROM entry_changes c
 LEFT JOIN ({_WINNERS_SQL}) w ON c.id = w.id
 WHERE c.changed_at IS NULL OR w.lsn IS DISTINCT FROM c.lsn
 """
+
+ENTRY_HISTORY_SQL = f"""
+WITH gone AS (SELECT id, max(deleted_at) AS deleted_at FROM entry_deletions GROUP BY id),
+versions AS (
+  SELECT *, row_number() OVER w AS version, lead(changed_at) OVER w AS next, count(*) OVER (PARTITION BY id) AS n
+  FROM ({_VERSIONS_SQL})
+  WINDOW w AS (PARTITION BY id ORDER BY changed_at NULLS FIRST, from_change, lsn)
+)
+SELECT v.id, version, feed_id, starred, author, title, url, published_at, lsn, changed_at AS valid_from,
+       CASE WHEN version < n THEN next ELSE g.deleted_at END AS valid_to,
+       version = n AND g.id IS NULL AS is_current
+FROM versions v LEFT JOIN gone g ON v.id = g.id
+"""

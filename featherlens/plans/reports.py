@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featherlens.operators import (
     activity,
+    audience,
     catalog,
     changes,
     display,
+    opml,
     profiles,
     quality,
     ranking,
@@ -97,13 +99,24 @@ def run_latest_change_per_entry(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_apply_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change log into entries and write the merged table; returns what was written."""
-    merged = changes.apply_entry_changes(
+    """Merge the change log into entries and write the merged table; returns what was written.
+
+    The written table also has each row's ``lsn``, so that more changes can be merged into it.
+    """
+    merged = changes.merge_entry_changes(
         read_table(spark, tables_dir, "entries"), read_table(spark, tables_dir, "entry_changes")
     )
     out = new_run_dir(spark, "entries")
     merged.write.parquet(out)
-    return spark.read.schema(merged.schema).parquet(out)
+    return spark.read.schema(merged.schema).parquet(out).select(*changes.ENTRY_COLUMNS)
+
+
+def run_entry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.entry_history(
+        read_table(spark, tables_dir, "entries"),
+        read_table(spark, tables_dir, "entry_changes"),
+        read_table(spark, tables_dir, "entry_deletions"),
+    )
 
 
 def run_stale_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,3 +199,26 @@ def run_stale_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_duplicate_entry_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_entry_urls(read_table(spark, tables_dir, "entries"))
+
+
+def run_normalized_feed_url_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.normalized_feed_url_subscribers(read_table(spark, tables_dir, "feeds"))
+
+
+def run_related_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.related_feeds(read_table(spark, tables_dir, "feeds"))
+
+
+def run_shared_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = read_table(spark, tables_dir, "entries").unionByName(read_table(spark, tables_dir, "fresh_entries"))
+    return audience.shared_stars(entries, read_table(spark, tables_dir, "feeds"))
+
+
+def run_reader_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.reader_growth(
+        read_table(spark, tables_dir, "user_signups"), read_table(spark, tables_dir, "feeds")
+    )
+
+
+def run_export_opml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opml.export_opml(read_tables(spark, tables_dir))

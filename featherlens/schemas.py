@@ -65,6 +65,20 @@ ENTRIES = T.StructType(
 
 ENTRY_CHANGES = T.StructType(ENTRIES.fields + [T.StructField("lsn", T.LongType())])
 
+ENTRY_DELETIONS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("deleted_at", T.TimestampType()),
+    ]
+)
+
+USER_SIGNUPS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
 SITE_FILES = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -94,6 +108,9 @@ READER_TABLES = {
 ALL_TABLES = {
     **READER_TABLES,
     "entry_changes": ENTRY_CHANGES,
+    "entry_deletions": ENTRY_DELETIONS,
+    "fresh_entries": ENTRIES,
+    "user_signups": USER_SIGNUPS,
     "site_files": SITE_FILES,
     "bucket_objects": BUCKET_OBJECTS,
 }

@@ -17,6 +17,9 @@ TABLES = (
     "feed_icons",
     "entries",
     "entry_changes",
+    "entry_deletions",
+    "fresh_entries",
+    "user_signups",
     "site_files",
     "bucket_objects",
 )

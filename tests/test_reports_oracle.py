@@ -12,6 +12,7 @@ import pytest
 
 from featherlens.operators import (
     activity,
+    audience,
     catalog,
     changes,
     quality,
@@ -46,6 +47,14 @@ CASES = {
     "object_listing": (reports.run_object_listing, sync.OBJECT_LISTING_SQL),
     "delete_batches": (reports.run_delete_batches, sync.DELETE_BATCHES_SQL),
     "sync_summary": (reports.run_sync_summary, sync.SYNC_SUMMARY_SQL),
+    "entry_history": (reports.run_entry_history, changes.ENTRY_HISTORY_SQL),
+    "related_feeds": (reports.run_related_feeds, audience.RELATED_FEEDS_SQL),
+    "shared_stars": (reports.run_shared_stars, audience.SHARED_STARS_SQL),
+    "reader_growth": (reports.run_reader_growth, audience.READER_GROWTH_SQL),
+    "normalized_feed_url_subscribers": (
+        reports.run_normalized_feed_url_subscribers,
+        audience.NORMALIZED_FEED_URL_SUBSCRIBERS_SQL,
+    ),
     "excluded_files": (reports.run_excluded_files, sync.EXCLUDED_FILES_SQL),
 }
 
