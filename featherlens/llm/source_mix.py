@@ -18,7 +18,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2
 BLOCK_WORDS = 32
-SHARD_WORDS = 1 << 24
+SHARD_WORDS = 1 << 20
 SEED = 20240229
 
 
@@ -36,7 +36,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     by weight. ``taken`` counts words with repeats. Texts without words, NULL included, have size and
     taken 0. ``copy`` numbers the rows of one ``doc_id``. Other columns are ignored.
     """
-    rows = _numbered(docs).drop("text")
+    rows = _numbered(docs)
     sources = materialize(_source_quotas(rows, weights, share))
     shard = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), "shards")
     placed = rows.join(sources, rows["source"].eqNullSafe(sources["name"]))
@@ -101,7 +101,7 @@ def _numbered(docs: DataFrame, keep: bool = False) -> DataFrame:
         return docs.withColumn("_text_hash", F.xxhash64("text")).withColumn("_copy", copy)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     narrow = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("_text_hash"))
-    return narrow.withColumn("copy", copy).drop("_text_hash").withColumn("text", F.lit(None))
+    return narrow.withColumn("copy", copy).drop("_text_hash")
 
 
 def _source_quotas(rows: DataFrame, weights: tuple[int, ...], share: float) -> DataFrame:
