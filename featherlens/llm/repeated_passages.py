@@ -38,7 +38,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` without the passages that a document of smaller id holds too.
 
     Every row and column stays; ``removed_words`` (replaced if it exists) counts the words taken out
-    of ``text``, and ``n_chars``, if there, follows a changed text. A full copy of ``PASSAGE_WORDS`` or more becomes empty. NULL and empty texts stay as they are.
+    of ``text``, and ``n_chars``, if there, follows a changed text. A full copy of ``PASSAGE_WORDS`` or more
+    becomes empty. NULL and empty texts stay as they are.
     Rows that share a ``doc_id`` count as one document, and rows without a ``doc_id`` stay unchanged.
     """
     known = materialize(
