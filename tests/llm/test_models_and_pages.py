@@ -96,7 +96,7 @@ def test_main_text_of_pages(spark):
 
 
 def test_pipeline_stages_chain(spark, data_root):
-    tables = f"{data_root}/sf0.001"
+    tables = f"{data_root}/sf0.01"  # the smallest tables have too few toxic texts to learn from
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     columns, sizes = docs.columns, [docs.count()]
     for number, (_, stage) in enumerate(STAGES):
