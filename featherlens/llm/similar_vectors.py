@@ -146,7 +146,7 @@ def _lattice_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _links(hashed: DataFrame) -> DataFrame:
-    """``(a, n, b)``: vectors that class ``a`` links with in one comparison, and the lowest of them.
+    """``(a, n, b)``: vectors that class ``a`` links with in one comparison, and one class for all it reaches.
 
     All classes with a common cell meet in the group of the lowest digest in it. A large group is dealt
     into parts, and each two parts are compared by one task. Two classes may meet in several groups;
@@ -196,6 +196,13 @@ def _compare(table: pa.Table) -> pa.Table:
         has[owner[shared][own], codes[own] - begin] = 1
         linked &= (has @ has.T) == 0
     found = linked.any(axis=1)
-    lowest = np.where(linked, digests[None, :], np.iinfo(np.int64).max).min(axis=1)
     counts = linked @ table["copies"].to_numpy()
-    return pa.table({"a": digests[found], "n": counts[found].astype(np.int64), "b": lowest[found]})
+    # Classes linked through others only must get one label too, so labels spread until they are stable.
+    label = np.arange(len(sizes))
+    while True:
+        lower = np.minimum(label, np.where(linked, label[None, :], len(sizes)).min(axis=1))
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    return pa.table({"a": digests[found], "n": counts[found].astype(np.int64), "b": digests[label[found]]})

@@ -101,3 +101,22 @@ def test_vectors_equal_brute_force_and_odd_vectors_stay_alone(spark):
         row = got[rows[i][0]]
         assert (row.n_links, row.component_id, row.kept) == (0, row.vec_id, True)
     assert similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_chained_vectors_are_one_component(spark):
+    rng = np.random.default_rng(6)
+    vectors = []
+    for _ in range(40):
+        x, y = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        # Next neighbours have a cosine of 0.994, the others less than 0.98.
+        vectors += [np.cos(0.11 * step) * x + np.sin(0.11 * step) * y for step in range(6)]
+    order = rng.permutation(len(vectors)).tolist()
+    rows = [(i, vectors[at].tolist(), 1) for i, at in enumerate(order)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r for r in similar_vectors(frame).collect()}
+    x = np.array([r[1] for r in rows])
+    linked = x @ x.T >= 0.98
+    want = components(list(got), lambda a, b: linked[a, b])
+    assert len(set(want.values())) == 40
+    assert {i: r.component_id for i, r in got.items()} == want
+    assert {i for i, r in got.items() if r.kept} == set(want.values())
