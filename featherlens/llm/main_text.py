@@ -2,7 +2,8 @@
 
 Pages of one host are merged into a style tree: a node for each place in the layout, named by the tags
 and classes above it. A branch whose content hardly differs between the host's pages has low entropy and
-is a template. Such branches are cut from every page, as are those whose tag, role or class says that
+is a template. Pages with one text count once there, as copies of a page say nothing of its layout, and what
+holds a page's article or lies in it is no template. Such branches are cut from every page, as are those whose tag, role or class says that
 they are no article text; the latter also covers hosts with too few pages to judge.
 """
 
@@ -11,7 +12,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +63,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    seen = rows.select("host", "html").mapInArrow(_branch_rows, "host string, branch string, content bigint")
-    alike = seen.groupBy("host", "branch", "content").count()
+    seen = rows.select("host", "html").mapInArrow(_branch_rows, "host string, branch string, content bigint, page bigint")
+    alike = seen.distinct().groupBy("host", "branch", "content").count()
     spread = F.log(F.sum("count")) - F.sum(F.col("count") * F.log("count")) / F.sum("count")
     templates = (
         alike.groupBy("host", "branch")
@@ -123,10 +126,26 @@ class _Page:
         for holder, texts in below.items():
             yield self.branches[holder][1], zlib.crc32("\n".join(texts).encode())
 
+    def sizes(self) -> Counter[int]:
+        """Characters of text that each branch holds."""
+        held: Counter[int] = Counter()
+        for text, holders in self.blocks:
+            for holder in holders:
+                held[holder] += len(text)
+        return held
+
     def text(self, templates: set[str]) -> str:
-        main = {i for i, b in enumerate(self.branches) if b[0] in ("article", "main")}
-        main &= {holder for _, holders in self.blocks for holder in holders}
-        bad = {i for i, b in enumerate(self.branches) if b[2] or (b[1] in templates and i not in main)}
+        held = self.sizes()
+        main = {i for i in held if self.branches[i][0] in ("article", "main")}
+        # The longest article is the page's own; shorter ones can be teasers that a site repeats.
+        own = max((i for i in main if self.branches[i][0] == "article"), key=lambda i: held[i], default=None)
+        kept = {i for i in held if self.branches[i][0] == "body"} | main
+        for _, holders in self.blocks:
+            if own in holders:
+                kept.update(holders)
+            elif own is None and main & set(holders):
+                kept.update(holders[: max(holders.index(i) for i in main & set(holders))])
+        bad = {i for i, b in enumerate(self.branches) if b[2] or (b[1] in templates and i not in kept)}
         return "\n".join(
             text for text, holders in self.blocks if not bad & set(holders) and (not main or main & set(holders))
         )
@@ -134,15 +153,23 @@ class _Page:
 
 def _branch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, branches, contents = [], [], []
+        hosts, branches, contents, pages = [], [], [], []
         for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for branch, content in _Page(source.as_py()).contents():
+            page = _Page(source.as_py())
+            digest = blake2b(page.text(set()).encode(), digest_size=8).digest()
+            for branch, content in page.contents():
                 hosts.append(host)
                 branches.append(branch)
                 contents.append(content)
+                pages.append(int.from_bytes(digest, "little", signed=True))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(branches, pa.string()), pa.array(contents, pa.int64())],
-            ["host", "branch", "content"],
+            [
+                pa.array(hosts, pa.string()),
+                pa.array(branches, pa.string()),
+                pa.array(contents, pa.int64()),
+                pa.array(pages, pa.int64()),
+            ],
+            ["host", "branch", "content", "page"],
         )
 
 

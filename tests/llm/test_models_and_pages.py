@@ -95,6 +95,20 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(frame.limit(0)).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    rules = "<div class=x1>Read our rules.</div>"
+    pages, want = [], {}
+    for i in range(40):
+        text = prose(0 if i < 30 else i, 20)
+        # One host has plain pages; on the other, all articles share a long section and differ in a short one.
+        pages.append((i, f"http://plain.example/{i}", page(f"<div class=x2><div class=x3><p>{text}</div></div>{rules}")))
+        parts = f"<section class=a><p>{prose(1, 50)}</section><section class=b><p>{text}</section>"
+        pages.append((100 + i, f"http://parts.example/{i}", page(f"<div class=x2><article>{parts}</article></div>{rules}")))
+        want |= {i: text, 100 + i: f"{prose(1, 50)}\n{text}"}
+    got = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_pipeline_stages_chain(spark, data_root):
     tables = f"{data_root}/sf0.01"  # the smallest tables have too few toxic texts to learn from
     docs = spark.read.parquet(f"{tables}/documents.parquet")
