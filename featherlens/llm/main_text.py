@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -40,13 +41,22 @@ _BRANCHES = set(
 )
 _BREAKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary tr".split())
 _DROPPED = set("aside dialog fieldset footer form head menu nav".split())
-#: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words that mark menus, notices, adverts, comments and the like as a class, id or role.
 _MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disclaimer footer header masthead menu nav navbar navigation newsletter"
     " notice notices notification pagination popup promo promoted related replies search share sharing sidebar"
-    " social sponsor sponsored subscribe toolbar widget".split()
+    " social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that may stand beside them in such a name. Others change its sense, as in "has-sidebar" or "comments-open".
+_BESIDE = set(
+    "a area articles bar block bottom bottombar box btn button buttons col column container content desktop div"
+    " fixed form global group icons inner item items left link links list main media message mobile outer overlay"
+    " page panel posts primary region right row secondary section signup site slot sticky stories sub tags text"
+    " top topbar unit wrap wrapper".split()
+)
+#: An element with such a name is dropped unless it holds this share of the article, or of a page without one.
+WHOLE_TEXT = 0.9
 
 
 def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,12 +88,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return joined.mapInArrow(_text_rows, schema).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@lru_cache(1 << 16)
+def _is_mark(name: str) -> bool:
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return bool(words & _MARKS) and words <= _MARKS | _BESIDE
+
+
+def _sizes(blocks: list[tuple[str, tuple[int, ...]]]) -> Counter[int]:
+    """Characters of text that each branch holds."""
+    held: Counter[int] = Counter()
+    for text, holders in blocks:
+        for holder in holders:
+            held[holder] += len(text)
+    return held
+
+
 class _Page:
     """Blocks of text in page order, each with the branches that hold it, as far as the page is read."""
 
     def __init__(self, source: str):
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
         self.branches: list[tuple[str, str, bool]] = []
+        marked: list[int] = []
         stack: list[int] = []
         parts: list[str] = []
 
@@ -100,10 +126,10 @@ class _Page:
                 if not token[2]:
                     above = self.branches[stack[-1]][1] if stack else ""
                     names = " ".join(sorted(a or b or c for _, a, b, c in _NAMES.findall(token[4])))
-                    marks = set(re.split(r"[^a-z0-9]+", names.lower()))
                     inside = any(self.branches[i][0] in ("article", "main") for i in stack)
-                    dropped = tag in _DROPPED or bool(marks & _MARKS) or (tag == "header" and not inside)
-                    dropped = dropped and tag not in ("body", "main")
+                    dropped = tag in _DROPPED or (tag == "header" and not inside)
+                    if not dropped and tag not in ("body", "main") and any(map(_is_mark, names.lower().split())):
+                        marked.append(len(self.branches))
                     self.branches.append((tag, f"{above}/{tag}.{names}", dropped))
                     stack.append(len(self.branches) - 1)
                 elif any(self.branches[i][0] == tag for i in stack):
@@ -116,6 +142,22 @@ class _Page:
             elif not tag and not token[1] and not token[0].startswith(("<!", "<?")):
                 parts.append(token[0])
         close_block()
+        if marked:
+            self._drop(marked)
+
+    def _drop(self, marked: list[int]) -> None:
+        """Drop the branches ``marked`` by their names, except those around the article or the whole text."""
+        blocks = [b for b in self.blocks if not any(self.branches[i][2] for i in b[1])]
+        held = _sizes(blocks)
+        main = [i for i in held if self.branches[i][0] in ("article", "main")]
+        if main:
+            longest = max(main, key=lambda i: held[i])
+            blocks = [b for b in blocks if longest in b[1]]
+            held = _sizes(blocks)
+        whole = sum(len(text) for text, _ in blocks)
+        for i in marked:
+            if not whole or held[i] < WHOLE_TEXT * whole:
+                self.branches[i] = (*self.branches[i][:2], True)
 
     def contents(self) -> Iterator[tuple[str, int]]:
         """Each branch that holds text, and a hash of all text below it."""
@@ -126,16 +168,8 @@ class _Page:
         for holder, texts in below.items():
             yield self.branches[holder][1], zlib.crc32("\n".join(texts).encode())
 
-    def sizes(self) -> Counter[int]:
-        """Characters of text that each branch holds."""
-        held: Counter[int] = Counter()
-        for text, holders in self.blocks:
-            for holder in holders:
-                held[holder] += len(text)
-        return held
-
     def text(self, templates: set[str]) -> str:
-        held = self.sizes()
+        held = _sizes(self.blocks)
         main = {i for i in held if self.branches[i][0] in ("article", "main")}
         # The longest article is the page's own; shorter ones can be teasers that a site repeats.
         own = max((i for i in main if self.branches[i][0] == "article"), key=lambda i: held[i], default=None)

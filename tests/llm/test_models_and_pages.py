@@ -109,6 +109,22 @@ def test_copied_pages_keep_their_text(spark):
     assert {r.page_id: r.text for r in got} == want
 
 
+def test_names_around_the_text_do_not_drop_it(spark):
+    text, extra = prose(1, 40), prose(2, 90)
+    bodies = [
+        f"<div class='layout has-sidebar'><article>{text}</article></div>",
+        f"<div class='no-sidebar'><p>{text}</div><div class='site-footer'>{extra}</div>",
+        f"<article class='post comments-open'>{text}<div class='comments-area'>{extra}</div></article>",
+        f"<div id=widget><p>{text}</div><nav>{extra}</nav>",
+        f"<div class='sidebar'><main>{text}</main></div>",
+        f"<div class=x><p>{text}</div><div class='cookie-notice'>{extra}</div><div id='comments'>{extra}</div>",
+        f"<article>{text}</article><section class='related-posts'><article>{prose(3, 9)}</article></section>",
+    ]
+    pages = [(i, f"http://{i}.example/", page(body)) for i, body in enumerate(bodies)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(len(bodies)), text)
+
+
 def test_pipeline_stages_chain(spark, data_root):
     tables = f"{data_root}/sf0.01"  # the smallest tables have too few toxic texts to learn from
     docs = spark.read.parquet(f"{tables}/documents.parquet")
