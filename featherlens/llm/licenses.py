@@ -1,8 +1,8 @@
 """License statements in documents, recognized by how well a known wording predicts them.
 
-A block of text that uses a license's wording shrinks much more when a compressor already knows that
-wording. Every candidate block is compressed plainly and with each wording as a raw dictionary; the
-wording that saves most is then compared word by word, and only few differing words make a find.
+Each wording is aligned with the words of a text wherever enough of its words stand together, across
+lines and inside paragraphs. Only few differing words make a find, and none that names the license. The
+passage must also shrink much more when a compressor already knows the wording.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,12 @@ WORDINGS = {
 
 #: Every wording has several of these, so a block with few differing words keeps one at least.
 _CUE = r"(?i)licen[sc]|permi(?:t|ss)|redistribut|free software|creative commons"
-_BLOCK = re.compile(r"[^\n]+")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_CLOSING = re.compile(r"[^\w\s]*")
+#: What a new line of a comment starts with.
+_MARGIN = re.compile(r"\s*\n[\s#*/;%>|-]*")
+#: Words that tell licenses apart; a passage with another word in their place is of another license.
+_NAMING = set("2.0 3 4.0 apache by by-nc by-sa cc commons creative gnu mit mozilla".split())
 
 
 def run_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +67,8 @@ def run_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``(doc_id, license, start, n_chars, saving, differences, statement)`` per statement found.
 
-    A block is a line of ``docs.text``. ``start`` counts code points from 0 and ``saving`` is the share of
-    the compressed size that the wording saves; ``differences`` lists the words changed. NULL and empty
+    Statements of one text don't overlap. ``start`` counts code points from 0 and ``saving`` is the share
+    of the compressed size that the wording saves; ``differences`` lists the words changed. NULL and empty
     texts give no row, repeated rows give theirs again, and other columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
@@ -74,46 +79,102 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _find_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import zstandard as zstd
-
-    plain = zstd.ZstdCompressor(level=3)
-    primed = []
-    for name, wordings in WORDINGS.items():
-        for wording in wordings:
-            known = zstd.ZstdCompressionDict(wording.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            primed.append((name, _WORD.findall(wording.lower()), zstd.ZstdCompressor(level=3, dict_data=known)))
-    cue = re.compile(_CUE)
+    finder = _Finder()
     for batch in batches:
         batch = batch.filter(pc.match_substring_regex(batch.column(1), _CUE))
         found = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for block in _BLOCK.finditer(text.as_py()):
-                if cue.search(block[0]) and (best := _recognize(block[0], plain, primed)):
-                    found.append((doc_id, best[0], block.start(), len(block[0]), best[1], best[2], block[0]))
+            found.extend((doc_id, *statement) for statement in finder.statements(text.as_py()))
         names = ["doc_id", "license", "start", "n_chars", "saving", "differences", "statement"]
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string()), pa.string()]
         columns = zip(*found) if found else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
 
 
-def _recognize(block: str, plain, primed) -> tuple[str, float, list[str]] | None:
-    """License, saving and changed words of the best wording that the block uses, if one fits."""
-    data = block.encode()
-    size = len(plain.compress(data))
-    ranked = sorted(((1 - len(c.compress(data)) / size, name, words) for name, words, c in primed), reverse=True)
-    own = _WORD.findall(block.lower())
-    fits = []
-    for saving, name, words in ranked[:4]:
-        if saving >= LEAST_SAVING and len(own) >= LEAST_WORDS:
-            changed = []
-            for kind, a, b, c, d in SequenceMatcher(None, words, own, autojunk=False).get_opcodes():
-                inner = kind != "insert" or 0 < a < len(words)
-                if kind != "equal" and inner:
-                    changed.append(f"{' '.join(words[a:b])} > {' '.join(own[c:d])}")
-            differing = sum(max(x.count(" ") - 1, 1) for x in changed)
-            if differing <= MOST_DIFFERING * len(words):
-                fits.append((differing, -saving, name, changed))
-    if not fits:
-        return None
-    differing, saving, name, changed = min(fits)
-    return name, -saving, changed
+class _Finder:
+    """All wordings, with a compressor that knows each."""
+
+    def __init__(self):
+        import zstandard as zstd
+
+        self.plain = zstd.ZstdCompressor(level=3)
+        self.wordings = []
+        for name, wordings in WORDINGS.items():
+            for wording in wordings:
+                known = zstd.ZstdCompressionDict(wording.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
+                primed = zstd.ZstdCompressor(level=3, dict_data=known)
+                self.wordings.append((name, _WORD.findall(wording.lower()), primed))
+        known = sorted({word for _, words, _ in self.wordings for word in words})
+        self.codes = {word: code for code, word in enumerate(known)}
+        self.holds = np.array([[word in words for word in known] + [False] for _, words, _ in self.wordings])
+
+    def statements(self, text: str) -> list[tuple[str, int, int, float, list[str], str]]:
+        """License, start, length, saving, changed words and text of each statement, in text order."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        own = [text[a:b].lower() for a, b in spans]
+        codes = np.array([self.codes.get(word, -1) for word in own], np.int64)
+        fits = []
+        for (name, words, primed), holds in zip(self.wordings, self.holds):
+            spare = int(MOST_DIFFERING * len(words))
+            for begin, end in _dense_parts(holds[codes], len(words), spare):
+                for first, last in _alignments(words, own[begin:end], spare):
+                    first, last = begin + first, begin + last
+                    changed = _changes(words, own[first:last])
+                    if last - first < LEAST_WORDS or changed is None:
+                        continue
+                    start, stop = spans[first][0], _CLOSING.match(text, spans[last - 1][1]).end()
+                    data = _MARGIN.sub(" ", text[start:stop]).encode()
+                    saving = 1 - len(primed.compress(data)) / len(self.plain.compress(data))
+                    differing = sum(max(x.count(" ") - 1, 1) for x in changed)
+                    if saving >= LEAST_SAVING and differing <= MOST_DIFFERING * len(words):
+                        statement = (name, start, stop - start, saving, changed, text[start:stop])
+                        fits.append((2 * differing - len(words), -saving, name, first, last, statement))
+        taken, found = np.zeros(len(own), bool), []
+        for *_, first, last, statement in sorted(fits):
+            if not taken[first:last].any():
+                taken[first:last] = True
+                found.append(statement)
+        return sorted(found, key=lambda x: x[1])
+
+
+def _dense_parts(known: np.ndarray, size: int, spare: int) -> list[tuple[int, int]]:
+    """Parts of a text that hold all windows of ``size`` words with at most ``spare`` unknown ones."""
+    sums = np.concatenate([[0], np.cumsum(np.concatenate([known, np.zeros(size, bool)]))])
+    starts = np.flatnonzero(sums[size:-1] - sums[: -size - 1] >= size - spare)
+    if not len(starts):
+        return []
+    breaks = np.flatnonzero(np.diff(starts) > size + spare) + 1
+    return [(int(part[0]), min(int(part[-1]) + size + spare, len(known))) for part in np.split(starts, breaks)]
+
+
+def _alignments(words: list[str], own: list[str], spare: int) -> list[tuple[int, int]]:
+    """Where ``own`` holds all ``words`` but for at most ``spare`` edits, best first and without overlaps."""
+    costs, starts = [0] * (len(own) + 1), list(range(len(own) + 1))
+    for row, word in enumerate(words, 1):
+        next_costs, next_starts = [row], [0]
+        for at, other in enumerate(own):
+            cost, start = costs[at] + (word != other), starts[at]
+            if costs[at + 1] + 1 < cost:
+                cost, start = costs[at + 1] + 1, starts[at + 1]
+            if next_costs[at] + 1 < cost:
+                cost, start = next_costs[at] + 1, next_starts[at]
+            next_costs.append(cost)
+            next_starts.append(start)
+        costs, starts = next_costs, next_starts
+    found: list[tuple[int, int]] = []
+    for cost, end in sorted((cost, -end) for end, cost in enumerate(costs) if cost <= spare):
+        first, last = starts[-end], -end
+        if first < last and all(last <= a or b <= first for a, b in found):
+            found.append((first, last))
+    return found
+
+
+def _changes(words: list[str], own: list[str]) -> list[str] | None:
+    """The words changed, or None if one of them names the license."""
+    changed = []
+    for kind, a, b, c, d in SequenceMatcher(None, words, own, autojunk=False).get_opcodes():
+        if kind != "equal":
+            if any(word in _NAMING and f"{word}.0" not in own[c:d] for word in words[a:b]):
+                return None
+            changed.append(f"{' '.join(words[a:b])} > {' '.join(own[c:d])}")
+    return changed

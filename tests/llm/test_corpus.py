@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from featherlens.llm.fingerprints import with_fingerprint, with_next
-from featherlens.llm.licenses import find_licenses
+from featherlens.llm.licenses import WORDINGS, find_licenses
 from featherlens.llm.packing import _encoder, pack_documents, sum_of_squares, token_bytes
 from featherlens.llm.repeated_passages import remove_repeated_passages
 from featherlens.llm.source_mix import mix_documents, mix_plan
@@ -152,6 +153,22 @@ def test_licenses_tolerate_few_changed_words(spark):
     assert find_licenses(documents(spark, odd_rows())).count() == 0
 
 
+def test_licenses_are_found_across_lines_and_inside_paragraphs(spark):
+    wrapped = {
+        name: "\n".join(f" * {line}" for line in textwrap.wrap(WORDINGS[name][-1], 72))
+        for name in ("MIT", "GPL-3.0-or-later", "BSD-3-Clause", "Apache-2.0")
+    }
+    texts = {i: f"{prose(i, 30)}\n{notice}\n{prose(i + 9, 30)}" for i, notice in enumerate(wrapped.values())}
+    texts[10] = f"{prose(10, 25)}. Released under the MIT License. {prose(11, 25)}."
+    texts[11] = "Code: licensed under the MIT License. Text: licensed under CC BY 4.0. Both are free."
+    texts[12] = f"{prose(12, 9)} is licensed under the same license as {prose(13, 9)}."
+    rows = sorted(find_licenses(documents(spark, texts)).collect(), key=lambda r: (r.doc_id, r.start))
+    want = [*enumerate(wrapped), (10, "MIT"), (11, "MIT"), (11, "CC-BY-4.0")]
+    assert [(r.doc_id, r.license) for r in rows] == want
+    assert all(r.differences == [] for r in rows)
+    assert all(texts[r.doc_id][r.start : r.start + r.n_chars] == r.statement for r in rows)
+
+
 def test_words_with_bars_get_the_tokens_of_the_whole_text(tokenizer_file):
     # Made-up texts for the test.
     texts = ["a | b || c <|endoftext|> x", "|", "", None, "|a|b| ||| <| |>", "don't stop. |", "x."]
