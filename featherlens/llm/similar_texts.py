@@ -46,21 +46,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``doc_id`` takes part, and gets a NULL component unless a linked row has an id. Other columns are
     ignored.
     """
-    docs = docs.select("doc_id", "text")
-    sets = materialize(docs.mapInArrow(_sampled_sets, _SAMPLED))
-    classes = materialize(
-        sets.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    signatures = materialize(_signatures(sets, classes))
-    links = _verified_links(docs, classes, signatures)
-    components = connected_components(links).withColumnRenamed("node", "digest")
-    reached = materialize(
-        classes.join(components, "digest", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .select("digest", "first_id", F.coalesce("component", "digest").alias("component"))
-    )
+    sets, reached = _grouped_sets(docs)
     lowest = materialize(reached.groupBy("component").agg(F.min("first_id").alias("component_id")))
     of_set = materialize(reached.join(lowest, "component").select("digest", "component_id"))
     return (
@@ -73,16 +59,61 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def drop_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of similar documents, that of the smallest ``doc_id``.
 
-    Columns stay as they are. Rows without any word are all kept, unless they repeat another row's
-    ``doc_id``. Of rows that share a kept ``doc_id``, the one with the lowest text stays.
+    Columns stay as they are. Rows are told apart by ``doc_id`` and text: where a group's smallest id has
+    several texts, that of the lowest hash stays, and of repeated rows any one. A row without an id
+    stays if its group has no id. Rows without any word are all kept.
     """
-    gone = materialize(
-        similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
+    sets, reached = _grouped_sets(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = materialize(
+        sets.join(reached.select("digest", "component"), "digest")
+        .groupBy("component", "doc_id", "text_hash")
+        .agg(F.count("*").alias("copies"))
+    )
+    first = materialize(rows.groupBy("component").agg(F.min(rank).alias("first")))
+    # Repeats of the row that stays leave with the others, and one of them comes back.
+    ranked = rows.join(first, "component").withColumn("stays", rank == F.col("first"))
+    gone = materialize(ranked.where("NOT stays OR copies > 1").select("doc_id", "text_hash", "stays"))
+    repeated = gone.where("stays")
+    kept = _matching(docs, gone, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    one = _matching(docs.withColumn(_HASH, F.xxhash64("text")), repeated, "left_semi")
+    return kept.union(one.dropDuplicates(["doc_id", _HASH]).select(docs.columns))
+
+
+_HASH = "__text_hash"
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` by whether their id, NULL included, and text are in ``keys(doc_id, text_hash)``."""
+    keys = keys.select(F.col("doc_id").alias("__key_id"), F.col("text_hash").alias("__key_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("__key_id")) & (F.xxhash64("text") == F.col("__key_hash"))
+    return docs.join(keys, same, how)
+
+
+def _grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingle set of every row, and ``(digest, first_id, component)`` of sets that aren't alone."""
+    docs = docs.select("doc_id", "text")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    sets = materialize(hashed.mapInArrow(_sampled_sets, _SAMPLED))
+    classes = materialize(
+        sets.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    )
+    signatures = materialize(_signatures(sets, classes))
+    links = _verified_links(docs, classes, signatures)
+    components = connected_components(links).withColumnRenamed("node", "digest")
+    reached = materialize(
+        classes.join(components, "digest", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .select("digest", "first_id", F.coalesce("component", "digest").alias("component"))
     )
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return sets, reached
 
 
-_SAMPLED = "doc_id bigint, n_shingles bigint, digest bigint, tokens array<bigint>"
+_SAMPLED = "doc_id bigint, text_hash bigint, n_shingles bigint, digest bigint, tokens array<bigint>"
 
 
 def _digests(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -101,10 +132,10 @@ def _sampled_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ends = np.concatenate([[0], np.cumsum(kept)])
             rows = np.repeat(at[:-1] - ends[:-1], kept) + np.arange(ends[-1])
             sample = pa.ListArray.from_arrays(ends.astype(np.int32), tokens[rows].view(np.int64))
-            ids = batch.column(0).slice(block.first, block.last - block.first)
+            ids, hashes = (batch.column(i).slice(block.first, block.last - block.first) for i in (0, 2))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes), pa.array(_digests(tokens, at)), sample],
-                ["doc_id", "n_shingles", "digest", "tokens"],
+                [ids, hashes, pa.array(sizes), pa.array(_digests(tokens, at)), sample],
+                ["doc_id", "text_hash", "n_shingles", "digest", "tokens"],
             )
 
 
@@ -189,10 +220,10 @@ def _verified_links(docs: DataFrame, classes: DataFrame, signatures: DataFrame)
         .select("pivot", "digest", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
     )
     wanted = materialize(
-        members.select("digest").distinct().join(classes, "digest").select(F.col("first_id").alias("doc_id"))
+        members.select("digest").distinct().join(classes, "digest").select("first_id").distinct()
     )
     full = materialize(
-        docs.join(wanted, "doc_id", "left_semi")
+        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
         .mapInArrow(_whole_sets, "digest bigint, tokens array<bigint>")
         .dropDuplicates(["digest"])
     )

@@ -66,6 +66,19 @@ def test_one_document_of_a_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_one_row_of_a_group_stays_whatever_its_id(spark):
+    near = prose(6, 100)
+    rows = [(1, prose(1, 50))] * 3  # repeated rows
+    rows += [(2, prose(1, 50)), (2, prose(2, 50))]  # an id shared by a copy and a text of its own
+    rows += [(None, prose(3, 50))] * 2 + [(None, prose(1, 50)), (None, prose(4, 50)), (5, prose(4, 50))]
+    rows += [(None, near), (None, near + " end"), (7, None), (7, None)]
+    kept = drop_similar(documents(spark, rows)).select("doc_id", "text").collect()
+    got = sorted((tuple(r) for r in kept if r.text not in (near, near + " end")), key=repr)
+    want = [(1, prose(1, 50)), (2, prose(2, 50)), (None, prose(3, 50)), (5, prose(4, 50)), (7, None), (7, None)]
+    assert got == sorted(want, key=repr)
+    assert len(kept) == len(want) + 1
+
+
 def test_nearest_lattice_point_has_no_closer_neighbour():
     x = np.random.default_rng(0).normal(size=(200, 8))
     first, second = nearest_lattice_points(x)
