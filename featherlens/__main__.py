@@ -2,14 +2,16 @@
 
     build    --tables DIR --out DIR [--n-feeds 20 --n-stars 20 --n-user-stars 10]
     publish  --site DIR --inventory PATH --out DIR [--prefix site --keep-orphans]
+    site     --tables DIR --site DIR --inventory PATH --bucket URI --out DIR [--prefix site]
     refresh  --tables DIR --changes DIR --work DIR [--interval 3600 --once]
-             [--site-files PATH --inventory PATH]
+             [--site-files PATH --inventory PATH --bucket URI]
     report   NAME --tables DIR --out DIR
 
 ``build`` writes the four data sections as JSON Lines. ``publish`` scans a site folder, plans the
 sync against a bucket inventory (Parquet with ``key, etag``) and writes the plan, the counts and
 the inventory after the run (applying it to a live bucket needs a store client, see
-:func:`featherlens.plans.publish.publish_site`). ``refresh`` keeps the site data current from the
+:func:`featherlens.plans.publish.publish_site`). ``site`` builds the site data, syncs it with the site
+folder to the bucket and writes the inventory after the run, which the next run takes. ``refresh`` keeps the site data current from the
 change-log folder on a trigger interval; with ``--once`` it processes what is there and stops.
 ``report`` writes any single report as Parquet.
 """
@@ -24,6 +26,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from featherlens.plans import build, publish, reports
+from featherlens.plans.site import build_and_publish
+from featherlens.sources.object_store import FolderStore
 from featherlens.sources.site_files import scan_site_files
 from featherlens.sources.tables import read_tables
 from featherlens.streaming import jobs
@@ -53,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--prefix", default="site")
     p.add_argument("--keep-orphans", action="store_true")
 
+    c = sub.add_parser("site", help="build the site data and sync it with the site folder to a bucket")
+    for name in ("--tables", "--site", "--inventory", "--bucket", "--out"):
+        c.add_argument(name, required=True)
+    c.add_argument("--prefix", default="site")
+
     r = sub.add_parser("refresh", help="keep the site data current from the change log")
     r.add_argument("--tables", required=True)
     r.add_argument("--changes", required=True)
@@ -61,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--once", action="store_true")
     r.add_argument("--site-files")
     r.add_argument("--inventory")
+    r.add_argument("--bucket")
 
     q = sub.add_parser("report", help="write one report as Parquet")
     q.add_argument("name", choices=sorted(REPORTS))
@@ -94,6 +104,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         result.plan.write.parquet(os.path.join(args.out, "plan"))
         result.bucket.write.parquet(os.path.join(args.out, "bucket"))
         print(json.dumps(result.summary.first().asDict()))
+    elif args.command == "site":
+        result = build_and_publish(
+            read_tables(spark, args.tables),
+            scan_site_files(spark, args.site),
+            spark.read.parquet(args.inventory),
+            FolderStore(args.bucket),
+            prefix=args.prefix,
+        )
+        result.bucket.write.parquet(os.path.join(args.out, "bucket"))
+        print(json.dumps(result.summary.first().asDict()))
     elif args.command == "refresh":
         source = jobs.change_stream(spark, args.changes)
         if args.site_files and args.inventory:
@@ -105,6 +125,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 args.work,
                 available_now=args.once,
                 interval_seconds=args.interval,
+                store=FolderStore(args.bucket) if args.bucket else None,
             )
         else:
             query = jobs.start_refresh(

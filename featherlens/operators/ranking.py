@@ -97,9 +97,13 @@ def _icons_for(t: ReaderTables, rows: DataFrame, bound: int, default_icon: str)
     return attach_icons(rows, icons, default_icon)
 
 
-def _links_for(t: ReaderTables, rows: DataFrame, bound: int) -> DataFrame:
-    """Icon links of the existing feeds in ``rows``: a row per link, a NULL ``icon_id`` without one."""
-    links = _restrict(t.feed_icons, "feed_id", rows, "feed_id", bound).select("feed_id", "icon_id")
+def _links_for(t: ReaderTables, rows: DataFrame, bound: int, since: int | None = None) -> DataFrame:
+    """Icon links of the existing feeds in ``rows``: a row per link, a NULL ``icon_id`` without one.
+
+    ``since`` is the lowest feed id among ``rows``, if known.
+    """
+    links = t.feed_icons if since is None else t.feed_icons.filter(F.col("feed_id") >= since)
+    links = _restrict(links, "feed_id", rows, "feed_id", bound).select("feed_id", "icon_id")
     feeds = _restrict(t.feeds, "id", rows, "feed_id", bound).select(F.col("id").alias("feed_id"))
     links = links.join(feeds, "feed_id", "left_semi")
     return rows.join(links, "feed_id", "left")
@@ -122,10 +126,12 @@ def recent_feeds(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     """
     n = check_limit(n)
     order = [F.col("feed_id").desc(), F.col("icon_id").asc_nulls_first()]
-    newest = materialize(
-        t.feeds.select(F.col("id").alias("feed_id")).orderBy(F.col("feed_id").desc()).limit(n)
-    )
-    ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
+    # Ids are never NULL. A lower bound on them reaches the scans of feeds and icon links.
+    newest = t.feeds.select(F.col("id").alias("feed_id")).orderBy(F.col("feed_id").desc()).limit(n)
+    since = newest.agg(F.min("feed_id")).first()[0]
+    t = t.with_feeds(t.feeds.filter(F.col("id") >= F.lit(since).cast("bigint")))
+    ranked = _links_for(t, t.feeds.select(F.col("id").alias("feed_id")), n, since)
+    ranked = materialize(ranked.orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=True)
     rows = _icons_for(t, rows, n, default_icon)
     return _with_position(rows, order, FEED_ROW_COLUMNS, n)
@@ -140,7 +146,7 @@ def recent_stars(t: ReaderTables, n: int = 20, default_icon: str = DEFAULT_ICON)
     n = check_limit(n)
     entry_order = [F.col("entry_changed_at").desc_nulls_first(), F.col("entry_id").desc()]
     order = entry_order + [F.col("icon_id").asc_nulls_first()]
-    newest = materialize(starred_entry_facts(t.entries).orderBy(*entry_order).limit(n))
+    newest = materialize(starred_entry_facts(t.stars.newest_changed(n)).orderBy(*entry_order).limit(n))
     ranked = materialize(_links_for(t, newest, n).orderBy(*order).limit(n))
     rows = _feed_columns(t, ranked, n, owner_from_users=False)
     rows = _icons_for(t, rows, n, default_icon)
@@ -163,7 +169,7 @@ def user_recent_stars(
     n = check_limit(n)
     entry_order = [F.col("entry_published_at").desc_nulls_first(), F.col("entry_id").desc()]
     row_order = entry_order + [F.col("icon_id").asc_nulls_first()]
-    facts = starred_entry_facts(t.entries)
+    facts = starred_entry_facts(t.stars.newest_published(n))
     per_feed = facts.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("feed_id").orderBy(*entry_order))
     ).filter(F.col("_rank") <= n)

@@ -39,7 +39,7 @@ def stars_per_feed(entries: DataFrame, feeds: DataFrame) -> DataFrame:
 def _starred_per_user(t: ReaderTables) -> DataFrame:
     # Stars are counted per feed first (the hot feed collapses to one row per map task), then
     # the per-feed counts are attributed to the feed's owner.
-    per_feed = t.entries.filter(F.col("starred")).groupBy("feed_id").agg(F.count(F.lit(1)).alias("n"))
+    per_feed = t.stars.per_feed()
     owners = t.feeds.select(F.col("id").alias("feed_id"), "user_id")
     return (
         per_feed.join(owners, "feed_id")

@@ -29,6 +29,7 @@ from featherlens.operators.profiles import build_profiles, json_scalar, profile_
 from featherlens.operators.ranking import check_limit, recent_feeds, recent_stars
 from featherlens.operators.summary import user_summary
 from featherlens.sources.tables import ReaderTables
+from featherlens.workdir import materialize
 
 SECTIONS = ("users", "new_feeds", "new_stars", "user_data")
 SNAPSHOT_SCHEMA = T.StructType(
@@ -55,6 +56,25 @@ def record_json(df: DataFrame, exclude: tuple[str, ...] = ("position",)) -> Colu
     return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
 
+def list_sections(
+    t: ReaderTables, default_icon: str = DEFAULT_ICON, n_feeds: int = 20, n_stars: int = 20
+) -> DataFrame:
+    """The numbered sections ``users``, ``new_feeds`` and ``new_stars`` as ``(section, position, record)`` rows."""
+    users = with_global_position(
+        user_summary(t), [F.col("user_name").asc_nulls_last(), F.col("user_id").asc()]
+    )
+    sections = {
+        "users": users,
+        "new_feeds": recent_feeds(t, n_feeds, default_icon),
+        "new_stars": recent_stars(t, n_stars, default_icon),
+    }
+    rows = [
+        df.select(F.lit(name).alias("section"), "position", record_json(df).alias("record"))
+        for name, df in sections.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def snapshot_sections(
     t: ReaderTables,
     default_icon: str = DEFAULT_ICON,
@@ -63,35 +83,34 @@ def snapshot_sections(
     n_user_stars: int = 10,
 ) -> DataFrame:
     """All four sections as ``(section, position, user_key, record)`` rows, not yet written."""
-    summary = user_summary(t)
-    users = with_global_position(
-        summary, [F.col("user_name").asc_nulls_last(), F.col("user_id").asc()]
-    )
-    feeds = recent_feeds(t, n_feeds, default_icon)
-    stars = recent_stars(t, n_stars, default_icon)
+    lists = list_sections(t, default_icon, n_feeds, n_stars)
     profiles = profile_json(build_profiles(t, n_user_stars, default_icon, text_times=True))
-
-    def section(name: str, df: DataFrame) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("section"),
-            F.col("position"),
-            F.lit(None).cast("string").alias("user_key"),
-            record_json(df).alias("record"),
+    return lists.select(
+        "section", "position", F.lit(None).cast("string").alias("user_key"), "record"
+    ).unionByName(
+        profiles.select(
+            F.lit("user_data").alias("section"),
+            F.lit(None).cast("bigint").alias("position"),
+            "user_key",
+            F.col("profile").alias("record"),
         )
+    )
 
-    return reduce(
-        DataFrame.unionByName,
-        [
-            section("users", users),
-            section("new_feeds", feeds),
-            section("new_stars", stars),
-            profiles.select(
-                F.lit("user_data").alias("section"),
-                F.lit(None).cast("bigint").alias("position"),
-                "user_key",
-                F.col("profile").alias("record"),
-            ),
-        ],
+
+def read_inputs_once(t: ReaderTables, default_icon: str = DEFAULT_ICON) -> ReaderTables:
+    """The tables as they are now, stored with what site data needs: starred entries and encoded icons.
+
+    A job that computes several sections from the result sees one state of a live database in all of them, also
+    when executors are lost on the way. Entries that a stream keeps are stored already.
+    """
+    return ReaderTables(
+        users=materialize(t.users),
+        categories=materialize(t.categories),
+        feeds=materialize(t.feeds),
+        entries=t.entries if t.stored_stars else materialize(t.entries.filter(F.col("starred"))),
+        stars=t.stored_stars,
+        feed_icons=materialize(t.feed_icons),
+        icons=materialize(encode_icons(t.icons, default_icon)),
     )
 
 

@@ -4,9 +4,11 @@
    else happens (deleting against an empty site would wipe the bucket).
 2. The sync plan is computed from the manifest and the bucket inventory and written once to the
    shared folder, so every later step, and every retried task, acts on the same plan.
-3. If a store is given, executors upload the new and changed files (content type, cache policy,
-   and an ACL only when one is configured). Uploads are idempotent puts, so a retried task
-   repeats them harmlessly.
+3. If a store is given, the bodies of new and changed files are read once more and kept with their
+   own digests, so that a file changed meanwhile is sent, and listed, as it is now. Executors
+   upload them (content type, cache policy, and an ACL only when one is configured). Uploads are
+   idempotent puts, so a retried task repeats them harmlessly. Files named as entry files, which
+   lead visitors to the others, follow when all others are there.
 4. Only after all uploads finished, orphans are deleted in sorted batches of at most 1000 keys.
 5. The job reports the upload, skip and delete counts and the bucket inventory after the run.
 
@@ -86,30 +88,47 @@ def bucket_after(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def stage_uploads(plan: DataFrame, files: DataFrame, prefix: str | None = S.DEFAULT_PREFIX) -> DataFrame:
+    """The bodies that ``plan`` uploads, kept with the digests they have now.
+
+    Columns: ``key, content, md5, content_type, cache_control``. Files that are gone by now are left out.
+    """
+    changed = plan.filter(F.col("action") == "upload").select("key", "content_type", "cache_control")
+    bodies = files.filter(P.exclusion_reason(F.col("path")).isNull()).select(
+        P.object_key(F.col("path"), prefix).alias("key"), "content"
+    )
+    staged = changed.join(bodies, "key").withColumn("md5", F.md5("content"))
+    return materialize(staged.select("key", "content", "md5", "content_type", "cache_control"))
+
+
+def staged_plan(plan: DataFrame, staged: DataFrame) -> DataFrame:
+    """``plan`` with the digests of the bodies that are really sent; files gone meanwhile are no uploads."""
+    sent = staged.select("key", F.col("md5").alias("sent"))
+    joined = plan.join(sent, "key", "left").filter((F.col("action") != "upload") | F.col("sent").isNotNull())
+    return materialize(joined.withColumn("md5", F.coalesce("sent", "md5")).select(*plan.columns))
+
+
 def apply_sync(
     plan: DataFrame,
-    files: DataFrame,
+    staged: DataFrame,
     store: ObjectStore,
-    prefix: str | None = S.DEFAULT_PREFIX,
     acl: str | None = None,
     delete_orphans: bool = True,
     delete_batch_size: int = S.DELETE_BATCH_SIZE,
+    entry_keys: tuple[str, ...] = (),
 ) -> None:
     """Carry out a sync plan against ``store`` from the executors.
 
-    Upload rows are joined with the file contents by key and put with their content type, cache
-    policy and, only when one is given, ``acl``. Deletes start after every upload finished, as
-    sorted batches of at most ``delete_batch_size`` keys. Both steps are idempotent, so a retried
-    task repeats its puts or deletes harmlessly. ``plan`` should be materialized, so that every
+    ``staged`` (:func:`stage_uploads`) has the bodies to put, with their content type, cache policy and,
+    only when one is given, ``acl``; those of ``entry_keys`` follow after all others. Deletes start after every
+    upload finished, as sorted batches of at most ``delete_batch_size`` keys. All steps are idempotent, so a
+    retried task repeats its puts or deletes harmlessly. ``plan`` should be materialized, so that every
     task acts on the same plan.
     """
-    changed = plan.filter(F.col("action") == "upload").select(
-        "key", "content_type", "cache_control"
-    )
-    bodies = files.filter(P.exclusion_reason(F.col("path")).isNull()).select(
-        P.object_key(F.col("path"), prefix).alias("key"), "content"
-    )
-    changed.join(bodies, "key").foreachPartition(_upload_partition(store, acl))
+    is_entry = F.col("key").isin(*entry_keys)
+    staged.filter(~is_entry).foreachPartition(_upload_partition(store, acl))
+    if entry_keys:
+        staged.filter(is_entry).foreachPartition(_upload_partition(store, acl))
     if delete_orphans:
         batches = S.delete_batches(plan, delete_batch_size)
         batches.foreachPartition(_delete_partition(store))
@@ -125,9 +144,11 @@ def publish_site(
     html_cache_control: str = P.HTML_CACHE_CONTROL,
     asset_cache_control: str = P.ASSET_CACHE_CONTROL,
     delete_batch_size: int = S.DELETE_BATCH_SIZE,
+    entry_files: tuple[str, ...] = (),
 ) -> PublishResult:
     """Plan the sync of ``files`` (``path, content``) against ``inventory`` (``key, etag``) and,
-    when ``store`` is given, apply it. Raises :class:`EmptySiteError` for an empty site."""
+    when ``store`` is given, apply it, with ``entry_files`` (paths) uploaded last. Raises
+    :class:`EmptySiteError` for an empty site."""
     shared_dir(files.sparkSession)
     manifest = S.file_manifest(files, prefix, html_cache_control, asset_cache_control)
     S.require_files(manifest)
@@ -136,5 +157,9 @@ def publish_site(
     listing = S.object_listing(inventory, prefix)
     plan = materialize(S.sync_plan(manifest, listing, delete_orphans))
     if store is not None:
-        apply_sync(plan, files, store, prefix, acl, delete_orphans, delete_batch_size)
+        staged = stage_uploads(plan, files, prefix)
+        plan = staged_plan(plan, staged)
+        base = P.clean_prefix(prefix)
+        entry_keys = tuple(f"{base}/{path}" if base else path for path in entry_files)
+        apply_sync(plan, staged, store, acl, delete_orphans, delete_batch_size, entry_keys)
     return PublishResult(plan, S.sync_summary(plan), bucket_after(inventory, plan))

@@ -17,15 +17,17 @@ from featherlens.operators import (
     changes,
     display,
     opml,
+    profile_pages,
     profiles,
     quality,
     ranking,
     summary,
     sync,
 )
-from featherlens.plans import build, importer
+from featherlens.plans import build, importer, site_data
+from featherlens.sources.object_store import FolderStore
 from featherlens.sources.tables import read_table, read_tables
-from featherlens.workdir import new_run_dir
+from featherlens.workdir import materialize, new_run_dir
 
 # Base address of the reader application, used in subscribe links of the display reports.
 DEFAULT_APP_URL = "https://reader.example"
@@ -68,6 +70,14 @@ def run_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_json(profiles.build_profiles(read_tables(spark, tables_dir)))
 
 
+def run_profile_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut the profiles into pages and write them as objects of their own, with an index of readers and pages."""
+    pages = materialize(profile_pages.profile_pages(read_tables(spark, tables_dir)))
+    files = site_data.indexed_files(site_data.page_objects(pages))
+    site_data.write_files(files, FolderStore(new_run_dir(spark, "profile-pages")))
+    return pages
+
+
 def run_feed_url_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.feed_url_subscribers(read_table(spark, tables_dir, "feeds"))
 

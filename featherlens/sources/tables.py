@@ -16,6 +16,39 @@ from pyspark.sql import functions as F
 from featherlens import schemas
 
 
+class EntryStars:
+    """What star reports read of the entries. Streams give stored results in its place."""
+
+    def __init__(self, entries: DataFrame):
+        self.entries = entries
+
+    def per_feed(self) -> DataFrame:
+        """Starred entries per feed that has any: ``(feed_id, n)``."""
+        return self.entries.filter(F.col("starred")).groupBy("feed_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def newest_changed(self, n: int) -> DataFrame:
+        """Entries among which are the ``n`` stars changed last, those without ``changed_at`` included.
+
+        A first pass over that column alone finds how old the last of them is. The filter on it
+        reaches the scan, which then passes over files and row groups that hold older changes only.
+        """
+        stars = self.entries.filter(F.col("starred"))
+        if n == 0:
+            return stars.limit(0)
+        time = F.col("changed_at")
+        last = stars.select(time).orderBy(time.desc_nulls_first()).limit(n)
+        found = last.agg(F.min(F.unix_micros(time)).alias("since"), F.count(F.lit(1)).alias("n")).first()
+        if found.n < n:
+            return stars
+        if found.since is None:
+            return stars.filter(time.isNull())
+        return stars.filter(time.isNull() | (time >= F.timestamp_micros(F.lit(found.since))))
+
+    def newest_published(self, n: int) -> DataFrame:
+        """Entries among which are the ``n`` stars of each feed published last."""
+        return self.entries
+
+
 class ReaderTables:
     """The six tables of the reader database as lazy DataFrames.
 
@@ -36,6 +69,7 @@ class ReaderTables:
         feed_icons: DataFrame | None = None,
         icons: DataFrame | None = None,
         loader: Callable[[str], DataFrame] | None = None,
+        stars: EntryStars | None = None,
     ):
         given = dict(
             users=users,
@@ -47,6 +81,7 @@ class ReaderTables:
         )
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._loader = loader
+        self.stored_stars = stars
         missing = [n for n in self.NAMES if n not in self._frames]
         if missing and loader is None:
             raise ValueError(f"tables missing and no loader given: {missing}")
@@ -58,9 +93,18 @@ class ReaderTables:
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
-    def with_entries(self, entries: DataFrame) -> "ReaderTables":
+    @property
+    def stars(self) -> EntryStars:
+        """The stars of the entries, from stored results where a stream keeps them."""
+        return self.stored_stars or EntryStars(self.entries)
+
+    def with_entries(self, entries: DataFrame, stars: EntryStars | None = None) -> "ReaderTables":
         """The same tables with ``entries`` replaced, e.g. by the current entry versions."""
-        return ReaderTables(loader=self._loader, **{**self._frames, "entries": entries})
+        return ReaderTables(loader=self._loader, stars=stars, **{**self._frames, "entries": entries})
+
+    def with_feeds(self, feeds: DataFrame) -> "ReaderTables":
+        """The same tables with only some of the feeds."""
+        return ReaderTables(loader=self._loader, stars=self.stored_stars, **{**self._frames, "feeds": feeds})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.NAMES}

@@ -2,19 +2,17 @@
 
 Each trigger of a refresh stream
 
-1. folds the micro-batch's valid change rows into the change state, the newest change per entry
-   (:mod:`featherlens.streaming.state`), and quarantines invalid rows;
-2. re-reads the reader tables and derives the current entries: the entries table merged with the
-   change state (:func:`featherlens.operators.changes.apply_entry_changes`);
-3. recomputes each report from the current entries and writes it to a folder named after the
-   batch id.
-
-State is the stream checkpoint plus the versioned change state, which holds one row per changed
-entry however long the change log grows. Merging is an order-free ``max_by`` per
-entry, so late rows, redeliveries and un-stars need no special path: an un-starred current
-version simply drops out of every star count and list. A replayed batch rewrites its own folders,
-so a stop and restart at any point gives the same final output. There is no watermark, since any
-old entry can change at any time.
+1. merges the micro-batch's valid change rows into the entries table that the stream keeps, and rewrites
+   only the buckets that hold changed entries (:mod:`featherlens.streaming.entry_table`);
+2. reads the other reader tables once, as they are now;
+3. computes each report and writes it to a folder named after the batch id. Star counts and lists of newest stars
+   come from stored results that follow the changes (:mod:`featherlens.streaming.stars`), so only a
+   report of all starred entries reads them.
+
+Merging keeps the greatest ``(changed_at, lsn)`` per entry, so late rows, redeliveries and un-stars need no
+special path: an un-starred current version simply drops out of every star count and list. A replayed batch
+starts from the state before it and rewrites its own folders, so a stop and restart at any point gives the
+same final output. There is no watermark, since any old entry can change at any time.
 
 A report's current value is the output of the latest batch (:func:`latest_output`). A run keeps its
 newest two versions of state and outputs and removes its older ones.
@@ -22,21 +20,22 @@ newest two versions of state and outputs and removes its older ones.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featherlens.functions.icons import DEFAULT_ICON
-from featherlens.operators import catalog, changes, ranking, summary
-from featherlens.plans import build, publish
+from featherlens.operators import catalog, ranking, summary
+from featherlens.plans import publish
+from featherlens.plans.site import build_and_publish
 from featherlens.sources.tables import ReaderTables, read_tables
-from featherlens.streaming import state
+from featherlens.streaming.buckets import DEFAULT_WIDTH
+from featherlens.streaming.entry_table import EntryTable
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
-from featherlens.streaming.versions import RunVersions
-from featherlens.workdir import materialize, new_run_dir, temporary_stages
+from featherlens.streaming.stars import StarStore
+from featherlens.streaming.versions import RunVersions, latest_version, version_path
+from featherlens.workdir import new_run_dir, temporary_stages
 
 DEFAULT_REFRESH_SECONDS = 3600
 # The change log in an export folder. As a pattern it matches a single file and a folder of part files;
@@ -46,47 +45,43 @@ CHANGE_LOG = "entry_changes.parque[t]"
 Report = Callable[[ReaderTables], DataFrame]
 
 
-def current_tables(t: ReaderTables, changes_now: DataFrame) -> ReaderTables:
-    """The reader tables with entries at their current version, given the change state."""
-    return t.with_entries(changes.apply_entry_changes(t.entries, changes_now))
-
-
 def _output_path(work_dir: str, name: str) -> str:
     return os.path.join(work_dir, "outputs", name)
 
 
 def latest_output(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
     """The output of report ``name`` written by the latest committed batch."""
-    return state.latest_output(spark, _output_path(work_dir, name))
+    path = _output_path(work_dir, name)
+    out = latest_version(spark, path)
+    if out is None:
+        raise FileNotFoundError(f"no committed output below {path}")
+    return out
 
 
-def start_refresh(
+def _start(
     source: DataFrame,
     load_tables: Callable[[], ReaderTables],
     work_dir: str,
-    reports: dict[str, Report],
-    available_now: bool = False,
-    interval_seconds: int = DEFAULT_REFRESH_SECONDS,
-    after_batch: Callable[[ReaderTables, int], None] | None = None,
+    outputs: list[str],
+    refresh: Callable[[ReaderTables, int], None],
+    available_now: bool,
+    interval_seconds: int,
+    n_stars: int,
+    n_user_stars: int,
+    width: int = DEFAULT_WIDTH,
 ):
-    """Start a refresh stream that keeps ``reports`` current; returns the ``StreamingQuery``.
-
-    ``load_tables`` is called on every trigger, so changes to the other reader tables are picked
-    up too. ``after_batch`` runs once the reports of a batch are written (e.g. to publish).
-    """
-    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
+    """Start a stream that calls ``refresh`` with the current tables after merging each batch."""
+    entries = EntryTable(work_dir, lambda: load_tables().entries, width)
+    stars = StarStore(os.path.join(work_dir, "stars"), n_stars, n_user_stars)
     versions = RunVersions()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages():
-            current = current_tables(load_tables(), change_state.update(batch, batch_id))
-            for name, report in reports.items():
-                report(current).write.mode("overwrite").parquet(
-                    state.version_path(_output_path(work_dir, name), batch_id)
-                )
-            if after_batch is not None:
-                after_batch(current, batch_id)
-        versions.finish(batch_id, [change_state.state_path, *(_output_path(work_dir, n) for n in reports)])
+            changed = entries.update(batch, batch_id)
+            current = entries.entries(batch.sparkSession)
+            t = load_tables()
+            refresh(t.with_entries(current, stars.after(changed, batch_id, current)), batch_id)
+        versions.finish(batch_id, [_output_path(work_dir, name) for name in outputs])
 
     writer = source.writeStream.foreachBatch(run_batch).option(
         "checkpointLocation", os.path.join(work_dir, "checkpoint")
@@ -98,6 +93,34 @@ def start_refresh(
     return writer.start()
 
 
+def start_refresh(
+    source: DataFrame,
+    load_tables: Callable[[], ReaderTables],
+    work_dir: str,
+    reports: dict[str, Report],
+    available_now: bool = False,
+    interval_seconds: int = DEFAULT_REFRESH_SECONDS,
+    n_stars: int = 20,
+    n_user_stars: int = 10,
+    width: int = DEFAULT_WIDTH,
+):
+    """Start a refresh stream that keeps ``reports`` current; returns the ``StreamingQuery``.
+
+    ``load_tables`` is called on every trigger, so changes to the other reader tables are picked up too; its
+    entries are read by the first one only and follow the changes from then on. Reports of up to ``n_stars`` stars
+    in all or ``n_user_stars`` per reader are served from stored lists. ``width`` is the number of entry ids per
+    bucket.
+    """
+
+    def refresh(current: ReaderTables, batch_id: int) -> None:
+        for name, report in reports.items():
+            report(current).write.mode("overwrite").parquet(version_path(_output_path(work_dir, name), batch_id))
+
+    return _start(
+        source, load_tables, work_dir, list(reports), refresh, available_now, interval_seconds, n_stars, n_user_stars, width
+    )
+
+
 def _run_to_end(spark: SparkSession, tables_dir: str, name: str, report: Report) -> DataFrame:
     work = new_run_dir(spark, f"stream-{name}")
     query = start_refresh(
@@ -140,70 +163,6 @@ def run_ingest_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.accepted(spark)
 
 
-# ---------------------------------------------------------------------------------------------
-# The site refresh: rebuild the four data sections and publish the site after every trigger.
-
-
-#: Content of ``data.json``: the file of each list, and the folder with one file per reader.
-DATA_INDEX = {
-    "new_feeds": "data/new_feeds.json",
-    "new_stars": "data/new_stars.json",
-    "users": "data/users/",
-    "user_data": "data/profiles/",
-}
-
-
-def site_objects(snapshot: DataFrame) -> DataFrame:
-    """The generated data files of a snapshot as ``(path, content)`` site files.
-
-    ``data/new_feeds.json`` and ``data/new_stars.json`` hold their (at most ``n``) records as a JSON
-    array in position order; each reader's summary and profile are objects of their own
-    (``data/users/<user_id>.json``, ``data/profiles/<user_key>.json``), so a reader whose data did
-    not change keeps an unchanged object and is skipped by the sync. ``data.json`` says where each
-    section is.
-    """
-    spark = snapshot.sparkSession
-    lists = (
-        snapshot.filter(F.col("section").isin("new_feeds", "new_stars"))
-        .groupBy("section")
-        .agg(
-            F.concat(
-                F.lit("["),
-                F.array_join(
-                    F.transform(
-                        F.array_sort(F.collect_list(F.struct("position", "record"))),
-                        lambda x: x["record"],
-                    ),
-                    ",",
-                ),
-                F.lit("]"),
-            ).alias("text")
-        )
-    )
-    # A list without records is an empty array, not a missing file.
-    lists = (
-        spark.createDataFrame([("new_feeds",), ("new_stars",)], "section string")
-        .join(lists, "section", "left")
-        .select(
-            F.format_string("data/%s.json", "section").alias("path"),
-            F.coalesce("text", F.lit("[]")).alias("text"),
-        )
-    )
-    index = spark.createDataFrame([("data.json", json.dumps(DATA_INDEX))], "path string, text string")
-    users = snapshot.filter(F.col("section") == "users").select(
-        F.concat(
-            F.lit("data/users/"), F.get_json_object("record", "$.user_id"), F.lit(".json")
-        ).alias("path"),
-        F.col("record").alias("text"),
-    )
-    profiles = snapshot.filter(F.col("section") == "user_data").select(
-        F.concat(F.lit("data/profiles/"), F.col("user_key"), F.lit(".json")).alias("path"),
-        F.col("record").alias("text"),
-    )
-    generated = index.unionByName(lists).unionByName(users).unionByName(profiles)
-    return generated.select("path", F.encode("text", "UTF-8").alias("content"))
-
-
 def start_site_refresh(
     source: DataFrame,
     load_tables: Callable[[], ReaderTables],
@@ -219,57 +178,28 @@ def start_site_refresh(
     prefix: str = "site",
     store: publish.ObjectStore | None = None,
 ):
-    """Start the site refresh stream.
-
-    After each trigger the snapshot is rebuilt from the current entries (written to
-    ``work_dir/outputs/site/batch_id=<n>``) and the site, the static files plus the generated data
-    files, is published against the bucket inventory left by the previous batch (or
-    ``initial_bucket``). Each batch's bucket inventory is written to
-    ``work_dir/outputs/bucket/batch_id=<n>``. With ``store``, each batch's plan is also applied to
-    that object store client (uploads, then sorted delete batches).
+    """Start the site refresh: build and publish the site after every trigger.
+
+    The site data is built from the current entries and published with the static files
+    (:func:`featherlens.plans.site.build_and_publish`) against the bucket inventory left by the previous
+    batch, or ``initial_bucket``. Each batch's inventory is written to ``work_dir/outputs/bucket/batch_id=<n>``.
+    With ``store``, each batch's plan is also applied to that object store client.
     """
     spark = source.sparkSession
-    change_state = state.ChangeState(os.path.join(work_dir, "changes"))
-    site_path = _output_path(work_dir, "site")
     bucket_path = _output_path(work_dir, "bucket")
-    versions = RunVersions()
-
-    def previous_bucket(batch_id: int) -> DataFrame:
-        earlier = state.latest_version(spark, bucket_path, before=batch_id)
-        return initial_bucket if earlier is None else earlier
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_stages():
-            refresh(batch, batch_id)
-        versions.finish(batch_id, [change_state.state_path, site_path, bucket_path])
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        current = current_tables(load_tables(), change_state.update(batch, batch_id))
-        # Every section looks at stars only; merged once, they are the same for all sections.
-        current = current.with_entries(materialize(current.entries.filter("starred")))
-        out = state.version_path(site_path, batch_id)
-        snapshot = build.snapshot_sections(current, default_icon, n_feeds, n_stars, n_user_stars)
-        snapshot.write.mode("overwrite").parquet(out)
-        written = spark.read.parquet(out)
-        generated = site_objects(written)
-        # A generated data file replaces a static file at the same path.
-        static = load_static_files().select("path", "content").join(
-            generated.select("path"), "path", "left_anti"
-        )
-        files = static.unionByName(generated)
-        result = publish.publish_site(files, previous_bucket(batch_id), prefix=prefix, store=store)
-        result.bucket.write.mode("overwrite").parquet(state.version_path(bucket_path, batch_id))
-
     for name, n in (("n_feeds", n_feeds), ("n_stars", n_stars), ("n_user_stars", n_user_stars)):
         ranking.check_limit(n, name)
-    writer = source.writeStream.foreachBatch(run_batch).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
+
+    def refresh(current: ReaderTables, batch_id: int) -> None:
+        earlier = latest_version(spark, bucket_path, before=batch_id)
+        inventory = initial_bucket if earlier is None else earlier
+        limits = default_icon, n_feeds, n_stars, n_user_stars
+        result = build_and_publish(current, load_static_files(), inventory, store, *limits, prefix=prefix)
+        result.bucket.write.mode("overwrite").parquet(version_path(bucket_path, batch_id))
+
+    return _start(
+        source, load_tables, work_dir, ["bucket"], refresh, available_now, interval_seconds, n_stars, n_user_stars
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-    return writer.start()
 
 
 # Reference SQL (DuckDB dialect) over the change log, used by the tests.

@@ -2,8 +2,8 @@
 
 Both logs are read by one stream. Each trigger merges the new changes into the copy and takes out every
 entry deleted so far, so a version that arrives after its entry's deletion brings nothing back. The copy keeps
-the ``lsn`` of merged rows, which makes the result independent of how the logs interleave. Copy and deleted ids
-are written per batch id: a replayed batch starts from the versions before it and rewrites its own.
+the ``lsn`` of merged rows, which makes the result independent of how the logs interleave. Only the buckets that
+hold changed or deleted entries are read and written (:mod:`featherlens.streaming.entry_table`).
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens import schemas
-from featherlens.operators.changes import merge_entry_changes
 from featherlens.sources.tables import read_table
+from featherlens.streaming.buckets import DEFAULT_WIDTH
+from featherlens.streaming.entry_table import EntryTable
 from featherlens.streaming.ingest import change_stream
 from featherlens.streaming.jobs import CHANGE_LOG
-from featherlens.streaming.versions import RunVersions, latest_version, version_path
-from featherlens.workdir import new_run_dir
+from featherlens.workdir import new_run_dir, temporary_stages
 
 DEFAULT_MIRROR_SECONDS = 60
 # As a pattern, so that it matches a single file as well as a folder of part files.
@@ -39,27 +39,19 @@ def start_mirror(
     work_dir: str,
     available_now: bool = False,
     interval_seconds: int = DEFAULT_MIRROR_SECONDS,
+    width: int = DEFAULT_WIDTH,
 ):
     """Start the mirror; returns the ``StreamingQuery``. See :func:`mirrored_entries` for its result.
 
     ``load_entries`` gives the table to start from and is only used until a first batch is written below
     ``work_dir``. A query started again with the same ``work_dir`` goes on where the last one stopped.
+    ``width`` is the number of entry ids per bucket.
     """
-    copy_path, deleted_path = os.path.join(work_dir, "entries"), os.path.join(work_dir, "deleted")
-    versions = RunVersions()
+    copy = EntryTable(work_dir, load_entries, width)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deleted = batch.filter("deleted").select("id")
-        earlier = latest_version(spark, deleted_path, before=batch_id)
-        if earlier is not None:
-            deleted = deleted.unionByName(earlier)
-        deleted.distinct().write.mode("overwrite").parquet(version_path(deleted_path, batch_id))
-        deleted = spark.read.schema("id bigint").parquet(version_path(deleted_path, batch_id))
-        copy = latest_version(spark, copy_path, before=batch_id)
-        merged = merge_entry_changes(load_entries() if copy is None else copy, batch.filter("NOT deleted"))
-        merged.join(deleted, "id", "left_anti").write.mode("overwrite").parquet(version_path(copy_path, batch_id))
-        versions.finish(batch_id, [copy_path, deleted_path])
+        with temporary_stages():
+            copy.update(batch, batch_id)
 
     log = changes.withColumn("deleted", F.lit(False)).unionByName(
         deletions.select("id", F.lit(True).alias("deleted")), allowMissingColumns=True
@@ -74,8 +66,7 @@ def start_mirror(
 
 def mirrored_entries(spark: SparkSession, work_dir: str) -> DataFrame | None:
     """The copy after the latest finished batch, with the columns of entries; None before the first."""
-    copy = latest_version(spark, os.path.join(work_dir, "entries"))
-    return None if copy is None else copy.select(*schemas.ENTRY_COLUMNS)
+    return EntryTable(work_dir, lambda: None).entries(spark)
 
 
 def run_mirror_entries_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,3 +45,24 @@ def test_publish_plans_a_scanned_site(spark, data_root, scratch, capsys):
     assert counts == {"uploaded": 3, "skipped": 0, "deleted": 1}
     keys = sorted(r.key for r in spark.read.parquet(os.path.join(out, "bucket")).collect())
     assert keys == ["other/a", "site/.keep", "site/css/a.css", "site/index.html"]
+
+
+def test_site_is_built_and_published(spark, data_root, scratch, capsys):
+    tables = os.path.join(data_root, "sf0.001")
+    site, bucket, inventory = (os.path.join(scratch, x) for x in ("site", "bucket", "inventory"))
+    os.makedirs(site)
+    # Made-up site folder for the test.
+    for name in ("index.html", "data.json"):
+        with open(os.path.join(site, name), "w") as f:
+            f.write("old")
+    spark.createDataFrame([], "key string, etag string").write.parquet(inventory)
+    args = ["site", "--tables", tables, "--site", site, "--bucket", bucket, "--prefix", "s"]
+    assert main([*args, "--inventory", inventory, "--out", os.path.join(scratch, "1")], spark) == 0
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first["uploaded"] > 2 and first["skipped"] == first["deleted"] == 0
+    with open(os.path.join(bucket, "s", "data.json")) as f:
+        assert json.load(f)["entries"]
+    again = ["--inventory", os.path.join(scratch, "1", "bucket"), "--out", os.path.join(scratch, "2")]
+    assert main([*args, *again], spark) == 0
+    second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert second == {"uploaded": 0, "skipped": first["uploaded"], "deleted": 0}

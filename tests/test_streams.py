@@ -16,8 +16,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from featherlens.operators import catalog, changes, ranking, summary
+from featherlens.plans import build
+from featherlens.plans.site_data import read_site_data
+from featherlens.sources.object_store import FolderStore
 from featherlens.sources.tables import read_table, read_tables
-from featherlens.streaming import jobs, state
+from featherlens.streaming import jobs
+from featherlens.streaming.entry_table import EntryTable
 from featherlens.streaming.ingest import ChangeTable, change_stream, ingest_entry_changes
 from featherlens.streaming.versions import RunVersions, committed_versions, version_path
 from featherlens.workdir import shared_dir
@@ -89,21 +93,19 @@ def test_refresh_reports_equal_batch_after_restart(spark, change_files, scratch)
             work,
             reports,
             available_now=True,
+            width=700,
         ).awaitTermination()
 
     _arrive(files[:2], incoming)
     run()
     _arrive(files[2:], incoming)
     run()
-    con = duck(tables_dir)
     t = read_tables(spark, tables_dir)
     log = read_table(spark, tables_dir, "entry_changes")
     fresh = t.with_entries(changes.apply_entry_changes(t.entries, log))
-    kept = state.ChangeState(os.path.join(work, "changes")).current(spark)
-    distinct_ids = con.execute(
-        "SELECT count(DISTINCT id) FROM entry_changes WHERE changed_at IS NOT NULL AND lsn IS NOT NULL"
-    ).fetchone()[0]
-    assert kept.count() == kept.select("id").distinct().count() == distinct_ids
+    kept = EntryTable(work, lambda: None).entries(spark)
+    ok, differences = same_rows(rows_of_spark(kept), rows_of_spark(fresh.entries))
+    assert ok, differences
     for name, report in reports.items():
         result, expected = jobs.latest_output(spark, work, name), report(fresh)
         assert result.columns == expected.columns, name
@@ -149,11 +151,10 @@ def test_a_run_keeps_its_newest_two_versions(spark, scratch):
 
 
 def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scratch):
-    from featherlens.plans import build
-
     tables_dir, files, incoming = change_files
     work = os.path.join(scratch, "site-refresh")
     stages_before = _stage_folders(spark)
+    store = FolderStore(os.path.join(scratch, "store"))
 
     def run():
         jobs.start_site_refresh(
@@ -163,6 +164,7 @@ def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scra
             read_table(spark, tables_dir, "bucket_objects"),
             work,
             available_now=True,
+            store=store,
         ).awaitTermination()
 
     _arrive(files[:2], incoming)
@@ -181,10 +183,9 @@ def test_site_refresh_equals_fresh_build_after_restart(spark, change_files, scra
             for r in df.collect()
         )
 
-    assert parsed(jobs.latest_output(spark, work, "site")) == parsed(fresh)
+    assert parsed(read_site_data(spark, store)) == parsed(fresh)
     bucket = {r.key: r for r in jobs.latest_output(spark, work, "bucket").collect()}
-    assert "site/data/new_stars.json" in bucket and "site/index.html" in bucket
-    index = json.dumps(jobs.DATA_INDEX).encode()
-    assert bucket["site/data.json"].etag == hashlib.md5(index).hexdigest()
+    assert "site/index.html" in bucket
+    assert bucket["site/data.json"].etag == hashlib.md5(store.get_object("site/data.json")).hexdigest()
     assert all('"' not in r.etag for r in bucket.values())
     assert not any(k.startswith("site/") and k.endswith("/") for k in bucket)
