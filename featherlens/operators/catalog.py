@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featherlens.functions.icons import DEFAULT_ICON, icon_data_uri
+from featherlens.operators.ordering import DICTIONARY, text_keys, with_global_position
 from featherlens.operators.skew import key_counts, skew_join
 from featherlens.sources.tables import ReaderTables
 
@@ -158,6 +159,21 @@ def feed_catalog(
     return rows.select(*cols)
 
 
+def listing_order(t: ReaderTables, collation: str | None = DICTIONARY) -> DataFrame:
+    """Every feed's place in the site's listing: by owner, category and title, each NULL last, then by id.
+
+    Names sort as in a dictionary, or by another of Spark's collations, or by code point with None. Icons play no part, so
+    there is one row per feed. Columns: ``position, feed_id, user_name, feed_category, feed_title``.
+    """
+    users = t.users.select(F.col("id").alias("user_id"), F.col("username").alias("user_name"))
+    categories = t.categories.select(F.col("id").alias("category_id"), F.col("title").alias("feed_category"))
+    feeds = t.feeds.select(F.col("id").alias("feed_id"), "user_id", "category_id", F.col("title").alias("feed_title"))
+    names = ["user_name", "feed_category", "feed_title"]
+    rows = feeds.join(users, "user_id", "left").join(categories, "category_id", "left").select("feed_id", *names)
+    order = [key for name in names for key in text_keys(F.col(name), collation)]
+    return with_global_position(rows, [*order, F.col("feed_id")]).select("position", "feed_id", *names)
+
+
 def starred_entry_facts(entries: DataFrame) -> DataFrame:
     """Entries with ``starred`` true (NULL is not true), with entry columns renamed for reports."""
     return entries.filter(F.col("starred")).select(

@@ -97,6 +97,27 @@ def entry_history(entries: DataFrame, changes: DataFrame, deletions: DataFrame)
     )
 
 
+def star_periods(history: DataFrame) -> DataFrame:
+    """From when to when each entry was starred, from the rows of :func:`entry_history`.
+
+    A period is a longest unbroken run of an entry's starred versions, so retitling a starred entry neither ends
+    nor starts one. ``ended_at`` is when it was un-starred or deleted, NULL while ``is_open`` and where that time
+    isn't known. Columns: ``id, period`` (from 1), ``starred_at, ended_at, is_open, versions``.
+    """
+    starred = history.filter("starred")
+    line = Window.partitionBy("id").orderBy("version")
+    # Versions are numbered without gaps, so those of one run share the difference to their own numbering.
+    runs = starred.withColumn("run", F.col("version") - F.row_number().over(line))
+    periods = runs.groupBy("id", "run").agg(
+        F.min_by("valid_from", "version").alias("starred_at"),
+        F.max_by("valid_to", "version").alias("ended_at"),
+        F.max_by("is_current", "version").alias("is_open"),
+        F.count("*").alias("versions"),
+    )
+    number = F.row_number().over(Window.partitionBy("id").orderBy("run")).cast("bigint")
+    return periods.withColumn("period", number).select("id", "period", "starred_at", "ended_at", "is_open", "versions")
+
+
 def stale_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """Change-log rows that never become their entry's current version, with the reason.
 

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from featherlens.workdir import materialize
 
 
+#: Sorts texts as a dictionary does, whatever the language: by letters, then accents, then case.
+DICTIONARY = "UNICODE"
+
+
+def text_keys(text: Column, collation: str | None = None) -> list[Column]:
+    """What to sort by so that ``text`` is in order, NULL last.
+
+    Without ``collation`` texts compare by code point, so that ``Z`` comes before ``a``. With one of Spark's collations,
+    such as :data:`DICTIONARY`, they compare by its rules, and by code point where these see no difference.
+    """
+    by_rules = [] if collation is None else [F.collate(text, collation)]
+    return [text.isNull(), *by_rules, text]
+
+
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` plus ``name``: the 1-based position of each row in ``order``.
 

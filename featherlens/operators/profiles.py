@@ -1,7 +1,7 @@
 """Nested per-reader documents: feeds grouped by category, and the profile the site publishes.
 
-Catalog order is ``user_name, feed_category, feed_title`` ascending with NULL last (binary, i.e.
-code-point, comparison), then ``feed_id`` and the link's ``icon_id``. Lists keep that order. Spark
+Catalog order is ``user_name, feed_category, feed_title`` ascending with NULL last (by code point
+unless a collation is given), then ``feed_id`` and the link's ``icon_id``. Lists keep that order. Spark
 sorts structs field by field with NULL first, so every nullable sort key is preceded by an
 ``IS NULL`` flag, which puts NULLs last.
 
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.functions.timefmt import utc_text
 from featherlens.operators.catalog import FEED_ROW_COLUMNS, STAR_ROW_COLUMNS, feed_catalog
+from featherlens.operators.ordering import text_keys
 from featherlens.operators.ranking import user_recent_stars
 from featherlens.sources.tables import ReaderTables
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _nulls_last(col: str) -> list[Column]:
-    return [F.col(col).isNull(), F.col(col)]
-
-
 def _sorted_values(sort_keys: list[Column], value: Column) -> Column:
     """``collect_list`` of ``value`` ordered by ``sort_keys`` (NULL-aware struct sort)."""
     keyed = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)], value.alias("v"))
@@ -46,17 +43,18 @@ def _reader_key_columns(df: DataFrame) -> list[str]:
     return ["_k", "_knull"] if "_k" in df.columns else []
 
 
-def user_categories(catalog: DataFrame) -> DataFrame:
+def user_categories(catalog: DataFrame, collation: str | None = None) -> DataFrame:
     """Each reader's catalog rows grouped by category title.
 
     ``catalog`` is :func:`feed_catalog` with ``keep_icon_id``. One row per distinct
     ``(user_id, feed_category)``; NULL reader and NULL title are group values of their own, and two
     categories of one reader with the same title merge. ``feeds`` lists the group's catalog rows in
     catalog order; ``user_name`` and ``id`` come from the group's last row. Categories without
-    feeds do not appear. Columns: ``user_id, user_name, title, id, feeds``.
+    feeds do not appear. ``collation`` sets how titles sort
+    (:func:`featherlens.operators.ordering.text_keys`). Columns: ``user_id, user_name, title, id, feeds``.
     """
     row = F.struct(*[F.col(c) for c in FEED_ROW_COLUMNS])
-    order = _nulls_last("feed_title") + [F.col("feed_id"), F.col("icon_id").isNull(), F.col("icon_id")]
+    order = text_keys(F.col("feed_title"), collation) + [F.col("feed_id"), F.col("icon_id").isNull(), F.col("icon_id")]
     keys = _reader_key_columns(catalog)
     grouped = catalog.groupBy(*keys, "user_id", "feed_category").agg(
         _sorted_values(order, row).alias("feeds")
@@ -94,7 +92,7 @@ def _star_struct(with_text_times: bool) -> Column:
 
 
 def user_profiles(
-    categories: DataFrame, stars: DataFrame, text_times: bool = False
+    categories: DataFrame, stars: DataFrame, text_times: bool = False, collation: str | None = None
 ) -> DataFrame:
     """One nested profile per reader key: ``(user_id, name, feed_categories, stars)``.
 
@@ -109,7 +107,7 @@ def user_profiles(
     if not _reader_key_columns(categories):
         categories = with_reader_key(categories)
     by_reader = categories.groupBy("_k", "_knull").agg(
-        _sorted_values(_nulls_last("title"), cat_value).alias("feed_categories"),
+        _sorted_values(text_keys(F.col("title"), collation), cat_value).alias("feed_categories"),
         F.max_by("user_name", F.struct(F.col("title").isNull(), F.col("title"))).alias("name"),
     )
     star_lists = with_reader_key(stars).groupBy("_k", "_knull").agg(
@@ -163,7 +161,11 @@ def profile_json(profiles: DataFrame) -> DataFrame:
 
 
 def build_profiles(
-    t: ReaderTables, n_user_stars: int = 10, default_icon: str = DEFAULT_ICON, text_times: bool = True
+    t: ReaderTables,
+    n_user_stars: int = 10,
+    default_icon: str = DEFAULT_ICON,
+    text_times: bool = True,
+    collation: str | None = None,
 ) -> DataFrame:
     """:func:`user_profiles` computed from the reader tables.
 
@@ -171,6 +173,6 @@ def build_profiles(
     grouped within that partitioning, and the join with the star lists reuses it.
     """
     catalog = with_reader_key(feed_catalog(t, default_icon, keep_icon_id=True))
-    categories = user_categories(catalog.repartition("_k", "_knull"))
+    categories = user_categories(catalog.repartition("_k", "_knull"), collation)
     stars = user_recent_stars(t, n_user_stars, default_icon)
-    return user_profiles(categories, stars, text_times)
+    return user_profiles(categories, stars, text_times, collation)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from featherlens.functions.icons import DEFAULT_ICON
 from featherlens.functions.timefmt import utc_text
 from featherlens.operators.catalog import encode_icons
-from featherlens.operators.ordering import with_global_position
+from featherlens.operators.ordering import text_keys, with_global_position
 from featherlens.operators.profiles import build_profiles, json_scalar, profile_json
 from featherlens.operators.ranking import check_limit, recent_feeds, recent_stars
 from featherlens.operators.summary import user_summary
@@ -57,11 +57,15 @@ def record_json(df: DataFrame, exclude: tuple[str, ...] = ("position",)) -> Colu
 
 
 def list_sections(
-    t: ReaderTables, default_icon: str = DEFAULT_ICON, n_feeds: int = 20, n_stars: int = 20
+    t: ReaderTables,
+    default_icon: str = DEFAULT_ICON,
+    n_feeds: int = 20,
+    n_stars: int = 20,
+    collation: str | None = None,
 ) -> DataFrame:
     """The numbered sections ``users``, ``new_feeds`` and ``new_stars`` as ``(section, position, record)`` rows."""
     users = with_global_position(
-        user_summary(t), [F.col("user_name").asc_nulls_last(), F.col("user_id").asc()]
+        user_summary(t), [*text_keys(F.col("user_name"), collation), F.col("user_id")]
     )
     sections = {
         "users": users,
@@ -81,10 +85,14 @@ def snapshot_sections(
     n_feeds: int = 20,
     n_stars: int = 20,
     n_user_stars: int = 10,
+    collation: str | None = None,
 ) -> DataFrame:
-    """All four sections as ``(section, position, user_key, record)`` rows, not yet written."""
-    lists = list_sections(t, default_icon, n_feeds, n_stars)
-    profiles = profile_json(build_profiles(t, n_user_stars, default_icon, text_times=True))
+    """All four sections as ``(section, position, user_key, record)`` rows, not yet written.
+
+    ``collation`` sets how names and titles sort; by code point without one.
+    """
+    lists = list_sections(t, default_icon, n_feeds, n_stars, collation)
+    profiles = profile_json(build_profiles(t, n_user_stars, default_icon, collation=collation))
     return lists.select(
         "section", "position", F.lit(None).cast("string").alias("user_key"), "record"
     ).unionByName(

@@ -16,6 +16,7 @@ from featherlens.operators import (
     catalog,
     changes,
     display,
+    folders,
     opml,
     profile_pages,
     profiles,
@@ -129,6 +130,21 @@ def run_entry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_star_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.star_periods(run_entry_history(spark, tables_dir))
+
+
+def run_site_listing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.listing_order(read_tables(spark, tables_dir))
+
+
+def run_folder_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the folders of site and bucket; the digests are written, for the next sync to compare with."""
+    manifest = sync.file_manifest(read_table(spark, tables_dir, "site_files"))
+    listing = sync.object_listing(read_table(spark, tables_dir, "bucket_objects"))
+    return materialize(folders.compare_folders(manifest, listing))
+
+
 def run_stale_entry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.stale_entry_changes(
         read_table(spark, tables_dir, "entries"), read_table(spark, tables_dir, "entry_changes")
