@@ -14,7 +14,6 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -88,7 +87,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return joined.mapInArrow(_text_rows, schema).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-@lru_cache(1 << 16)
 def _is_mark(name: str) -> bool:
     words = {word for word in re.split(r"[^a-z]+", name) if word}
     return bool(words & _MARKS) and words <= _MARKS | _BESIDE

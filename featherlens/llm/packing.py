@@ -9,10 +9,9 @@ A shard leaves a few sequences open at its end, out of thousands.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -20,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featherlens.llm.words import numbered, text_buffers
+from featherlens.llm.worker import kept_in_worker
 from featherlens.workdir import materialize
 
 LENGTH = 2048
 END_ID = 0
 SHARD_PIECES = 1 << 14
-KNOWN_WORDS = 500_000
-TEXTS_AT_ONCE = 32
+KNOWN_WORDS = 1_000_000
+BLOCK_BYTES = 1 << 22
 
-_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n]|\Z)")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -56,26 +56,39 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
-def _split(text: str) -> list[str]:
-    """Parts of the text that the tokenizer treats one by one, written alike where it makes no difference.
+class Encoder:
+    """The tokenizer of a file, with a shorter way for words of nothing but lower-case letters."""
 
-    It ignores case and separates a single comma or full stop from the word before it. Texts that may
-    hold its special tokens, which are read as written, are only cut at spaces and line feeds.
-    """
-    if "<|" not in text:
-        text = _STOP.sub(rb" \1", text.encode().lower()).decode()
-    return text.replace("\n", " ").split(" ")
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+
+    def __call__(self, texts: list[str]):
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
+    def letters(self, word: str) -> bytes:
+        """The ids of a word that neither normalization nor splitting would change."""
+        return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
 
-def _word_ids(words: set[str], encode) -> Iterator[tuple[str, bytes]]:
+
+def _word_ids(words: list[bytes], encode: Encoder) -> Iterator[tuple[bytes, bytes]]:
     """Each word with its ids.
 
     Encoding one line with a bar between words is quicker than encoding them one by one. A bar alone is
     one token, which no word without a bar yields; words that hold one are encoded by themselves.
     """
-    barred = [word for word in words if "|" in word]
-    plain = list(words.difference(barred))
-    line, bar, *others = encode([" | ".join(plain), "|", *barred])
+    barred, plain = [], []
+    for word in words:
+        if word.isalpha() and word.islower():
+            yield word, encode.letters(word.decode())
+        elif b"|" in word:
+            barred.append(word)
+        else:
+            plain.append(word)
+    line, bar, *others = encode([b" | ".join(plain).decode(), "|", *[word.decode() for word in barred]])
     ids = np.array(line.ids, "<u4")
     ends = 4 * np.append(np.flatnonzero(ids == bar.ids[0]), len(ids))
     raw, at = ids.tobytes(), 0
@@ -86,31 +99,62 @@ def _word_ids(words: set[str], encode) -> Iterator[tuple[str, bytes]]:
         yield word, np.array(found.ids, "<u4").tobytes()
 
 
-def token_bytes(texts: pa.Array, encode, known: dict[str, bytes]) -> Iterator[bytes]:
+def _ids_of(words: list[bytes], encode: Encoder, known: dict[bytes, bytes]) -> list[bytes]:
+    """The ids of every word; ``known`` keeps those seen before."""
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    known.update(_word_ids(list(set(words).difference(known)), encode))
+    return list(map(known.__getitem__, words))
+
+
+def token_bytes(texts: pa.Array, encode: Encoder, known: dict[bytes, bytes]) -> Iterator[bytes]:
     """The little-endian 32-bit token ids of each text.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its words in a
-    row. ``known`` keeps the ids of words seen before.
+    row. It ignores case, and separates a single comma or full stop from the word before it, so the words are taken in lower
+    case and without these. Only distinct words meet the tokenizer. Texts that
+    may hold the tokenizer's special tokens, which are read as written, are only cut at spaces and line feeds.
     """
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        some = texts.slice(first, TEXTS_AT_ONCE).to_pylist()
-        words = [_split(text or "") for text in some]
-        wanted = set().union(*words)
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        known.update(_word_ids(wanted.difference(known), encode))
-        for own in words:
-            yield b"".join(map(known.__getitem__, own))
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str):
-    """The tokenizer and the ids of words it has seen, kept for all tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    at, data = text_buffers(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK_BYTES, "right")) - 1)
+        yield from _block_tokens(data[at[first] : at[last]], at[first : last + 1] - at[first], encode, known)
+        first = last
+
+
+def _block_tokens(data: np.ndarray, text_at: np.ndarray, encode: Encoder, known: dict[bytes, bytes]) -> Iterator[bytes]:
+    n = len(data)
+    low = np.frombuffer(data.tobytes().lower(), np.uint8)
+    space = np.ones(n + 1, bool)
+    space[:n] = (low == ord(" ")) | (low == ord("\n"))
+    begins, closes = np.zeros(n + 1, bool), np.zeros(n + 1, bool)
+    begins[text_at] = True
+    closes[text_at[1:][text_at[1:] > 0] - 1] = True
+    stop = np.zeros(n + 1, bool)
+    # Unsigned bytes: what lies before "a" or "0" is far beyond them.
+    plain = (low[:-1] - np.uint8(ord("a")) < 26) | (low[:-1] - np.uint8(ord("0")) < 10)
+    stop[1:n] = ((low[1:] == ord(".")) | (low[1:] == ord(","))) & plain
+    stop[:n] &= ~begins[:n] & (space[1:] | closes[:n])
+    before = np.append(True, space[:n])
+    starts = np.flatnonzero(~space & (begins | before[: n + 1] | stop))
+    ends = np.flatnonzero(~space[:n] & (closes[:n] | space[1:] | stop[1:])) + 1
+    words, distinct = numbered(ends - starts, low[~space[:n]])
+    ids = _ids_of(distinct, encode, known)
+    words, word_at = words.tolist(), np.searchsorted(starts, text_at).tolist()
+    special = np.searchsorted(text_at, np.flatnonzero((data[:-1] == 60) & (data[1:] == 124)), "right") - 1
+    special = set(special.tolist())
+    for row in range(len(text_at) - 1):
+        if row in special:
+            own = data[text_at[row] : text_at[row + 1]].tobytes().replace(b"\n", b" ").split(b" ")
+            yield b"".join(_ids_of(own, encode, known))
+        else:
+            yield b"".join(map(ids.__getitem__, words[word_at[row] : word_at[row + 1]]))
 
-    known: dict[str, bytes] = {}
-    return partial(Tokenizer.from_file(tokenizer_file).encode_batch_fast, add_special_tokens=False), known
+
+def _encoder(tokenizer_file: str) -> tuple[Encoder, dict[bytes, bytes]]:
+    """The tokenizer and the ids of words it has seen, kept for all tasks of a Python worker."""
+    return kept_in_worker(tokenizer_file, lambda: (Encoder(tokenizer_file), {}))
 
 
 def _tokenized(tokenizer_file: str):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featherlens.llm.words import Block, blocks, mix
+from featherlens.llm.words import Block, blocks, mix, numbered
 
 LEAST_REPEATS = 4
 LEAST_WORDS = 6
@@ -94,7 +94,7 @@ def _collapsed(block: Block, at: np.ndarray, start: np.ndarray, length: np.ndarr
         yield b" ".join(words).decode()
 
 
-def _numbered(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def _stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The block's words as numbers, equal for equal words, with a number of its own after each text.
 
     Also returns where each text begins among them.
@@ -104,18 +104,15 @@ def _numbered(block: Block) -> tuple[np.ndarray, np.ndarray]:
     inside[block.starts] += 1
     np.subtract.at(inside, block.ends, 1)
     letters = block.data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
-    offsets = np.append(0, np.cumsum(sizes))
-    words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-    ).dictionary_encode()
+    words, distinct = numbered(sizes, letters)
     texts = np.arange(len(block.word_at) - 1)
-    codes = np.insert(words.indices.to_numpy().astype(np.int64), block.word_at[1:], len(words.dictionary) + texts)
+    codes = np.insert(words, block.word_at[1:], len(distinct) + texts)
     return codes, block.word_at[:-1] + texts
 
 
 def _block_runs(block: Block) -> tuple[np.ndarray, ...]:
     """Text, start, length and period of every run in the block, by text, start and period."""
-    words, text_at = _numbered(block)
+    words, text_at = _stream(block)
     longest = int(np.diff(block.word_at).max())
     suffixes = mix(words.astype(np.uint64) * _STEP + _STEP)
     covered = np.zeros(len(words), np.int64)  # by word: where the known runs over it end

@@ -112,6 +112,20 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(value, bounds)[::2] * powers(_INVERSE, len(data))[starts])
 
 
+def numbered(sizes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """A number for every word, equal for equal words, and the distinct words in the order of these numbers.
+
+    ``letters`` has the bytes of all words in a row, ``sizes`` how many belong to each.
+    """
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters))]
+    ).dictionary_encode()
+    _, offsets, letters = words.dictionary.buffers()
+    at, raw = np.frombuffer(offsets, np.int64)[: len(words.dictionary) + 1].tolist(), (letters or b"") and letters.to_pybytes()
+    return words.indices.to_numpy().astype(np.int64), [raw[a:b] for a, b in zip(at, at[1:])]
+
+
 def beginnings(block: Block, size: int) -> np.ndarray:
     """Hashes of the first ``size`` bytes of every word, unlike those of whole words."""
     ends = np.minimum(block.ends, block.starts + size)
