@@ -1,8 +1,9 @@
-"""License statements in documents, recognized by how well a known wording predicts them.
+"""License statements in documents, recognized by how much a known wording helps to compress them.
 
-Each wording is aligned with the words of a text wherever enough of its words stand together, across
-lines and inside paragraphs. Only few differing words make a find, and none that names the license. The
-passage must also shrink much more when a compressor already knows the wording.
+Words such as "license" or "permission" mark places where a statement may stand. The block of text around such a
+place is compressed with every known wording as dictionary. The wordings that save most are looked at first, and each
+is confirmed by its exact differences: few words may differ, across lines and inside paragraphs, and what names the
+license, its version and its restrictions must be the same on both sides.
 """
 
 from __future__ import annotations
@@ -16,47 +17,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-LEAST_SAVING = 0.3
+from featherlens.llm.license_wordings import WORDINGS
+
+#: Of the bytes that a wording saves on itself, the share that it must save on a block. Much less than all, since
+#: other statements in the block may have taught the compressor the same words.
+LEAST_SAVING = 0.15
 MOST_DIFFERING = 0.2
 LEAST_WORDS = 4
+BLOCK_WORDS = 480
 
-#: Wordings by SPDX identifier: short statements, and the opening notices of the license texts.
-WORDINGS = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
-        " compliance with the License. You may obtain a copy of the License at",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-        ' associated documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation, either version 3 of the License,"
-        " or (at your option) any later version.",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted"
-        " provided that the following conditions are met:",
-    ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-}
-
-#: Every wording has several of these, so a block with few differing words keeps one at least.
-_CUE = r"(?i)licen[sc]|permi(?:t|ss)|redistribut|free software|creative commons"
-_WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Every wording has one of these.
+_CUE = r"(?i)licen[sc]|permi(?:t|ss)|redistribut|free software|creative commons|public domain|cc0"
+_CUE_WORD = re.compile(r"licen[sc]|permi(?:t|ss)|redistribut|^free$|^creative$|^public$|^cc0$")
+_WORD = re.compile(r"(?i)non-?commercial|no-?deriv\w*|share-?alike|cc0|\d+(?:\.\d+)*|[^\W\d_]+")
 _CLOSING = re.compile(r"[^\w\s]*")
 #: What a new line of a comment starts with.
 _MARGIN = re.compile(r"\s*\n[\s#*/;%>|-]*")
-#: Words that tell licenses apart; a passage with another word in their place is of another license.
-_NAMING = set("2.0 3 4.0 apache by by-nc by-sa cc commons creative gnu mit mozilla".split())
+_RESTRICTS = {"nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+#: Words that tell licenses apart, besides numbers; a passage with others is of another license.
+_NAMING = _RESTRICTS | set(
+    "affero apache bsd cc cc0 commons creative gnu gpl isc later lesser lgpl mit mozilla mpl unlicense zero".split()
+)
 
 
 def run_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +49,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """``(doc_id, license, start, n_chars, saving, differences, statement)`` per statement found.
 
     Statements of one text don't overlap. ``start`` counts code points from 0 and ``saving`` is the share
-    of the compressed size that the wording saves; ``differences`` lists the words changed. NULL and empty
+    of the statement's compressed size that the wording saves; ``differences`` lists the words changed. NULL and empty
     texts give no row, repeated rows give theirs again, and other columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
@@ -91,60 +72,94 @@ def _find_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
 
 
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words in one spelling, and where they stand."""
+    found = [(m[0].lower().replace("-", ""), m.span()) for m in _WORD.finditer(text)]
+    words = [re.sub(r"^noderiv.*", "noderivatives", re.sub(r"(?<=\d)\.0$", "", word)) for word, _ in found]
+    return words, [span for _, span in found]
+
+
+def _names(words: list[str], numbers: bool) -> list[str]:
+    return [word for word in words if word in _NAMING or (numbers and word[0].isdigit())]
+
+
+class _Wording:
+    def __init__(self, license: str, text: str, plain):
+        import zstandard as zstd
+
+        self.license, self.words = license, _words(text)[0]
+        self.numbers = any(word[0].isdigit() for word in self.words)
+        self.names = _names(self.words, self.numbers)
+        data = " ".join(self.words).encode()
+        known = zstd.ZstdCompressionDict(data, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        self.primed = zstd.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
+        self.most = len(plain.compress(data)) - len(self.primed.compress(data))
+
+    def changes(self, own: list[str]) -> list[str] | None:
+        """The words changed in ``own``, or None if it names another license or differs too much."""
+        if len(own) < LEAST_WORDS or _names(own, self.numbers) != self.names:
+            return None
+        pairs = SequenceMatcher(None, self.words, own, autojunk=False).get_opcodes()
+        changed = [(self.words[a:b], own[c:d]) for kind, a, b, c, d in pairs if kind != "equal"]
+        if sum(max(len(a), len(b)) for a, b in changed) > MOST_DIFFERING * len(self.words):
+            return None
+        return [f"{' '.join(a)} > {' '.join(b)}" for a, b in changed]
+
+
 class _Finder:
     """All wordings, with a compressor that knows each."""
 
     def __init__(self):
         import zstandard as zstd
 
-        self.plain = zstd.ZstdCompressor(level=3)
-        self.wordings = []
-        for name, wordings in WORDINGS.items():
-            for wording in wordings:
-                known = zstd.ZstdCompressionDict(wording.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
-                primed = zstd.ZstdCompressor(level=3, dict_data=known)
-                self.wordings.append((name, _WORD.findall(wording.lower()), primed))
-        known = sorted({word for _, words, _ in self.wordings for word in words})
-        self.codes = {word: code for code, word in enumerate(known)}
-        self.holds = np.array([[word in words for word in known] + [False] for _, words, _ in self.wordings])
+        self.plain = zstd.ZstdCompressor(level=3, write_content_size=False)
+        self.wordings = [_Wording(name, text, self.plain) for name, texts in WORDINGS.items() for text in texts]
+        self.longest = max(int((1 + MOST_DIFFERING) * len(w.words)) + 1 for w in self.wordings)
 
     def statements(self, text: str) -> list[tuple[str, int, int, float, list[str], str]]:
         """License, start, length, saving, changed words and text of each statement, in text order."""
-        spans = [m.span() for m in _WORD.finditer(text)]
-        own = [text[a:b].lower() for a, b in spans]
-        codes = np.array([self.codes.get(word, -1) for word in own], np.int64)
-        fits = []
-        for (name, words, primed), holds in zip(self.wordings, self.holds):
-            spare = int(MOST_DIFFERING * len(words))
-            for begin, end in _dense_parts(holds[codes], len(words), spare):
-                for first, last in _alignments(words, own[begin:end], spare):
+        words, spans = _words(text)
+        taken, found = np.zeros(len(words), bool), []
+        for begin, end in self._blocks(words):
+            for wording in self._ranked(words[begin:end]):
+                spare = int(MOST_DIFFERING * len(wording.words))
+                for first, last in _alignments(wording.words, words[begin:end], spare):
                     first, last = begin + first, begin + last
-                    changed = _changes(words, own[first:last])
-                    if last - first < LEAST_WORDS or changed is None:
+                    changed = wording.changes(words[first:last])
+                    if changed is None or taken[first:last].any() or _goes_on(words, last, wording.names):
                         continue
+                    taken[first:last] = True
                     start, stop = spans[first][0], _CLOSING.match(text, spans[last - 1][1]).end()
-                    data = _MARGIN.sub(" ", text[start:stop]).encode()
-                    saving = 1 - len(primed.compress(data)) / len(self.plain.compress(data))
-                    differing = sum(max(x.count(" ") - 1, 1) for x in changed)
-                    if saving >= LEAST_SAVING and differing <= MOST_DIFFERING * len(words):
-                        statement = (name, start, stop - start, saving, changed, text[start:stop])
-                        fits.append((2 * differing - len(words), -saving, name, first, last, statement))
-        taken, found = np.zeros(len(own), bool), []
-        for *_, first, last, statement in sorted(fits):
-            if not taken[first:last].any():
-                taken[first:last] = True
-                found.append(statement)
+                    data = " ".join(words[first:last]).encode()
+                    saving = 1 - len(wording.primed.compress(data)) / len(self.plain.compress(data))
+                    found.append((wording.license, start, stop - start, saving, changed, text[start:stop]))
         return sorted(found, key=lambda x: x[1])
 
-
-def _dense_parts(known: np.ndarray, size: int, spare: int) -> list[tuple[int, int]]:
-    """Parts of a text that hold all windows of ``size`` words with at most ``spare`` unknown ones."""
-    sums = np.concatenate([[0], np.cumsum(np.concatenate([known, np.zeros(size, bool)]))])
-    starts = np.flatnonzero(sums[size:-1] - sums[: -size - 1] >= size - spare)
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > size + spare) + 1
-    return [(int(part[0]), min(int(part[-1]) + size + spare, len(known))) for part in np.split(starts, breaks)]
+    def _blocks(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """Blocks of words around all cues, such that every statement lies in one as a whole."""
+        cues = [i for i, word in enumerate(words) if _CUE_WORD.search(word)]
+        at = 0
+        while at < len(cues):
+            begin, end = max(0, cues[at] - self.longest), cues[at] + self.longest
+            while at < len(cues) and cues[at] + self.longest <= max(end, begin + BLOCK_WORDS):
+                end = cues[at] + self.longest
+                at += 1
+            yield begin, min(end, len(words))
+
+    def _ranked(self, block: list[str]) -> list[_Wording]:
+        """The wordings that help to compress the block, those that save most first."""
+        data = " ".join(block).encode()
+        plain = len(self.plain.compress(data))
+        savings = [(plain - len(w.primed.compress(data)), i) for i, w in enumerate(self.wordings)]
+        ranked = sorted(savings, key=lambda x: (-x[0], x[1]))
+        return [self.wordings[i] for saved, i in ranked if saved >= LEAST_SAVING * self.wordings[i].most]
+
+
+def _goes_on(words: list[str], last: int, names: list[str]) -> bool:
+    """Whether the words after a statement restrict or widen the license that it names."""
+    after = words[last : last + 5]
+    later = "later" in after and after[0] == "or" and "gnu" in names and "later" not in names
+    return later or after[:1] != [] and after[0] in _RESTRICTS
 
 
 def _alignments(words: list[str], own: list[str], spare: int) -> list[tuple[int, int]]:
@@ -167,14 +182,3 @@ def _alignments(words: list[str], own: list[str], spare: int) -> list[tuple[int,
         if first < last and all(last <= a or b <= first for a, b in found):
             found.append((first, last))
     return found
-
-
-def _changes(words: list[str], own: list[str]) -> list[str] | None:
-    """The words changed, or None if one of them names the license."""
-    changed = []
-    for kind, a, b, c, d in SequenceMatcher(None, words, own, autojunk=False).get_opcodes():
-        if kind != "equal":
-            if any(word in _NAMING and f"{word}.0" not in own[c:d] for word in words[a:b]):
-                return None
-            changed.append(f"{' '.join(words[a:b])} > {' '.join(own[c:d])}")
-    return changed

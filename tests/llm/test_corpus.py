@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 
 from featherlens.llm.fingerprints import with_fingerprint, with_next
-from featherlens.llm.licenses import WORDINGS, find_licenses
+from featherlens.llm.license_wordings import WORDINGS
+from featherlens.llm.licenses import find_licenses
 from featherlens.llm.packing import _encoder, pack_documents, sum_of_squares, token_bytes
 from featherlens.llm.repeated_passages import remove_repeated_passages
 from featherlens.llm.source_mix import mix_documents, mix_plan
@@ -169,6 +170,36 @@ def test_licenses_are_found_across_lines_and_inside_paragraphs(spark):
     assert all(texts[r.doc_id][r.start : r.start + r.n_chars] == r.statement for r in rows)
 
 
+def test_every_license_is_told_from_its_relatives(spark):
+    """Each wording alone, in a sentence, gives its own license, whatever others share most of its words."""
+    cases = [(name, text) for name, texts in WORDINGS.items() for text in texts]
+    docs = {i: f"{prose(i, 40)}. {text} {prose(i + 1, 40)}" for i, (_, text) in enumerate(cases)}
+    found = {}
+    for r in find_licenses(documents(spark, docs)).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {i: found.get(i) for i in docs} == {i: [name] for i, (name, _) in enumerate(cases)}
+
+
+def test_restricted_texts_are_not_cleared(spark):
+    # Made-up statements for the test.
+    texts = {
+        "Creative Commons Attribution-NonCommercial 4.0": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution-NoDerivatives 4.0": ["CC-BY-ND-4.0"],
+        "Creative Commons Attribution-ShareAlike 4.0": ["CC-BY-SA-4.0"],
+        "Creative Commons Attribution-Non-Commercial-NoDerivs 3.0 license": ["CC-BY-NC-ND-3.0"],
+        "Licensed under CC BY 4.0 NonCommercial.": [],
+        "Licensed under CC-BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0-only"],
+        "licensed under the GNU General Public License, version 2 or any later version": ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "Licensed under the MIT License and CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
+        "A license to drive, version 3, is permitted in the public domain.": [],
+    }
+    rows = find_licenses(documents(spark, dict(enumerate(texts)))).collect()
+    got = {i: [r.license for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] for i in range(len(texts))}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_words_with_bars_get_the_tokens_of_the_whole_text(tokenizer_file):
     # Made-up texts for the test.
     texts = ["a | b || c <|endoftext|> x", "|", "", None, "|a|b| ||| <| |>", "don't stop. |", "x."]
