@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from featherlens.llm.license_wordings import WORDINGS
 
 #: Of the bytes that a wording saves on itself, the share that it must save on a block. Much less than all, since
-#: other statements in the block may have taught the compressor the same words.
+#: other statements in the block may have taught the compressor the same words. Of the shortest wordings a few bytes
+#: are all there is, so these are always confirmed word by word.
 LEAST_SAVING = 0.15
+FEW_BYTES = 3
 MOST_DIFFERING = 0.2
 LEAST_WORDS = 4
 BLOCK_WORDS = 480
 
 #: Every wording has one of these.
-_CUE = r"(?i)licen[sc]|permi(?:t|ss)|redistribut|free software|creative commons|public domain|cc0"
-_CUE_WORD = re.compile(r"licen[sc]|permi(?:t|ss)|redistribut|^free$|^creative$|^public$|^cc0$")
+_CUE = r"(?i)licen[sc]|permi(?:t|ss)|redistribut|free software|creative commons|public domain|\bcc0|\bcc[ -]by\b"
+_CUE_WORD = re.compile(r"licen[sc]|permi(?:t|ss)|redistribut|^free$|^creative$|^public$|^cc0?$")
 _WORD = re.compile(r"(?i)non-?commercial|no-?deriv\w*|share-?alike|cc0|\d+(?:\.\d+)*|[^\W\d_]+")
 _CLOSING = re.compile(r"[^\w\s]*")
 #: What a new line of a comment starts with.
@@ -152,7 +154,7 @@ class _Finder:
         plain = len(self.plain.compress(data))
         savings = [(plain - len(w.primed.compress(data)), i) for i, w in enumerate(self.wordings)]
         ranked = sorted(savings, key=lambda x: (-x[0], x[1]))
-        return [self.wordings[i] for saved, i in ranked if saved >= LEAST_SAVING * self.wordings[i].most]
+        return [self.wordings[i] for saved, i in ranked if saved >= LEAST_SAVING * self.wordings[i].most - FEW_BYTES]
 
 
 def _goes_on(words: list[str], last: int, names: list[str]) -> bool:
