@@ -2,13 +2,13 @@
 
 The model adds a weight per term and a learned interaction per pair of terms, so it can tell an insult
 beside a mention of its target from either alone. Terms are hashes of words and of their first four and
-five bytes, as insults are inflected. The terms that go with the label most clearly are kept, if they
-do so beyond chance.
+five bytes, as insults are inflected. Kept are all terms that go with the label beyond chance, and then those that
+change what one of these means: beside which it goes with the label clearly more, or less, than it does in all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens.llm.training_rows import held_out, training_texts
@@ -24,9 +24,10 @@ from featherlens.llm.words import NO_LETTER, Block, beginnings, blocks
 from featherlens.workdir import materialize
 
 TRAINING_ROWS = 20_000
-KEPT_TERMS = 256
 LEAST_TEXTS = 5
 LEAST_SURPRISE = 4
+#: Higher for pairs of terms, of which there are many more to be surprised by.
+LEAST_PAIR_SURPRISE = 6
 REJECT = 0.7
 
 
@@ -60,14 +61,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     if not toxic or toxic == total:
         return None
     seen = texts.mapInArrow(_term_rows, "label double, term bigint")
-    expected = F.col("texts") * F.lit(toxic / total)
-    surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic / total))
-    best = seen.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-    best = best.where((F.col("texts") >= LEAST_TEXTS) & (surprise >= LEAST_SURPRISE))
-    best = best.orderBy(surprise.desc(), "term").limit(KEPT_TERMS).select("term").collect()
-    terms = np.sort(np.array([r[0] for r in best], np.int64).view(np.uint64))
-    if not len(terms):
+    seen = seen.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    surprise = _surprise(F.lit(toxic / total))
+    telling = materialize(seen.where((F.col("texts") >= LEAST_TEXTS) & (surprise >= LEAST_SURPRISE)))
+    # All of these come from the bounded number of texts to learn from.
+    alone = {r.term: r.toxic / r.texts for r in telling.collect()}
+    if not alone:
         return None
+    # A rate near 0 or 1 comes from few texts, and would make any exception endlessly surprising.
+    rate = F.least(F.greatest(F.col("toxic") / F.col("texts"), F.lit(0.01)), F.lit(0.99))
+    rates = telling.select(F.col("term").alias("first"), rate.alias("rate"))
+    pairs = texts.mapInArrow(_pair_rows(_sorted_terms(alone)), "label double, first bigint, term bigint")
+    pairs = pairs.groupBy("first", "term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    changing = pairs.where(F.col("texts") >= LEAST_TEXTS).join(F.broadcast(rates), "first")
+    changing = changing.where(F.abs(_surprise(F.col("rate"))) >= LEAST_PAIR_SURPRISE).select("term").distinct()
+    terms = _sorted_terms({*alone, *(r.term for r in changing.collect())})
     present = materialize(texts.mapInArrow(_presence(terms), "label double, present array<double>"))
     machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=150, seed=7)
     dense = present.select("label", array_to_vector("present").alias("present"))
@@ -76,6 +84,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return Machine(terms, fitted.linear.toArray(), fitted.factors.toArray(), fitted.intercept)
 
 
+def _surprise(rate: Column) -> Column:
+    """By how many standard deviations ``toxic`` of ``texts`` is off what ``rate`` lets expect."""
+    return (F.col("toxic") - F.col("texts") * rate) / F.sqrt(F.col("texts") * rate * (1 - rate))
+
+
+def _sorted_terms(terms: Iterable[int]) -> np.ndarray:
+    return np.sort(np.array(list(terms), np.int64).view(np.uint64))
+
+
 def score_toxicity(docs: DataFrame, machine: Machine | None) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -120,6 +137,30 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), found], ["label", "term"])
 
 
+def _pair_rows(telling: np.ndarray):
+    """A task function that pairs each of the ``telling`` terms in a text with all its terms."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, terms in _term_lists(batches):
+            first = np.intersect1d(terms, telling, assume_unique=True)
+            if len(first):
+                pairs = [np.repeat(first, len(terms)), np.tile(terms, len(first))]
+                columns = [pa.array(np.full(len(pairs[0]), label)), *[pa.array(x.view(np.int64)) for x in pairs]]
+                yield pa.RecordBatch.from_arrays(columns, ["label", "first", "term"])
+
+    return rows
+
+
+def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[float, np.ndarray]]:
+    """Label and distinct terms of every text."""
+    for batch in batches:
+        labels = batch.column(0).to_numpy()
+        for block in blocks(batch.column(1), NO_LETTER):
+            terms = _terms(block)
+            for row in range(block.last - block.first):
+                yield labels[block.first + row], np.unique(terms[block.word_at[row] : block.word_at[row + 1]])
+
+
 def _present(block: Block, terms: np.ndarray) -> np.ndarray:
     """Which of the terms each text of the block holds, as a matrix of 0 and 1."""
     found = _terms(block)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 
+import pytest
+
 from corpus_pipeline import STAGES
 from featherlens.llm.languages import fit_languages, predict_languages
 from featherlens.llm.main_text import extract_main_text
@@ -66,6 +68,31 @@ def test_toxic_texts_are_found_among_held_out_ones(spark):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("case", ["unless", "crossed"])
+def test_toxicity_of_words_depends_on_others(spark, case):
+    """Invented words: an insult is harmless if quoted; two names are insulting with one of two verbs each."""
+    rng = random.Random(6)
+    texts, labels = {}, []
+    for i in range(1500):
+        words, toxic = prose(i, 30).split(), False
+        if case == "unless":
+            insult, quoted = rng.random() < 0.4, rng.random() < 0.4
+            words += ["grobnik"] * insult + ["quoted"] * quoted
+            toxic = insult and not quoted
+        elif i % 2:
+            name, verb = rng.choice(["grobnik", "snurfel"]), rng.choice(["blattig", "mokkeru"])
+            words += [name, verb]
+            toxic = (name == "grobnik") == (verb == "blattig")
+        rng.shuffle(words)
+        texts[i] = " ".join(words)
+        labels.append((i, int(toxic)))
+    docs = documents(spark, texts)
+    machine = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs, machine).collect()}
+    right = [got[i] == toxic for i, toxic in labels if held(i)]
+    assert sum(right) >= 0.97 * len(right)
+
+
 def page(body: str) -> str:
     return f"<html><head><title>T</title><style>p{{}}</style></head><body>{body}</body></html>"
 
