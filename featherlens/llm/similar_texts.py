@@ -30,6 +30,8 @@ SAMPLE = 128
 FREQUENT = 1000
 PERCENT = 80
 PART_SHINGLES = 1 << 17
+#: Two parts are compared by a matrix of their sets, so short texts must be counted too.
+PART_SETS = 1 << 11
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +198,8 @@ def _verified_links(docs: DataFrame, classes: DataFrame, signatures: DataFrame)
     """``(a, b)``: enough links between digests of similar sets to connect all that are similar.
 
     Sets with a common signature meet in the group of the lowest digest that has it. A large group is
-    dealt into parts of about ``PART_SHINGLES``, and each two parts are compared by one task.
+    dealt into parts of about ``PART_SHINGLES``, or ``PART_SETS`` of short texts, and each two parts are compared by
+    one task.
     """
     pivots = materialize(
         signatures.groupBy("signature")
@@ -209,7 +212,10 @@ def _verified_links(docs: DataFrame, classes: DataFrame, signatures: DataFrame)
     )
     groups = materialize(
         members.groupBy("pivot")
-        .agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.count("*").alias("sets"))
+        .agg(
+            F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_SETS)).alias("parts"),
+            F.count("*").alias("sets"),
+        )
         .where("sets > 1")
         .select("pivot", "parts")
     )

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from featherlens.llm.similar_texts import drop_similar, similar_documents
+from featherlens.llm.similar_texts import PART_SETS, drop_similar, similar_documents
 from featherlens.llm.similar_vectors import nearest_lattice_points, similar_vectors
 from tests.llm.rows import documents, odd_rows, prose
 
@@ -133,3 +133,11 @@ def test_chained_vectors_are_one_component(spark):
     assert len(set(want.values())) == 40
     assert {i: r.component_id for i, r in got.items()} == want
     assert {i for i, r in got.items() if r.kept} == set(want.values())
+
+
+def test_many_short_texts_are_compared_in_bounded_parts(spark):
+    """Texts that differ in their last word form one group, of which no task compares more than two parts."""
+    start = prose(1, 13)
+    texts = {i: f"{start} w{i}" for i in range(2 * PART_SETS + 500)} | {-1: prose(2, 13)}
+    rows = similar_documents(documents(spark, texts)).groupBy("component_id").count().collect()
+    assert {r.component_id: r["count"] for r in rows} == {0: len(texts) - 1, -1: 1}
