@@ -138,7 +138,10 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_rows(telling: np.ndarray):
-    """A task function that pairs each of the ``telling`` terms in a text with all its terms."""
+    """A task function that pairs each of the ``telling`` terms in a text with all its terms.
+
+    Both are beginnings of five bytes only. The other forms of the same words would say the same nine times over.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, terms in _term_lists(batches):
@@ -152,11 +155,11 @@ def _pair_rows(telling: np.ndarray):
 
 
 def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[float, np.ndarray]]:
-    """Label and distinct terms of every text."""
+    """Label and distinct beginnings of five bytes of every text."""
     for batch in batches:
         labels = batch.column(0).to_numpy()
         for block in blocks(batch.column(1), NO_LETTER):
-            terms = _terms(block)
+            terms = beginnings(block, 5)
             for row in range(block.last - block.first):
                 yield labels[block.first + row], np.unique(terms[block.word_at[row] : block.word_at[row + 1]])
 
