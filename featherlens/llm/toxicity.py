@@ -14,8 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ LEAST_TEXTS = 5
 LEAST_SURPRISE = 4
 #: Higher for pairs of terms, of which there are many more to be surprised by.
 LEAST_PAIR_SURPRISE = 6
+#: A term that goes with the label this often leaves nothing for others to change.
+CERTAIN = 0.95
 REJECT = 0.7
 
 
@@ -71,16 +72,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     # A rate near 0 or 1 comes from few texts, and would make any exception endlessly surprising.
     rate = F.least(F.greatest(F.col("toxic") / F.col("texts"), F.lit(0.01)), F.lit(0.99))
     rates = telling.select(F.col("term").alias("first"), rate.alias("rate"))
-    pairs = texts.mapInArrow(_pair_rows(_sorted_terms(alone)), "label double, first bigint, term bigint")
+    unsure = [term for term, rate in alone.items() if rate < CERTAIN]
+    pairs = texts.mapInArrow(_pair_rows(_sorted_terms(unsure)), "label double, first bigint, term bigint")
     pairs = pairs.groupBy("first", "term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     changing = pairs.where(F.col("texts") >= LEAST_TEXTS).join(F.broadcast(rates), "first")
     changing = changing.where(F.abs(_surprise(F.col("rate"))) >= LEAST_PAIR_SURPRISE).select("term").distinct()
     terms = _sorted_terms({*alone, *(r.term for r in changing.collect())})
-    present = materialize(texts.mapInArrow(_presence(terms), "label double, present array<double>"))
+    size = len(terms)
+
+    def sparse(places):
+        return Vectors.sparse(size, places, [1.0] * len(places))
+
+    # There are many terms, of which a text has few.
+    present = texts.mapInArrow(_presence(terms), "label double, places array<int>")
+    present = materialize(present.select("label", F.udf(sparse, VectorUDT())("places").alias("features")))
     machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=150, seed=7)
-    dense = present.select("label", array_to_vector("present").alias("present"))
-    # Assembling stores the mostly empty rows as sparse vectors, which training reads much faster.
-    fitted = machine.fit(VectorAssembler(inputCols=["present"], outputCol="features").transform(dense))
+    fitted = machine.fit(present)
     return Machine(terms, fitted.linear.toArray(), fitted.factors.toArray(), fitted.intercept)
 
 
@@ -179,10 +186,11 @@ def _presence(terms: np.ndarray):
         for batch in batches:
             for block in blocks(batch.column(1), NO_LETTER):
                 present = _present(block, terms)
-                offsets = np.arange(len(present) + 1, dtype=np.int32) * len(terms)
-                lists = pa.ListArray.from_arrays(offsets, present.ravel())
+                row, place = np.nonzero(present)
+                offsets = np.searchsorted(row, np.arange(len(present) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, place.astype(np.int32))
                 labels = batch.column(0).slice(block.first, len(present))
-                yield pa.RecordBatch.from_arrays([labels, lists], ["label", "present"])
+                yield pa.RecordBatch.from_arrays([labels, lists], ["label", "places"])
 
     return rows
 
