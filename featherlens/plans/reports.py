@@ -8,6 +8,8 @@ streams) write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featherlens.operators import (
@@ -22,6 +24,7 @@ from featherlens.operators import (
     profiles,
     quality,
     ranking,
+    repair,
     summary,
     sync,
 )
@@ -206,6 +209,17 @@ def run_build_site_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_repair_reader_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the repaired tables, and the rows removed from or mended in each; report them."""
+    t, out = read_tables(spark, tables_dir), new_run_dir(spark, "repair")
+    broken = {name: materialize(rows) for name, rows in repair.find_broken_rows(t).items()}
+    for name, rows in broken.items():
+        rows.write.parquet(os.path.join(out, "quarantine", f"{name}.parquet"))
+    for name, rows in repair.repaired_tables(t, broken).as_dict().items():
+        rows.write.parquet(os.path.join(out, "tables", f"{name}.parquet"))
+    return repair.repair_report(broken)
+
+
 def run_import_reader_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in importer.schemas.READER_TABLES}
     return importer.import_reader_tables(spark, tables, new_run_dir(spark, "import"))
