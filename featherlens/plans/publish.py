@@ -5,7 +5,8 @@
 2. The sync plan is computed from the manifest and the bucket inventory and written once to the
    shared folder, so every later step, and every retried task, acts on the same plan.
 3. If a store is given, the bodies of new and changed files are read once more and kept with their
-   own digests, so that a file changed meanwhile is sent, and listed, as it is now. Executors
+   own digests, so that a file changed meanwhile is sent, and listed, as it is now. Files that this run
+   stored itself can't change and are not kept twice. Executors
    upload them (content type, cache policy, and an ACL only when one is configured). Uploads are
    idempotent puts, so a retried task repeats them harmlessly. Files named as entry files, which
    lead visitors to the others, follow when all others are there.
@@ -88,17 +89,24 @@ def bucket_after(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def stage_uploads(plan: DataFrame, files: DataFrame, prefix: str | None = S.DEFAULT_PREFIX) -> DataFrame:
-    """The bodies that ``plan`` uploads, kept with the digests they have now.
+def upload_bodies(plan: DataFrame, files: DataFrame, prefix: str | None = S.DEFAULT_PREFIX) -> DataFrame:
+    """The bodies that ``plan`` uploads, with the digests they have when they are read.
 
-    Columns: ``key, content, md5, content_type, cache_control``. Files that are gone by now are left out.
+    Columns: ``key, content, md5, content_type, cache_control``. Files that are gone by then are left out. Keys are
+    looked up by 16 bytes each, so that Spark can send those of very many files to all tasks and leave the bodies in place.
     """
-    changed = plan.filter(F.col("action") == "upload").select("key", "content_type", "cache_control")
+    short = F.unhex(F.md5("key")).alias("short")
+    changed = materialize(plan.filter(F.col("action") == "upload").select(short, "content_type", "cache_control"))
     bodies = files.filter(P.exclusion_reason(F.col("path")).isNull()).select(
         P.object_key(F.col("path"), prefix).alias("key"), "content"
     )
-    staged = changed.join(bodies, "key").withColumn("md5", F.md5("content"))
-    return materialize(staged.select("key", "content", "md5", "content_type", "cache_control"))
+    found = bodies.select("*", short).join(changed, "short").withColumn("md5", F.md5("content"))
+    return found.select("key", "content", "md5", "content_type", "cache_control")
+
+
+def stage_uploads(plan: DataFrame, files: DataFrame, prefix: str | None = S.DEFAULT_PREFIX) -> DataFrame:
+    """:func:`upload_bodies` as they are now, kept, since ``files`` may change."""
+    return materialize(upload_bodies(plan, files, prefix))
 
 
 def staged_plan(plan: DataFrame, staged: DataFrame) -> DataFrame:
@@ -145,12 +153,15 @@ def publish_site(
     asset_cache_control: str = P.ASSET_CACHE_CONTROL,
     delete_batch_size: int = S.DELETE_BATCH_SIZE,
     entry_files: tuple[str, ...] = (),
+    stored_files: DataFrame | None = None,
 ) -> PublishResult:
     """Plan the sync of ``files`` (``path, content``) against ``inventory`` (``key, etag``) and,
-    when ``store`` is given, apply it, with ``entry_files`` (paths) uploaded last. Raises
+    when ``store`` is given, apply it, with ``entry_files`` (paths) uploaded last. ``stored_files`` are further
+    files, which can't change any more and so are sent from where they are. Raises
     :class:`EmptySiteError` for an empty site."""
     shared_dir(files.sparkSession)
-    manifest = S.file_manifest(files, prefix, html_cache_control, asset_cache_control)
+    every_file = files if stored_files is None else files.unionByName(stored_files)
+    manifest = S.file_manifest(every_file, prefix, html_cache_control, asset_cache_control)
     S.require_files(manifest)
     # Kept, since an inventory listed from the store itself changes while the plan is applied.
     inventory = materialize(inventory.select("key", "etag"))
@@ -158,6 +169,8 @@ def publish_site(
     plan = materialize(S.sync_plan(manifest, listing, delete_orphans))
     if store is not None:
         staged = stage_uploads(plan, files, prefix)
+        if stored_files is not None:
+            staged = staged.unionByName(upload_bodies(plan, stored_files, prefix))
         plan = staged_plan(plan, staged)
         base = P.clean_prefix(prefix)
         entry_keys = tuple(f"{base}/{path}" if base else path for path in entry_files)

@@ -9,7 +9,7 @@ from featherlens.operators.ranking import check_limit
 from featherlens.operators.sync import DEFAULT_PREFIX
 from featherlens.plans.build import read_inputs_once
 from featherlens.plans.publish import ObjectStore, PublishResult, publish_site
-from featherlens.plans.site_data import ENTRY_FILE, site_data_files, with_data_files
+from featherlens.plans.site_data import ENTRY_FILE, site_data_files, without_data_files
 from featherlens.sources.tables import ReaderTables
 
 
@@ -38,11 +38,12 @@ def build_and_publish(
     once = read_inputs_once(t, default_icon)
     data = site_data_files(once, default_icon, n_feeds, n_stars, n_user_stars)
     return publish_site(
-        with_data_files(site_files, data),
+        without_data_files(site_files),
         inventory,
         prefix=prefix,
         delete_orphans=delete_orphans,
         acl=acl,
         store=store,
         entry_files=(ENTRY_FILE,),
+        stored_files=data,
     )

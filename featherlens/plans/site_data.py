@@ -35,7 +35,7 @@ INDEX_ENTRIES = 1000
 
 _PLACE = ["section", "user_key", "part"]
 _ENTRIES = "array<struct<section:string,user_key:string,part:bigint,object:string>>"
-_LEAF = "struct<section:string,user_key:string,part:bigint,records:array<string>,page:string>"
+_LEAF = "struct<section:string,user_key:string,part:bigint,records:array<string>>"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -78,7 +78,8 @@ def indexed_files(data: DataFrame, index_entries: int = INDEX_ENTRIES) -> DataFr
     """
     named = [x for c in _PLACE for x in (F.lit(f'"{c}":'), json_scalar(F.col(c)), F.lit(","))]
     text = F.concat(F.lit("{"), *named, F.col("data"), F.lit("}"))
-    leaves = materialize(data.select(*_PLACE, text.alias("text")).withColumn("object", _object_name("text")))
+    leaves = data.select(*_PLACE, text.alias("text")).withColumn("object", _object_name("text"))
+    leaves = materialize(leaves, compression="zstd")
     files = leaves.select(F.col("object").alias("path"), "text")
     order = [F.col("section"), F.length("user_key").asc_nulls_first(), F.col("user_key"), F.col("part")]
     level = with_global_position(leaves.select(*_PLACE, "object"), order)
@@ -93,8 +94,9 @@ def indexed_files(data: DataFrame, index_entries: int = INDEX_ENTRIES) -> DataFr
         levels += 1
     top = F.concat(F.lit(f'{{"levels":{levels},"entries":'), F.to_json(_entries(), _JSON_OPTIONS), F.lit("}"))
     # The topmost level has at most ``index_entries`` rows.
-    files = files.unionByName(level.agg(top.alias("text")).select(F.lit(ENTRY_FILE).alias("path"), "text"))
-    return materialize(files.select("path", F.encode("text", "UTF-8").alias("content")))
+    entry_file = materialize(level.agg(top.alias("text")).select(F.lit(ENTRY_FILE).alias("path"), "text"))
+    # All of these are stored by now, so their texts are not written once more.
+    return files.unionByName(entry_file).select("path", F.encode("text", "UTF-8").alias("content"))
 
 
 def write_files(files: DataFrame, store) -> None:
@@ -117,11 +119,15 @@ def _entries() -> Column:
     return F.transform(rows, lambda r: r["entry"])
 
 
+def without_data_files(site_files: DataFrame) -> DataFrame:
+    """The site's files but for the data files of an earlier build."""
+    path = F.col("path")
+    return site_files.filter((path != ENTRY_FILE) & ~path.startswith(DATA_FOLDER)).select("path", "content")
+
+
 def with_data_files(site_files: DataFrame, data_files: DataFrame) -> DataFrame:
     """The site's files with new data files in place of those of an earlier build."""
-    path = F.col("path")
-    others = site_files.filter((path != ENTRY_FILE) & ~path.startswith(DATA_FOLDER))
-    return others.select("path", "content").unionByName(data_files.select("path", "content"))
+    return without_data_files(site_files).unionByName(data_files.select("path", "content"))
 
 
 def read_site_data(spark: SparkSession, store, prefix: str = "site") -> DataFrame:
@@ -129,27 +135,34 @@ def read_site_data(spark: SparkSession, store, prefix: str = "site") -> DataFram
 
     One row per record: ``(object_key, section, position, user_key, record)``, with sections and records as in
     :func:`featherlens.plans.build.build_site_snapshot`. A profile's ``object_key`` is that of its first page.
-    ``store`` needs ``get_object(key)``; executors call it.
+    ``store`` needs ``get_object(key)``; executors call it. The index is read at once, the objects with the records
+    whenever the result is evaluated: each by the task that returns its records, so that they are not shuffled.
     """
     base = f"{prefix}/" if prefix else ""
     top = json.loads(store.get_object(base + ENTRY_FILE))
-    entries = spark.createDataFrame([(json.dumps(top["entries"]),)], "text string")
-    fetch = _fetch(store, base)
-    for level in range(top["levels"] + 1):
-        listed = entries.select(F.explode(F.from_json("text", _ENTRIES)).alias("entry")).select("entry.object")
-        tasks = min(INDEX_ENTRIES**level, 8 * spark.sparkContext.defaultParallelism)
-        entries = listed.repartition(tasks).mapInPandas(fetch, "object_key string, text string")
-    leaves = materialize(entries.select("object_key", F.from_json("text", _LEAF).alias("leaf")).select("object_key", "leaf.*"))
-    lists = leaves.filter("section <> 'user_data'").select(
-        "object_key", "section", "part", "user_key", F.posexplode("records").alias("at", "record")
-    )
-    pages = F.transform(F.array_sort(F.collect_list(F.struct("part", "page"))), lambda p: p["page"])
-    profiles = leaves.filter("section = 'user_data'").groupBy("section", "user_key").agg(
-        F.min_by("object_key", "part").alias("object_key"), _joined_pages(pages).alias("record")
+    texts = spark.createDataFrame([(json.dumps(top["entries"]),)], "text string")
+    entry = F.explode(F.from_json("text", _ENTRIES)).alias("entry")
+    most, fetch = 8 * spark.sparkContext.defaultParallelism, _fetch(store, base)
+    for level in range(top["levels"]):
+        names = texts.select(entry).select("entry.object").repartition(min(INDEX_ENTRIES**level, most))
+        texts = names.mapInPandas(fetch, "object_key string, text string")
+    objects = materialize(texts.select(entry).select("entry.*"))
+    tasks = min(INDEX_ENTRIES ** top["levels"], most)
+    lists = objects.filter("section <> 'user_data'").select("object").repartition(tasks)
+    lists = lists.mapInPandas(fetch, "object_key string, text string")
+    lists = lists.select("object_key", F.from_json("text", _LEAF).alias("leaf")).select(
+        "object_key", "leaf.section", "leaf.part", "leaf.user_key", F.posexplode("leaf.records").alias("at", "record")
     )
+    pages = F.transform(F.array_sort(F.collect_list(F.struct("part", "object"))), lambda p: p["object"])
+    readers = objects.filter("section = 'user_data'").repartition(tasks, "user_key").groupBy("user_key").agg(pages.alias("pages"))
+    profiles = readers.mapInPandas(_profiles(store, base), "object_key string, user_key string, record string")
     return lists.select(
         "object_key", "section", ((F.col("part") - 1) * OBJECT_RECORDS + F.col("at") + 1).alias("position"), "user_key", "record"
-    ).unionByName(profiles.withColumn("position", F.lit(None).cast("bigint")))
+    ).unionByName(
+        profiles.select(
+            "object_key", F.lit("user_data").alias("section"), F.lit(None).cast("bigint").alias("position"), "user_key", "record"
+        )
+    )
 
 
 def _fetch(store, base: str):
@@ -163,15 +176,16 @@ def _fetch(store, base: str):
     return run
 
 
-def _joined_pages(pages: Column) -> Column:
-    """A reader's pages put together as the profile that :func:`featherlens.operators.profiles.profile_json` writes."""
+def _profiles(store, base: str):
+    """A task function that puts each reader's pages together as the profile that
+    :func:`featherlens.operators.profiles.profile_json` writes."""
 
-    def join(texts):
+    def join(names) -> str:
         import json
 
         profile = {"name": None, "feed_categories": {}, "stars": []}
-        for text in texts:
-            page = json.loads(text)
+        for name in names:
+            page = json.loads(store.get_object(base + name))["page"]
             profile["name"] = page["name"]
             profile["stars"] += page["stars"]
             for feed in page["feeds"]:
@@ -181,4 +195,11 @@ def _joined_pages(pages: Column) -> Column:
                 category["feeds"].append(feed)
         return json.dumps(profile, ensure_ascii=False)
 
-    return F.udf(join, "string")(pages)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        for frame in frames:
+            for reader, names in zip(frame["user_key"], frame["pages"]):
+                yield pd.DataFrame({"object_key": [base + names[0]], "user_key": [reader], "record": [join(names)]})
+
+    return run

@@ -137,3 +137,34 @@ def test_pages_hold_every_record_once(spark, data_root, scale, size):
 def test_page_size_must_be_positive(spark, data_root, size):
     with pytest.raises(ValueError, match="size"):
         profile_pages(read_tables(spark, os.path.join(data_root, "sf0.001")), size)
+
+
+def test_data_objects_are_stored_once_and_read_without_a_shuffle(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from featherlens.plans import publish
+
+    texts = []
+
+    def noted(df, **options):
+        kept = materialize(df, **options)
+        texts.extend(kept.agg(F.sum(F.length(c))).first()[0] or 0 for c in {"text", "content"} & set(kept.columns))
+        return kept
+
+    materialize = site_data.materialize
+    monkeypatch.setattr(site_data, "materialize", noted)
+    monkeypatch.setattr(publish, "materialize", noted)
+    page = '"page":{"name":"' + "x" * 5000 + '","feeds":[],"stars":[]}'
+    pages = [("user_data", str(i // 2), i % 2 + 1, page) for i in range(40)]
+    files = site_data.indexed_files(spark.createDataFrame(pages, "section string, user_key string, part bigint, data string"))
+    site_files = spark.createDataFrame([("index.html", b"x")], "path string, content binary")
+    inventory, store = spark.createDataFrame([], "key string, etag string"), FolderStore(scratch)
+    result = publish.publish_site(site_files, inventory, store=store, entry_files=("data.json",), stored_files=files)
+    assert result.summary.first().uploaded == len(stored_keys(scratch)) == 42
+    assert 200_000 < sum(texts) < 300_000
+    read = site_data.read_site_data(spark, store)
+    assert {r.user_key for r in read.collect()} == {str(i) for i in range(20)}
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    # Only names are shuffled, never a text that was fetched.
+    assert "Exchange" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("text#" in line or "page#" in line)]
