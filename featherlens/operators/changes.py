@@ -13,7 +13,9 @@ and only one row per changed id meets the entries table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featherlens.schemas import ENTRY_COLUMNS
@@ -37,6 +39,17 @@ def latest_change_per_entry(changes: DataFrame) -> DataFrame:
     )
 
 
+def supersedes(change: Callable[[str], Column], row: Callable[[str], Column]) -> Column:
+    """If a logged version replaces a row of the table: it is later, or as late and not logged before that row.
+
+    Both give their columns by name.
+    """
+    later = change("changed_at") > row("changed_at")
+    tie = change("changed_at") == row("changed_at")
+    not_before = row("lsn").isNull() | (change("lsn") >= row("lsn"))
+    return change("id").isNotNull() & (row("changed_at").isNull() | later | (tie & not_before))
+
+
 def merge_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries table with every entry at its current version, and the ``lsn`` of that version.
 
@@ -50,10 +63,7 @@ def merge_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     lsn = F.col("lsn") if "lsn" in entries.columns else F.lit(None).cast("bigint").alias("lsn")
     table = entries.select(*ENTRY_COLUMNS, lsn)
     joined = table.alias("t").join(latest.alias("c"), F.col("t.id") == F.col("c.id"), "left")
-    later = F.col("c.changed_at") > F.col("t.changed_at")
-    tie = F.col("c.changed_at") == F.col("t.changed_at")
-    not_before = F.col("t.lsn").isNull() | (F.col("c.lsn") >= F.col("t.lsn"))
-    change_wins = F.col("c.id").isNotNull() & (F.col("t.changed_at").isNull() | later | (tie & not_before))
+    change_wins = supersedes(lambda c: F.col(f"c.{c}"), lambda c: F.col(f"t.{c}"))
     merged = joined.select(
         *[F.when(change_wins, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in CHANGE_COLUMNS]
     )

@@ -76,11 +76,18 @@ class BucketTable:
     def _folder(self, written: int, bucket: int) -> str:
         return os.path.join(version_path(self._data_path, written), f"bucket={bucket}")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in one task."""
+        return rows.withColumn("bucket", self.bucket()).repartition("bucket")
+
     def write(self, rows: DataFrame, batch_id: int, buckets: list[int] | None = None) -> list[int]:
-        """Commit ``rows`` as all rows of ``buckets`` (None: of the whole table); returns the buckets written."""
+        """Commit ``rows`` as all rows of ``buckets`` (None: of the whole table); returns the buckets written.
+
+        Rows that come from :meth:`placed` and still have their ``bucket`` are written where they are.
+        """
         out = version_path(self._data_path, batch_id)
-        placed = rows.withColumn("bucket", self.bucket()).repartition("bucket")
-        placed.write.mode("overwrite").partitionBy("bucket").parquet(out)
+        placed = rows if "bucket" in rows.columns else self.placed(rows)
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(out, compression="zstd")
         written = _bucket_folders(out)
         index = {} if buckets is None else dict(self._index(self.version(batch_id)))
         for bucket in buckets or []:

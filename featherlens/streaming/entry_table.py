@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featherlens import schemas
-from featherlens.operators.changes import CHANGE_COLUMNS, merge_entry_changes
+from featherlens.operators.changes import CHANGE_COLUMNS, supersedes
 from featherlens.schemas import ENTRY_COLUMNS
 from featherlens.streaming.buckets import DEFAULT_WIDTH, BucketTable
 from featherlens.streaming.ingest import is_valid
@@ -51,7 +51,6 @@ class EntryTable:
         batch = materialize(batch.select(*CHANGE_COLUMNS, "deleted"))
         changes = batch.filter("NOT deleted")
         changes.filter(~is_valid()).write.mode("overwrite").parquet(version_path(self.quarantine_path, batch_id))
-        changes = changes.filter(is_valid())
         ids = batch.filter(F.col("deleted") | is_valid()).select("id")
         first = self.table.version(batch_id) is None
         if first:
@@ -59,11 +58,9 @@ class EntryTable:
         else:
             buckets = self.table.buckets_of(ids)
             old = self.table.read(spark, batch_id, buckets)
-        gone = old.filter("deleted").select("id").unionByName(batch.filter("deleted").select("id")).distinct()
-        merged = merge_entry_changes(old.filter("NOT deleted"), changes).join(gone, "id", "left_anti")
-        rows = merged.withColumn("deleted", F.lit(False)).unionByName(
-            gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True
-        )
+        usable = batch.filter(F.col("deleted") | is_valid())
+        versions = old.withColumn("logged", F.lit(False)).unionByName(usable.withColumn("logged", F.lit(True)))
+        rows = _current(self.table.placed(versions))
         self.table.write(rows, batch_id, buckets)
         if first:
             return None
@@ -74,3 +71,25 @@ class EntryTable:
             for rows, sign in ((old.filter("NOT deleted"), -1), (new.filter("NOT deleted"), 1))
         ]
         return materialize(signed[0].unionByName(signed[1]))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The rows to keep of stored and ``logged`` versions and deletions, by the rules of
+    :func:`featherlens.operators.changes.merge_entry_changes`.
+
+    ``versions`` come by bucket and stay so: the whole table is shuffled once, not for the merge and again to be written.
+    """
+    own = Window.partitionBy("bucket", "id").orderBy("logged")
+    every = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row, change = F.struct(*CHANGE_COLUMNS), F.col("logged") & ~F.col("deleted")
+    newest = F.max_by(F.when(change, row), F.when(change, F.struct("changed_at", "lsn")))
+    versions = versions.withColumns(
+        {"newest": newest.over(every), "gone": F.max("deleted").over(every), "place": F.row_number().over(own)}
+    )
+    # An entry that is gone or new has one row, whatever the number of its versions.
+    kept = versions.filter((F.col("place") == 1) | ~(F.col("gone") | F.col("logged")))
+    replaced = F.col("logged") | supersedes(lambda c: F.col("newest")[c], F.col)
+    current = F.when(~F.col("gone"), F.when(replaced, F.col("newest")).otherwise(row))
+    return kept.withColumn("current", current).select(
+        "id", *[F.col("current")[c].alias(c) for c in CHANGE_COLUMNS if c != "id"], F.col("gone").alias("deleted"), "bucket"
+    )

@@ -125,3 +125,32 @@ def test_an_empty_table_of_buckets(spark, tmp_path):
     table.write(spark.createDataFrame([(1, "a"), (7, "b")], "id bigint, x string"), 0)
     table.write(table.read(spark).filter("id < 0"), 1, [0])
     assert [tuple(r) for r in table.read(spark).collect()] == [(7, "b")]
+
+
+def test_the_table_is_shuffled_once_per_batch(spark, tmp_path, monkeypatch):
+    rng = random.Random(8)
+    _, table = stored(spark, tmp_path, [entry(rng, i, DAY) for i in range(50)])
+    plans, write = [], BucketTable.write
+
+    def noted(self, rows, *args):
+        plans.append(rows)
+        return write(self, rows, *args)
+
+    monkeypatch.setattr(BucketTable, "write", noted)
+    changes = [(*entry(rng, i, DAY + dt.timedelta(1)), i) for i in range(40, 60)]
+    table.update(spark.createDataFrame(changes, schemas.ENTRY_CHANGES), 0)
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plans[0].columns and plan.count("Exchange") == 1
+
+
+def test_the_best_version_wins_whatever_the_order(spark, tmp_path):
+    """Repeated rows of the table, ties with it and among changes, and entries without a time."""
+    rng = random.Random(9)
+    rows = [entry(rng, i % 30, time(rng)) for i in range(40)]
+    entries, table = stored(spark, tmp_path, rows)
+    logs = [[(*entry(rng, rng.randint(0, 40), DAY + dt.timedelta(rng.randint(0, 40))), 100 * b + i) for i in range(60)] for b in (1, 0)]
+    for batch_id, log in enumerate(logs):
+        table.update(spark.createDataFrame(log, schemas.ENTRY_CHANGES), batch_id)
+    want = apply_entry_changes(entries, spark.createDataFrame(logs[0] + logs[1], schemas.ENTRY_CHANGES))
+    ok, report = same_rows(rows_of_spark(table.entries(spark)), rows_of_spark(want))
+    assert ok, report
