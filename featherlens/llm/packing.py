@@ -26,8 +26,9 @@ from featherlens.workdir import materialize
 LENGTH = 2048
 END_ID = 0
 SHARD_PIECES = 1 << 14
-KNOWN_WORDS = 1_000_000
-BLOCK_BYTES = 1 << 22
+#: Python workers outlive the job, and what they keep is missing elsewhere. These hold it to some 100 MB.
+KNOWN_WORDS = 1 << 18
+BLOCK_BYTES = 1 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 

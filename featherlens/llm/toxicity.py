@@ -41,10 +41,14 @@ class Machine:
     factors: np.ndarray
     intercept: float
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """Probability of the label for each row of a texts x terms matrix of 0 and 1."""
-        pairs = (present @ self.factors) ** 2 - present @ self.factors**2
-        value = self.intercept + present @ self.weights + pairs.sum(axis=1) / 2
+    def scores(self, texts: int, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Probability of the label for each of so many texts; ``text[i]`` holds the term at ``place[i]``."""
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values[place], texts)
+
+        pairs = sum(total(factor) ** 2 - total(factor**2) for factor in self.factors.T)
+        value = self.intercept + total(self.weights) + pairs / 2
         return 1 / (1 + np.exp(-np.clip(value, -500, 500)))
 
 
@@ -171,25 +175,26 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[float, np.n
                 yield labels[block.first + row], np.unique(terms[block.word_at[row] : block.word_at[row + 1]])
 
 
-def _present(block: Block, terms: np.ndarray) -> np.ndarray:
-    """Which of the terms each text of the block holds, as a matrix of 0 and 1."""
+def _present(block: Block, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the terms the block's texts hold: a text and the place of a term for each, in this order.
+
+    A text holds few of the many terms, so no matrix of texts and terms is made.
+    """
     found = _terms(block)
     place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
     word, kind = np.nonzero(terms[place] == found)
-    present = np.zeros((block.last - block.first, len(terms)))
-    present[np.searchsorted(block.word_at, word, "right") - 1, place[word, kind]] = 1
-    return present
+    text = np.searchsorted(block.word_at, word, "right") - 1
+    return np.divmod(np.unique(text * len(terms) + place[word, kind]), len(terms))
 
 
 def _presence(terms: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1), NO_LETTER):
-                present = _present(block, terms)
-                row, place = np.nonzero(present)
-                offsets = np.searchsorted(row, np.arange(len(present) + 1)).astype(np.int32)
+                text, place = _present(block, terms)
+                offsets = np.searchsorted(text, np.arange(block.last - block.first + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, place.astype(np.int32))
-                labels = batch.column(0).slice(block.first, len(present))
+                labels = batch.column(0).slice(block.first, block.last - block.first)
                 yield pa.RecordBatch.from_arrays([labels, lists], ["label", "places"])
 
     return rows
@@ -199,5 +204,5 @@ def _scores(machine: Machine | None, texts: pa.Array) -> np.ndarray:
     scores = np.zeros(len(texts))
     if machine is not None:
         for block in blocks(texts, NO_LETTER):
-            scores[block.first : block.last] = machine.scores(_present(block, machine.terms))
+            scores[block.first : block.last] = machine.scores(block.last - block.first, *_present(block, machine.terms))
     return scores

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import STAGES
 from featherlens.llm.languages import fit_languages, predict_languages
 from featherlens.llm.main_text import extract_main_text
-from featherlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from featherlens.llm.packing import token_bytes
+from featherlens.llm.toxicity import Machine, _scores, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.rows import documents, odd_rows, prose
 
 WORDS = {
@@ -161,3 +166,28 @@ def test_pipeline_stages_chain(spark, data_root):
         assert number == len(STAGES) - 1 or docs.columns == columns
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0 and sizes[5] > 0
+
+
+def peak_mb(run) -> float:
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_scores_does_not_grow_with_the_terms():
+    terms = np.arange(1, 60_001, dtype=np.uint64)
+    machine = Machine(terms, np.ones(len(terms)), np.ones((len(terms), 4)), 0.0)
+    texts = pa.array(["one two three"] * 2000)
+    _scores(machine, texts)
+    assert peak_mb(lambda: _scores(machine, texts)) < 50
+
+
+def test_texts_are_tokenized_in_small_blocks():
+    from featherlens.llm.packing import Encoder
+
+    encode, known = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), {}
+    texts = pa.array(["the house was near this river " * 200] * 1500)
+    assert peak_mb(lambda: [None for _ in token_bytes(texts, encode, known)]) < 35
