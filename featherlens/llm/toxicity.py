@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +82,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     changing = pairs.where(F.col("texts") >= LEAST_TEXTS).join(F.broadcast(rates), "first")
     changing = changing.where(F.abs(_surprise(F.col("rate"))) >= LEAST_PAIR_SURPRISE).select("term").distinct()
     terms = _sorted_terms({*alone, *(r.term for r in changing.collect())})
-    size = len(terms)
-
-    def sparse(places):
-        return Vectors.sparse(size, places, [1.0] * len(places))
-
-    # There are many terms, of which a text has few.
+    # There are many terms, of which a text has few. Spark makes the sparse vectors itself, since a second Python function
+    # in the same task would need a second Python worker, which outlives the job with all the memory it has taken.
     present = texts.mapInArrow(_presence(terms), "label double, places array<int>")
-    present = materialize(present.select("label", F.udf(sparse, VectorUDT())("places").alias("features")))
+    present = present.select("label", F.col("places").cast("array<string>").alias("places"))
+    vectors = CountVectorizerModel.from_vocabulary([str(place) for place in range(len(terms))], "places", "features")
+    present = materialize(vectors.transform(present).select("label", "features"))
     machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=150, seed=7)
     fitted = machine.fit(present)
     return Machine(terms, fitted.linear.toArray(), fitted.factors.toArray(), fitted.intercept)

@@ -12,10 +12,12 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import STAGES
+from featherlens.llm import toxicity
 from featherlens.llm.languages import fit_languages, predict_languages
 from featherlens.llm.main_text import extract_main_text
 from featherlens.llm.packing import token_bytes
 from featherlens.llm.toxicity import Machine, _scores, drop_toxic, fit_toxicity, score_toxicity
+from featherlens.workdir import materialize
 from tests.llm.rows import documents, odd_rows, prose
 
 WORDS = {
@@ -168,6 +170,19 @@ def test_pipeline_stages_chain(spark, data_root):
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0 and sizes[5] > 0
 
 
+def test_toxicity_learns_with_one_python_worker_per_task(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(toxicity, "materialize", explained)
+    texts = [(i, prose(i, 20) + " grobnik" * (i % 4 == 0)) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id bigint, toxic int")
+    assert fit_toxicity(documents(spark, texts), labels) is not None
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert max(plan.count("MapInArrow") + plan.count("EvalPython") for plan in plans) == 1
+
+
 def peak_mb(run) -> float:
     tracemalloc.start()
     try:
